@@ -1,0 +1,205 @@
+"""Demand series as features, and forecasts per borough and per zone.
+
+Trips are counted before anything else, so a series is never longer than the calendar and its windows
+are safe however busy the place is.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from curbside.fleets import YELLOW
+from curbside.functions.calendar import HOURS_PER_DAY, HOURS_PER_WEEK
+from curbside.functions.linalg import dot, solve_positive_definite
+from curbside.models.linear import fit_linear
+from curbside.models.tasks import DEMAND, SPLIT_DATE, Task, time_split
+from curbside.operators.dimensions import join_zones
+from curbside.operators.scopes import REPORTING_YEAR, Period, filter_trips
+from curbside.sources.scratch import materialize
+
+# The history features of a daily series: counts this many days earlier, and means over this many days.
+_LAG_DAYS = (1, 7)
+_MEAN_DAYS = (7, 28)
+_HISTORY_DAYS = max(_MEAN_DAYS)
+
+_HOURLY = Task(
+    name="hourly_demand",
+    key="hour_start",
+    target="trips",
+    numeric=("weekly_profile", "daily_profile", "at_last_weeks_level", "at_last_days_level"),
+)
+
+# Trips added to both sides of a level ratio, so that a quiet borough's level stays near 1.
+_LEVEL_PRIOR_TRIPS = 20
+
+
+def demand_features(series: DataFrame, split_date: date = SPLIT_DATE) -> DataFrame:
+    """Calendar and history features for the days of `daily_demand` that follow 28 days without a gap."""
+    by_day = Window.partitionBy("taxi_type").orderBy(F.unix_date("pickup_date"))
+    features = {
+        "day_of_week": F.weekday("pickup_date"),
+        "month": F.month("pickup_date"),
+        **_history_features(by_day),
+        "known_days": F.count("*").over(by_day.rangeBetween(-_HISTORY_DAYS, -1)),
+    }
+    return (
+        series.withColumns(features)
+        .where(F.col("known_days") == _HISTORY_DAYS)
+        .select("pickup_date", time_split(split_date), "trips", *DEMAND.numeric)
+    )
+
+
+def hourly_borough_forecast(
+    hourly: DataFrame,
+    zones: DataFrame,
+    fleet: str = YELLOW.name,
+    period: Period = REPORTING_YEAR,
+    split_date: date = SPLIT_DATE,
+) -> DataFrame:
+    """Forecast each borough's trips for every hour from `split_date` on, a day ahead.
+
+    The inputs are the borough's mean so far for that hour of the week and of the day, and the weekly mean
+    scaled by how busy the last known week and day were. One linear model, fitted on the earlier hours
+    of all boroughs, blends them. `naive_trips` repeats the count of a week before.
+    """
+    hour = F.datediff("pickup_date", F.lit(period.first)) * HOURS_PER_DAY + F.col("pickup_hour")
+    located = join_zones(filter_trips(hourly, period, fleet), zones, "location_id", borough="borough")
+    series = _dense_series(located.where("borough IS NOT NULL"), "borough", hour, period.days * HOURS_PER_DAY)
+    features = materialize(_hourly_features(series), "hourly-features")
+
+    is_past = F.col("step") < (split_date - period.first).days * HOURS_PER_DAY
+    settled = (F.col("step") >= _HISTORY_DAYS * HOURS_PER_DAY) & (F.col("daily_profile") > 0)
+    model = fit_linear(features.where(is_past & settled), _HOURLY)
+    estimate = model.prediction() if model else F.col("weekly_profile")
+    start = F.lit(period.first).cast("timestamp_ntz") + F.make_dt_interval(hours="step")
+    return features.where(~is_past).select(
+        "borough",
+        start.alias("hour_start"),
+        "trips",
+        "naive_trips",
+        F.when(F.col("daily_profile") > 0, F.greatest(estimate, F.lit(0.0))).otherwise(0.0).alias("predicted_trips"),
+    )
+
+
+def zone_recursive_forecast(
+    daily: DataFrame,
+    fleet: str = YELLOW.name,
+    period: Period = REPORTING_YEAR,
+    split_date: date = SPLIT_DATE,
+    penalty: float = 1.0,
+) -> DataFrame:
+    """Forecast every zone's daily trips from `split_date` on, feeding each forecast into the next.
+
+    Each zone with an earlier trip gets its own ridge regression on the history features. Fit and
+    recursion are expressions on the zone's one aggregated row, so all zones advance in a single job.
+    """
+    known_days = (split_date - period.first).days
+    day = F.datediff("pickup_date", F.lit(period.first))
+    series = _dense_series(filter_trips(daily, period, fleet), "location_id", day, period.days)
+    history = _history_features(Window.partitionBy("location_id").orderBy("step"))
+    learned_from = F.col("step").between(_HISTORY_DAYS, known_days - 1)
+    inputs = [F.when(learned_from, F.col(name)) for name in history]
+    zones = (
+        series.withColumns(history)
+        .groupBy("location_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("step", "trips")))["trips"].alias("counts"),
+            *_ridge_statistics(inputs, F.when(learned_from, F.col("trips")), penalty),
+        )
+        .where(F.array_max(F.slice("counts", 1, known_days)) > 0)
+        .withColumn("slopes", solve_positive_definite(F.col("equations")))
+        .withColumn("intercept", F.col("target_mean") - dot(F.col("slopes"), F.col("input_means")))
+    )
+    horizon = period.days - known_days
+    last_known = F.slice("counts", known_days - _HISTORY_DAYS + 1, _HISTORY_DAYS).cast("array<double>")
+    extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), last_known, lambda days, _: _with_next_day(days))
+    return zones.select(
+        "location_id", "counts", F.posexplode(F.slice(extended, -horizon, horizon)).alias("ahead", "predicted_trips")
+    ).select(
+        "location_id",
+        F.date_add(F.lit(split_date), "ahead").alias("forecast_date"),
+        F.col("counts")[F.col("ahead") + known_days].alias("trips"),
+        "predicted_trips",
+    )
+
+
+def _dense_series(rows: DataFrame, key: str, step: Column, length: int) -> DataFrame:
+    """`trips` per key and `step` from 0 to `length - 1`, with 0 for the steps without any."""
+    return (
+        rows.groupBy(key, step.alias("step"))
+        .agg(F.sum("trip_count").alias("trips"))
+        .withColumns(
+            {
+                "before": F.lag("step").over(Window.partitionBy(key).orderBy("step")),
+                "after": F.lead("step", default=length).over(Window.partitionBy(key).orderBy("step")),
+            }
+        )
+        .selectExpr("*", "explode(sequence(if(before IS NULL, 0, step), after - 1)) AS filled")
+        .selectExpr(key, "filled AS step", "if(filled = step, trips, 0) AS trips")
+    )
+
+
+def _history_features(by_day: WindowSpec) -> dict[str, Column]:
+    lags = {f"lag_{days}": F.lag("trips", days).over(by_day) for days in _LAG_DAYS}
+    means = {f"roll_mean_{days}": F.avg("trips").over(by_day.rowsBetween(-days, -1)) for days in _MEAN_DAYS}
+    return lags | means
+
+
+def _with_next_day(days: Column) -> Column:
+    """Extend an array of daily counts by one forecast, from the same features as `_history_features`."""
+    lags = [F.element_at(days, -back) for back in _LAG_DAYS]
+    means = [dot(F.slice(days, -span, span), F.array_repeat(F.lit(1 / span), span)) for span in _MEAN_DAYS]
+    forecast = F.col("intercept") + dot(F.col("slopes"), F.array(*lags, *means))
+    return F.array_append(days, F.greatest(forecast, F.lit(0.0)))
+
+
+def _ridge_statistics(inputs: Sequence[Column], target: Column, penalty: float) -> list[Column]:
+    """Aggregates for a ridge fit with a free intercept: the means and the centred normal `equations`."""
+    equations = [
+        F.array(
+            *(
+                F.covar_pop(left, right) * F.count(target) + (penalty if i == j else 0.0)
+                for j, right in enumerate([*inputs, target])
+            )
+        )
+        for i, left in enumerate(inputs)
+    ]
+    return [
+        F.array(*equations).alias("equations"),
+        F.array(*map(F.avg, inputs)).alias("input_means"),
+        F.avg(target).alias("target_mean"),
+    ]
+
+
+def _hourly_features(series: DataFrame) -> DataFrame:
+    """Inputs for each hour, all from counts that are at least a day older than it."""
+
+    def mean_so_far(cycle: int) -> Column:
+        same_phase = Window.partitionBy("borough", F.col("step") % cycle).orderBy("step")
+        return F.coalesce(F.avg("trips").over(same_phase.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+
+    by_hour = Window.partitionBy("borough").orderBy("step")
+
+    def last_known(running_total: str, hours: int) -> Column:
+        newest, oldest = (F.lag(running_total, HOURS_PER_DAY + back, 0).over(by_hour) for back in (0, hours))
+        return newest - oldest + _LEVEL_PRIOR_TRIPS
+
+    def at_level_of(hours: int) -> Column:
+        return F.col("weekly_profile") * last_known("trips_so_far", hours) / last_known("expected_so_far", hours)
+
+    return (
+        series.withColumns({"weekly_profile": mean_so_far(HOURS_PER_WEEK), "daily_profile": mean_so_far(HOURS_PER_DAY)})
+        .withColumns(
+            {"trips_so_far": F.sum("trips").over(by_hour), "expected_so_far": F.sum("weekly_profile").over(by_hour)}
+        )
+        .withColumns(
+            {
+                "at_last_weeks_level": at_level_of(HOURS_PER_WEEK),
+                "at_last_days_level": at_level_of(HOURS_PER_DAY),
+                "naive_trips": F.lag("trips", HOURS_PER_WEEK).over(by_hour),
+            }
+        )
+        .drop("trips_so_far", "expected_so_far")
+    )
