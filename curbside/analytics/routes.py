@@ -1,7 +1,4 @@
-"""Routes, meaning ordered pairs of a pickup and a dropoff zone, and the flow of cabs along them."""
-
-import logging
-import math
+"""Routes, meaning ordered pairs of a pickup and a dropoff zone."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +6,6 @@ from pyspark.sql import functions as F
 from curbside.fleets import FLEET_NAMES
 from curbside.functions.calendar import month_start
 from curbside.operators.scopes import REPORTING_YEAR, Period, filter_trips
-from curbside.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
 
 ROUTE = ("pu_location_id", "do_location_id")
 
@@ -57,56 +51,3 @@ def heavy_routes(fact: DataFrame, period: Period = REPORTING_YEAR, min_share: fl
     fleets = routes.groupBy("taxi_type").agg(F.sum("estimated_trips").alias("fleet_trips"))
     share = F.col("estimated_trips") / F.col("fleet_trips")
     return routes.join(F.broadcast(fleets), "taxi_type").where(share >= min_share)
-
-
-def zone_flow_rank(
-    fact: DataFrame, period: Period = REPORTING_YEAR, damping: float = 0.85, tolerance: float = 1e-10
-) -> DataFrame:
-    """Each zone's long-run share of a cab's time if every ride began where the last one ended: PageRank.
-
-    With chance `damping` the cab follows one of its zone's trips; otherwise, and from a zone without
-    pickups, it jumps to any zone. The shares' summed error is below `tolerance`.
-    """
-    routes = materialize(filter_trips(fact, period).groupBy(*ROUTE).agg(F.count("*").alias("trips")), "routes")
-    ends = "stack(2, pu_location_id, trips, 0L, do_location_id, 0L, trips) AS (location_id, pickups, dropoffs)"
-    zones = materialize(
-        routes.selectExpr(ends)
-        .groupBy("location_id")
-        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs")),
-        "zones",
-    )
-    departures = zones.select(F.col("location_id").alias("pu_location_id"), "pickups")
-    moves = routes.join(departures, "pu_location_id").select(
-        F.col("pu_location_id").alias("location_id"),
-        F.col("do_location_id").alias("destination"),
-        (damping * F.col("trips") / F.col("pickups")).alias("chance"),
-    )
-    shares = _stationary_shares(zones.select("location_id"), materialize(moves, "moves"), damping, tolerance)
-    return zones.join(shares, "location_id")
-
-
-def _stationary_shares(zones: DataFrame, moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Power iteration. Each step is stored, so a lost executor costs one step at most."""
-    zone_count = zones.count()
-    shares = zones.withColumn("flow_share", F.lit(1 / max(zone_count, 1)))
-    if zone_count == 0:
-        return shares
-    # The error shrinks by at least `damping` per step, which bounds both the steps and the final error.
-    for step in range(1, math.ceil(math.log(tolerance / 2, damping)) + 1):
-        arrivals = shares.join(moves, "location_id").selectExpr(
-            "destination AS location_id", "flow_share * chance AS inflow", "0D AS before"
-        )
-        flows = materialize(
-            arrivals.union(shares.selectExpr("location_id", "0D", "flow_share"))
-            .groupBy("location_id")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before")),
-            "flow",
-        )
-        jump = (1 - flows.agg(F.sum("inflow")).first()[0]) / zone_count
-        share = F.col("inflow") + jump
-        shares = flows.select("location_id", share.alias("flow_share"))
-        change = flows.agg(F.sum(F.abs(share - F.col("before")))).first()[0]
-        if change * damping / (1 - damping) < tolerance:
-            break
-    log.info("Flow shares settled after %d steps", step)
-    return shares

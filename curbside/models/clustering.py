@@ -71,7 +71,9 @@ def cluster_zones(profiles: DataFrame, clusters: int = 4, restarts: int = 6, see
 
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """Iterate until no zone changes cluster. The extra seeding steps find profiles that barely differ."""
-    return KMeans(k=clusters, weightCol="trips", initSteps=clusters, tol=1e-12, maxIter=500, seed=seed).fit(points)
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    kmeans = KMeans(k=clusters, weightCol="trips", solver="row", initSteps=clusters, tol=1e-12, maxIter=500, seed=seed)
+    return kmeans.fit(points)
 
 
 def _shortfall(model: KMeansModel) -> tuple[int, float]:

@@ -40,9 +40,9 @@ def replaced_files(editions: Sequence[Edition]) -> set[int]:
     return {edition.file_key for edition in editions if edition.reissue_id is not None}
 
 
-def correct_warehouse(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """Carry the dataset's reissues through every table, and return the changes to the fact."""
-    changes = merge_files(warehouse, replaced_files(apply_reissues(warehouse, dataset)))
+def correct_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Carry the files loaded or reissued since the last run through every table; return the fact's changes."""
+    changes = merge_files(warehouse, warehouse.progress.read().files_awaiting_fact)
     catch_up(warehouse)
     return changes
 

@@ -8,7 +8,6 @@ added a trip, which lets a run appear at once, and like the marts by pickup mont
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbside.execution import union_all
 from curbside.fleets import FLEETS
@@ -55,6 +54,17 @@ _DQ_SUMMARY_SCHEMA = """
 
 _DQ_REASONS_SCHEMA = "taxi_type string, rejection_reason string, trip_count bigint"
 
+# How many trips and how much revenue a row stands for, in the tables that account for them.
+_TRIPS_PER_ROW = {
+    "fact_trips": "1",
+    "rejected_trips": "1",
+    "agg_daily_zone": "trip_count",
+    "agg_hourly_demand": "trip_count",
+    "dq_summary": "total_trips",
+    "dq_rejection_reasons": "trip_count",
+}
+_REVENUE_PER_ROW = {"fact_trips": "total_amount", "agg_daily_zone": "total_revenue"}
+
 
 class Warehouse:
     """The tables under one root folder, with the quality rules and the calendar they are built with."""
@@ -86,6 +96,16 @@ class Warehouse:
         self.hourly = Table(folder, "agg_hourly_demand", _HOURLY_SCHEMA, ["pickup_month"], rebalance=True)
         self.dq_summary = Table(folder, "dq_summary", _DQ_SUMMARY_SCHEMA)
         self.dq_reasons = Table(folder, "dq_rejection_reasons", _DQ_REASONS_SCHEMA)
+        self.published_tables = (
+            self.fact,
+            self.rejected,
+            self.zones,
+            self.dates,
+            self.daily,
+            self.hourly,
+            self.dq_summary,
+            self.dq_reasons,
+        )
 
     def raw_rows(self, file_keys: Collection[int] | None = None) -> DataFrame:
         """The stored raw rows of both fleets, or of some of their files."""
@@ -93,24 +113,14 @@ class Warehouse:
 
     def control_totals(self) -> DataFrame:
         """Each published table's rows and, where it has them, the trips and revenue it accounts for."""
-        measures = [
-            (self.fact, "1", "total_amount"),
-            (self.rejected, "1", None),
-            (self.zones, None, None),
-            (self.dates, None, None),
-            (self.daily, "trip_count", "total_revenue"),
-            (self.hourly, "trip_count", None),
-            (self.dq_summary, "total_trips", None),
-            (self.dq_reasons, "trip_count", None),
-        ]
         return union_all(
             table.read().selectExpr(
                 f"'{table.name}' AS table_name",
                 "count(*) AS row_count",
-                f"cast({_total(trips)} AS bigint) AS trips",
-                f"cast({_total(revenue)} AS {MONEY_TOTAL}) AS revenue",
+                f"cast({_total(_TRIPS_PER_ROW.get(table.name))} AS bigint) AS trips",
+                f"cast({_total(_REVENUE_PER_ROW.get(table.name))} AS {MONEY_TOTAL}) AS revenue",
             )
-            for table, trips, revenue in measures
+            for table in self.published_tables
         )
 
 

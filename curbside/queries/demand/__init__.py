@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbside.analytics import demand, routes
+from curbside.analytics import demand, flow, routes
 from curbside.fleets import YELLOW
 from curbside.models import clustering
 from curbside.plans.views import TripViews
@@ -41,7 +41,7 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where cabs would gather in the long run if each ride began where the last one ended."""
-    return routes.zone_flow_rank(TripViews(spark, data_dir).fact)
+    return flow.zone_flow_rank(TripViews(spark, data_dir).fact)
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,12 @@ _CSV_OPTIONS = {
 
 def read_zone_seed(spark: SparkSession, path: str) -> DataFrame:
     """Read the seed as a zone lookup. A wrong header or malformed row fails; empty text becomes null."""
-    seed = spark.read.schema(_SEED_SCHEMA).options(**_CSV_OPTIONS).csv(path)
+    seed = spark.read.csv(path, _SEED_SCHEMA, lineSep=_line_end(spark, path), **_CSV_OPTIONS)
     texts = [F.nullif(name, F.lit("")).alias(name.lower()) for name in ("Borough", "Zone", "service_zone")]
     return seed.select(F.col("LocationID").alias("locationid"), *texts)
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header ends. Left to detect this itself, Spark would also rewrite line breaks inside quotes."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"

@@ -6,8 +6,9 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from curbside.plans.warehouse import Warehouse
 from curbside.queries.statements import statement
 
 # DuckDB's names for the types that results use, beside Spark's. Decimals are spelled alike.
@@ -48,6 +49,16 @@ def assert_same_rows(
         assert _close(found, wanted, tolerance), f"{found} instead of {wanted}"
 
 
+def table_rows(warehouse: Warehouse) -> dict[str, list[Row]]:
+    """The content of every published table."""
+    return {table.name: table.read().drop("load_run").collect() for table in warehouse.published_tables}
+
+
+def assert_same_tables(warehouse: Warehouse, expected: dict[str, list[Row]]) -> None:
+    for name, rows in table_rows(warehouse).items():
+        assert_same_rows(rows, expected[name])
+
+
 def _spark_type(duckdb_type: object) -> str:
     name = str(duckdb_type).lower()
     return f"array<{_spark_type(name[:-2])}>" if name.endswith("[]") else _SPARK_TYPES.get(name, name)
