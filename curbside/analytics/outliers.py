@@ -1,8 +1,11 @@
 """Trips whose fare per mile lies far from their fleet's mean."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ from curbside.sources.scratch import materialize
 MIN_DISTANCE_MILES = 0.5
 Z_THRESHOLD = 3.0
 
+# Keeps a score that is exactly on the threshold from being pushed over it by rounding noise.
+_THRESHOLD_SLACK = 1 + 1e-12
+
 
 @dataclass(frozen=True)
 class Spread:
@@ -24,20 +30,21 @@ class Spread:
     deviation: float
 
 
+# A spread for each fleet whose fares per mile are not all equal.
+Spreads = Mapping[str, Spread]
+
+
 def with_fare_per_mile(trips: DataFrame, min_distance: float = MIN_DISTANCE_MILES) -> DataFrame:
     """Keep the trips that are long enough to have a meaningful `fare_per_mile`, and add it.
 
     Whole cents are divided by whole hundredths of a mile, so equal ratios give equal doubles.
     """
-    ratio = F.expr("rint(double(fare_amount) * 100) / rint(double(trip_distance) * 100)")
+    ratio = F.expr("try_divide(rint(double(fare_amount) * 100), rint(double(trip_distance) * 100))")
     return trips.where(F.col("trip_distance") >= min_distance).withColumn("fare_per_mile", ratio)
 
 
-def fleet_spreads(rated: DataFrame) -> dict[str, Spread]:
-    """The spread of `fare_per_mile` for each fleet whose ratios are not all equal.
-
-    A partial aggregate, because a window per fleet would put nearly all trips into one task.
-    """
+def fleet_spreads(rated: DataFrame) -> Spreads:
+    """Measure `fare_per_mile` by a partial aggregate. A window per fleet would put most trips in one task."""
     spreads = rated.groupBy("taxi_type").agg(
         F.avg("fare_per_mile").alias("mean"),
         F.stddev_samp("fare_per_mile").alias("deviation"),
@@ -47,19 +54,13 @@ def fleet_spreads(rated: DataFrame) -> dict[str, Spread]:
     return {row.taxi_type: Spread(row.mean, row.deviation) for row in rows}
 
 
-def zscore(spreads: Mapping[str, Spread]) -> Column:
-    """How many deviations a trip's `fare_per_mile` lies above its fleet's mean; null without a spread."""
-    scores = {name: (F.col("fare_per_mile") - fleet.mean) / fleet.deviation for name, fleet in spreads.items()}
-    return lookup(F.col("taxi_type"), scores).cast("double")
-
-
-def outliers(rated: DataFrame, spreads: Mapping[str, Spread], threshold: float = Z_THRESHOLD) -> DataFrame:
+def outliers(rated: DataFrame, spreads: Spreads, threshold: float = Z_THRESHOLD) -> DataFrame:
     """The rated trips that lie over `threshold` deviations from their fleet's mean, with their `zscore`.
 
     The test looks only at a trip's identity, so on a fact that is not stored Spark applies it
     at the scan and shuffles nothing but the outliers.
     """
-    return rated.withColumn("zscore", zscore(spreads)).where(F.abs("zscore") > threshold)
+    return rated.where(_is_outlier([spreads], threshold)).withColumn("zscore", _zscore(spreads))
 
 
 def fare_anomalies(
@@ -84,33 +85,59 @@ def fare_anomalies(
 
 
 def clipped_outliers(
-    fact: DataFrame,
-    min_distance: float = MIN_DISTANCE_MILES,
-    threshold: float = Z_THRESHOLD,
-    max_passes: int = 10,
+    fact: DataFrame, min_distance: float = MIN_DISTANCE_MILES, threshold: float = Z_THRESHOLD, max_passes: int = 10
 ) -> DataFrame:
     """Remove outliers pass by pass, so that extreme fares cannot hide milder ones, and list them.
 
-    No pass rewrites the trips. Each aggregates two columns under the filters of the passes before it.
+    The passes run over a count of trips per fleet and ratio. The trips themselves are read only twice.
     """
     rated = with_fare_per_mile(fact, min_distance)
-    remaining = materialize(rated.select("taxi_type", "fare_per_mile"), "fares-per-mile")
-    passes = []
-    while len(passes) < max_passes and (spreads := fleet_spreads(remaining)):
-        if passes and spreads == passes[-1]:
+    ratios = rated.groupBy("taxi_type", "fare_per_mile").agg(F.count("*").cast("double").alias("trips"))
+    counts = materialize(ratios, "fares-per-mile")
+    passes: list[Spreads] = []
+    trips_before = None
+    while len(passes) < max_passes:
+        spreads, trips_left = _counted_spreads(counts.where(~_is_outlier(passes, threshold)))
+        if trips_left == trips_before:
             break
         passes.append(spreads)
-        remaining = remaining.where(F.abs(zscore(spreads)) <= threshold)
+        trips_before = trips_left
+
+    numbered = dict(enumerate(passes, start=1))
+    first_removal = F.coalesce(*(F.when(_is_outlier([spreads], threshold), n) for n, spreads in numbered.items()))
     return (
-        rated.withColumn("removal", _first_removal(passes, threshold))
-        .where("removal IS NOT NULL")
-        .select("trip_id", "taxi_type", "removal.removed_in_round", "fare_per_mile", "removal.zscore")
+        rated.where(_is_outlier(passes, threshold))
+        .select("trip_id", "taxi_type", first_removal.alias("removed_in_round"), "fare_per_mile")
+        .withColumn("zscore", lookup(F.col("removed_in_round"), {n: _zscore(s) for n, s in numbered.items()}))
     )
 
 
-def _first_removal(passes: Sequence[Mapping[str, Spread]], threshold: float) -> Column:
-    removals = [
-        F.when(F.abs(score) > threshold, F.struct(F.lit(number).alias("removed_in_round"), score.alias("zscore")))
-        for number, score in enumerate(map(zscore, passes), start=1)
-    ]
-    return F.coalesce(*removals, F.lit(None).cast("struct<removed_in_round: int, zscore: double>"))
+def _counted_spreads(counts: DataFrame) -> tuple[Spreads, float]:
+    """The spreads, and the number of trips, from one row per fleet and ratio with its `trips`."""
+    moments = Summarizer.metrics("mean", "variance").summary(array_to_vector(F.array("fare_per_mile")), F.col("trips"))
+    fleets = counts.groupBy("taxi_type").agg(moments, F.count("*"), F.sum("trips"), F.expr("sum(trips * trips)"))
+    spreads, all_trips = {}, 0.0
+    for fleet, (mean, variance), ratios, trips, squared_trips in collect_bounded(fleets, "fleets", len(FLEETS)):
+        all_trips += trips
+        if ratios > 1:
+            # MLlib takes weights for reliabilities and not for counts, so its divisor is undone here.
+            squared_deviations = variance[0] * (trips - squared_trips / trips)
+            spreads[fleet] = Spread(float(mean[0]), math.sqrt(squared_deviations / (trips - 1)))
+    return spreads, all_trips
+
+
+def _is_outlier(passes: Sequence[Spreads], threshold: float) -> Column:
+    """Whether any of the passes removes a trip. What they all keep is one range of ratios per fleet."""
+    kept: dict[str, tuple[float, float]] = {}
+    for spreads in passes:
+        for fleet, spread in spreads.items():
+            low, high = kept.get(fleet, (-math.inf, math.inf))
+            reach = threshold * _THRESHOLD_SLACK * spread.deviation
+            kept[fleet] = (max(low, spread.mean - reach), min(high, spread.mean + reach))
+    outside = {fleet: ~F.col("fare_per_mile").between(low, high) for fleet, (low, high) in kept.items()}
+    return lookup(F.col("taxi_type"), outside, default=False)
+
+
+def _zscore(spreads: Spreads) -> Column:
+    scores = {name: (F.col("fare_per_mile") - fleet.mean) / fleet.deviation for name, fleet in spreads.items()}
+    return lookup(F.col("taxi_type"), scores).cast("double")

@@ -20,6 +20,11 @@ def minutes_between(start: str, end: str) -> Column:
     return F.expr(f"cast(cast({end} - {start} AS decimal(20,6)) AS double) / 60")
 
 
+def hour_start(column: str) -> Column:
+    """The start of a time column's hour. `date_trunc` would move the hour that a clock change skips."""
+    return F.expr(f"cast(cast({column} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({column}))")
+
+
 def month_start(column: str) -> Column:
     """The first day of the month of a date or time column."""
     return F.expr(f"trunc(cast({column} AS date), 'month')")

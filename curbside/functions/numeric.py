@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(10,2)"
+MONEY_LIMIT = 10**8
 MONEY_TOTAL = "decimal(20,2)"
 
 # Spark keeps all 18 places when a value of this type is divided by a count.

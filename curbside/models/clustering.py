@@ -21,7 +21,8 @@ def zone_profiles(hourly: DataFrame, period: Period = REPORTING_YEAR) -> DataFra
     """Each zone's trips, busiest hour and `profile`: its share of trips per weekday hour and weekend hour."""
     slot = F.col("pickup_hour") + F.when(F.weekday("pickup_date") >= _SATURDAY, HOURS_PER_DAY).otherwise(0)
     counts = F.expr(f"transform(sequence(0, {2 * HOURS_PER_DAY - 1}), slot -> coalesce(by_slot[slot], 0))")
-    by_hour = F.zip_with(*(F.slice("counts", start, HOURS_PER_DAY) for start in (1, -HOURS_PER_DAY)), lambda a, b: a + b)
+    weekdays, weekends = F.slice("counts", 1, HOURS_PER_DAY), F.slice("counts", -HOURS_PER_DAY, HOURS_PER_DAY)
+    by_hour = F.zip_with(weekdays, weekends, lambda weekday, weekend: weekday + weekend)
     return (
         filter_trips(hourly, period)
         .groupBy("location_id", slot.alias("slot"))

@@ -98,15 +98,17 @@ def zone_recursive_forecast(
     known_days = (split_date - period.first).days
     day = F.datediff("pickup_date", F.lit(period.first))
     series = _dense_series(filter_trips(daily, period, fleet), "location_id", day, period.days)
-    history = _history_features(Window.partitionBy("location_id").orderBy("step"))
+    zone = Window.partitionBy("location_id")
+    history = _history_features(zone.orderBy("step"))
     learned_from = F.col("step").between(_HISTORY_DAYS, known_days - 1)
-    inputs = [F.when(learned_from, F.col(name)) for name in history]
+    examples = {name: F.when(learned_from, value - F.col("level")) for name, value in history.items()}
     zones = (
-        series.withColumns(history)
-        .groupBy("location_id")
+        series.withColumn("level", F.avg(F.when(learned_from, F.col("trips"))).over(zone))
+        .withColumns(examples | {"target": F.when(learned_from, F.col("trips") - F.col("level"))})
+        .groupBy("location_id", "level")
         .agg(
             F.sort_array(F.collect_list(F.struct("step", "trips")))["trips"].alias("counts"),
-            *_ridge_statistics(inputs, F.when(learned_from, F.col("trips")), penalty),
+            *_ridge_statistics(list(history), "target", penalty),
         )
         .where(F.array_max(F.slice("counts", 1, known_days)) > 0)
         .withColumn("slopes", solve_positive_definite(F.col("equations")))
@@ -155,21 +157,20 @@ def _with_next_day(days: Column) -> Column:
     return F.array_append(days, F.greatest(forecast, F.lit(0.0)))
 
 
-def _ridge_statistics(inputs: Sequence[Column], target: Column, penalty: float) -> list[Column]:
-    """Aggregates for a ridge fit with a free intercept: the means and the centred normal `equations`."""
-    equations = [
-        F.array(
-            *(
-                F.covar_pop(left, right) * F.count(target) + (penalty if i == j else 0.0)
-                for j, right in enumerate([*inputs, target])
-            )
-        )
-        for i, left in enumerate(inputs)
-    ]
+def _ridge_statistics(inputs: Sequence[str], target: str, penalty: float) -> list[Column]:
+    """Aggregates for a ridge fit with a free intercept: the means and the centred normal `equations`.
+
+    The columns hold differences from the zone's `level`, so that large counts cost no precision.
+    """
+
+    def centred_product(left: str, right: str) -> Column:
+        return F.expr(f"sum({left} * {right}) - sum({left}) * avg({right})") + (penalty if left == right else 0.0)
+
+    equations = [F.array(*(centred_product(left, right) for right in [*inputs, target])) for left in inputs]
     return [
         F.array(*equations).alias("equations"),
-        F.array(*map(F.avg, inputs)).alias("input_means"),
-        F.avg(target).alias("target_mean"),
+        F.array(*(F.avg(name) + F.col("level") for name in inputs)).alias("input_means"),
+        (F.avg(target) + F.col("level")).alias("target_mean"),
     ]
 
 

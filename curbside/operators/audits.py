@@ -148,17 +148,18 @@ def late_trips(valid: DataFrame, months: Sequence[str]) -> DataFrame:
     A month's cutoff is the latest pickup in the files of the earlier `months`. Only rows behind
     their cutoff are shuffled.
     """
-    rows = valid.withColumn("file_month", file_month())
     earlier_months = Window.orderBy("file_month").rowsBetween(Window.unboundedPreceding, -1)
     # At most one row per requested month, which bounds both the window and the broadcast.
     cutoffs = F.broadcast(
-        rows.where(F.col("file_month").isin(*months))
-        .groupBy("file_month")
-        .agg(F.max("pickup_datetime").alias("latest"))
+        valid.groupBy("source_file")
+        .agg(F.when(file_month().isin(*months), F.max("pickup_datetime")).alias("latest"))
+        .where("latest IS NOT NULL")
+        .groupBy(file_month().alias("file_month"))
+        .agg(F.max("latest").alias("latest"))
         .select("file_month", F.max("latest").over(earlier_months).alias("cutoff"))
         .where("cutoff IS NOT NULL")
     )
-    behind = rows.join(cutoffs, "file_month").where("pickup_datetime <= cutoff")
+    behind = valid.withColumn("file_month", file_month()).join(cutoffs, "file_month").where("pickup_datetime <= cutoff")
     return (
         fact_trips(behind)
         .withColumn("file_month", file_month())

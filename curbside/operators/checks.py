@@ -27,12 +27,11 @@ def unaccepted_values(
     rows: DataFrame, accepted: Mapping[str, Sequence[Any]], by: Sequence[str] = ()
 ) -> DataFrame:
     """Count the non-null values that lie outside their column's list, checking all columns in one scan."""
-    findings = [
-        F.struct(F.lit(name).alias("column_name"), _outside(name, values).cast("string").alias("bad_value"))
-        for name, values in accepted.items()
-    ]
+    bad_values = {name: _outside(name, values).cast("string") for name, values in accepted.items()}
+    findings = [F.struct(F.lit(name).alias("column_name"), bad.alias("bad_value")) for name, bad in bad_values.items()]
     return (
-        rows.select(*by, F.inline(F.array(*findings)))
+        rows.where(F.coalesce(*bad_values.values()).isNotNull())
+        .select(*by, F.inline(F.array(*findings)))
         .where("bad_value IS NOT NULL")
         .groupBy(*by, "column_name", "bad_value")
         .agg(F.count("*").alias("row_count"))

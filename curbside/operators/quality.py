@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.calendar import minutes_between, month_start
 from curbside.functions.numeric import decimal_ratio
+from curbside.operators.staging import staged_trips, stages_between
 
 # Each quality flag with the reason recorded when it is false, in reporting order.
 REJECTION_REASONS = {
@@ -31,16 +32,16 @@ class QualityRules:
     placeholder_zones: tuple[int, ...] = (264, 265)
 
     def conditions(self) -> dict[str, str]:
-        """The SQL condition on staged columns behind each flag."""
+        """The SQL condition behind each flag. They read raw columns, but decide as on their staged values."""
         fewest, most = self.passenger_range
         first_year, last_year = self.pickup_year_range
         real_zones = [
             f"pu_location_id <> {zone} AND do_location_id <> {zone}" for zone in self.placeholder_zones
         ]
         return {
-            "is_valid_fare": "fare_amount > 0 AND total_amount > 0",
-            "is_valid_distance": f"trip_distance > 0 AND trip_distance < {self.distance_limit_miles}",
-            "is_valid_passenger_count": f"passenger_count >= {fewest} AND passenger_count <= {most}",
+            "is_valid_fare": f"{stages_between('fare_amount', 0)} AND {stages_between('total_amount', 0)}",
+            "is_valid_distance": stages_between("trip_distance", 0, self.distance_limit_miles),
+            "is_valid_passenger_count": f"rint(passenger_count) >= {fewest} AND rint(passenger_count) <= {most}",
             "is_valid_duration": (
                 "dropoff_datetime > pickup_datetime AND "
                 f"dropoff_datetime < pickup_datetime + INTERVAL {self.duration_limit_minutes} MINUTES"
@@ -71,26 +72,24 @@ def with_trip_metrics(trips: DataFrame) -> DataFrame:
     )
 
 
-def flagged_trips(staged: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """Add the trip metrics, one flag per rule and `is_valid_trip`. A rule with a null input fails."""
+def flagged_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """Stage all raw rows and add the metrics, one flag per rule and `is_valid_trip`. A rule with a null input fails."""
     flags = [f"coalesce({condition}, false) AS {flag}" for flag, condition in rules.conditions().items()]
-    return (
-        with_trip_metrics(staged)
-        .selectExpr("*", *flags)
-        .withColumn("is_valid_trip", F.expr(" AND ".join(REJECTION_REASONS)))
-    )
+    staged = staged_trips(raw.selectExpr("*", *flags), keep=list(REJECTION_REASONS))
+    return with_trip_metrics(staged).withColumn("is_valid_trip", F.expr(" AND ".join(REJECTION_REASONS)))
 
 
-def valid_trips(staged: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
-    """Keep the staged rows that pass every rule.
+def valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
+    """Stage the raw rows that pass every rule.
 
     This filters on the bare conditions rather than on `is_valid_trip`, which lets them reach the scan.
     """
-    return staged.where(" AND ".join(rules.conditions().values()))
+    return staged_trips(raw.where(" AND ".join(rules.conditions().values())))
 
 
 def rejected_trips(flagged: DataFrame) -> DataFrame:
     """The quarantine: every invalid row, repeats included, with all the rules it failed."""
+    failures = ", ".join(f"if({flag}, NULL, '{reason}')" for flag, reason in REJECTION_REASONS.items())
     return flagged.where("NOT is_valid_trip").select(
         "taxi_type",
         "source_file",
@@ -101,24 +100,25 @@ def rejected_trips(flagged: DataFrame) -> DataFrame:
         "trip_distance",
         "trip_duration_minutes",
         "passenger_count",
-        _rejection_reasons(),
+        F.expr(f"array_compact(array({failures}))").alias("rejection_reasons"),
     )
 
 
 def quality_counts(flagged: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
-    """Rows per fleet, pickup month and list of failed rules, which is empty for clean rows.
+    """Per fleet and pickup month: all rows, the clean ones, and those rejected for each reason.
 
     Both quality marts are sums of these counts, so one pass over the trips serves them.
     """
-    keys = [*by, "taxi_type", month_start("pickup_datetime").alias("month")]
-    counts = flagged.groupBy(*keys, *REJECTION_REASONS).agg(F.count("*").alias("row_count"))
-    return counts.select("*", _rejection_reasons()).drop(*REJECTION_REASONS)
+    return flagged.groupBy(*by, "taxi_type", month_start("pickup_datetime").alias("month")).agg(
+        F.count("*").alias("total_trips"),
+        F.count_if("is_valid_trip").alias("clean_trips"),
+        *(F.expr(f"count_if(NOT {flag}) AS {reason}") for flag, reason in REJECTION_REASONS.items()),
+    )
 
 
 def dq_summary(counts: DataFrame) -> DataFrame:
     """Clean and rejected rows and the rejection rate per fleet and pickup month, from `quality_counts`."""
-    total = F.sum("row_count")
-    clean = F.sum(F.when(F.size("rejection_reasons") == 0, F.col("row_count")).otherwise(0))
+    total, clean = F.sum("total_trips"), F.sum("clean_trips")
     return counts.groupBy("taxi_type", "month").agg(
         total.alias("total_trips"),
         clean.alias("clean_trips"),
@@ -130,12 +130,8 @@ def dq_summary(counts: DataFrame) -> DataFrame:
 def dq_rejection_reasons(counts: DataFrame) -> DataFrame:
     """Rejected rows per fleet and reason, from `quality_counts`. A row counts under each of its reasons."""
     return (
-        counts.withColumn("rejection_reason", F.explode("rejection_reasons"))
-        .groupBy("taxi_type", "rejection_reason")
-        .agg(F.sum("row_count").alias("trip_count"))
+        counts.groupBy("taxi_type")
+        .agg(*(F.sum(reason).alias(reason) for reason in REJECTION_REASONS.values()))
+        .unpivot("taxi_type", None, "rejection_reason", "trip_count")
+        .where("trip_count > 0")
     )
-
-
-def _rejection_reasons() -> Column:
-    failures = ", ".join(f"if({flag}, NULL, '{reason}')" for flag, reason in REJECTION_REASONS.items())
-    return F.expr(f"array_compact(array({failures}))").alias("rejection_reasons")

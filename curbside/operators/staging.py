@@ -1,9 +1,14 @@
 """From a fleet's own layout to raw trips, and from raw trips to typed, staged trips. No row is dropped."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 
 from curbside.fleets import Fleet
-from curbside.functions.numeric import MONEY
+from curbside.functions.numeric import MONEY, MONEY_LIMIT
+
+_HALF_CENT = Decimal("0.005")
 
 # The columns that both fleets are brought to, with their raw and their staged type.
 TRIP_COLUMNS = {
@@ -55,15 +60,24 @@ def raw_trips(rows: DataFrame, fleet: Fleet) -> DataFrame:
     return rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 
-def staged_trips(raw: DataFrame) -> DataFrame:
+def staged_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type raw trips: counts and codes as integers, money and distance as exact two-place decimals.
 
     Integers round halves to even and decimals away from zero. A number that does not fit becomes null,
-    so that the quality gate judges its row instead of the job failing.
+    so that its row is quarantined instead of failing the job. `keep` names further columns to pass on.
+    """
+    typed = [f"{_staged_value(name, staged_type)} AS {name}" for name, (_, staged_type) in TRIP_COLUMNS.items()]
+    return raw.selectExpr(*typed, *keep)
+
+
+def stages_between(column: str, low: float, high: float = MONEY_LIMIT) -> str:
+    """The SQL condition that a raw amount, once staged, lies strictly between two limits of 0 or more.
+
+    Rounding keeps order, so moving both limits inward by half a cent tests the rounded value exactly.
+    This spares a filter the conversion to decimal, which is the costliest part of a scan.
     """
-    return raw.selectExpr(
-        *(f"{_staged_value(name, staged_type)} AS {name}" for name, (_, staged_type) in TRIP_COLUMNS.items())
-    )
+    least, beyond = Decimal(str(low)) + _HALF_CENT, Decimal(str(high)) - _HALF_CENT
+    return f"{column} >= {least}D AND {column} < {beyond}D"
 
 
 def _raw_value(source: str | None, raw_type: str) -> str:

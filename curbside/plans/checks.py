@@ -76,12 +76,12 @@ def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> C
 
 def check_warehouse(warehouse: Warehouse, zone_lookup: DataFrame) -> CheckReport:
     """Run the declared checks on a stored warehouse and on the zone list it was loaded from."""
-    staged = staged_trips(warehouse.raw_rows())
+    raw = warehouse.raw_rows()
     tables = (warehouse.zones, warehouse.dates, warehouse.fact, warehouse.rejected)
     relations = {
         "zone_lookup": zone_lookup,
-        "flagged_trips": flagged_trips(staged, warehouse.rules),
-        **_staged_by_fleet(staged),
+        "flagged_trips": flagged_trips(raw, warehouse.rules),
+        **_staged_by_fleet(staged_trips(raw)),
         **{table.name: table.read() for table in tables},
     }
     return run_checks(WAREHOUSE_CHECKS, relations)

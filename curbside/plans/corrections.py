@@ -12,8 +12,9 @@ from curbside.fleets import FLEET_NAMES, FLEETS, Fleet
 from curbside.functions.files import file_key
 from curbside.operators.catalog import latest_editions, with_schema_check
 from curbside.operators.fact import FACT_COLUMNS, fact_trips
+from curbside.operators.quality import valid_trips
 from curbside.operators.staging import raw_trips
-from curbside.plans.fact_table import clean_rows, last_run, sync_schema
+from curbside.plans.fact_table import last_run, sync_schema
 from curbside.plans.loading import store_raw
 from curbside.plans.publishing import catch_up
 from curbside.plans.warehouse import Warehouse, read_files
@@ -72,7 +73,7 @@ def merge_files(warehouse: Warehouse, file_keys: Collection[int]) -> DataFrame:
     """
     fact = warehouse.fact
     sync_schema(fact)
-    current = fact_trips(clean_rows(warehouse, warehouse.raw_rows(file_keys)))
+    current = fact_trips(valid_trips(warehouse.raw_rows(file_keys), warehouse.rules))
     changes = materialize(_differences(read_files(fact, file_keys), current, last_run(fact) + 1), "fact-changes")
 
     days = partitions_of(changes, [*fact.partition_by, "pickup_date"])
@@ -92,7 +93,10 @@ def merge_files(warehouse: Warehouse, file_keys: Collection[int]) -> DataFrame:
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action",
         "coalesce(new.taxi_type, old.taxi_type) AS taxi_type",
         "pickup_date",
-        *(f"{side}.{amount} AS {side}_{amount}" for amount in ("tip_amount", "total_amount") for side in ("old", "new")),
+        "old.tip_amount AS old_tip_amount",
+        "new.tip_amount AS new_tip_amount",
+        "old.total_amount AS old_total_amount",
+        "new.total_amount AS new_total_amount",
     )
 
 

@@ -13,7 +13,6 @@ from curbside.functions.calendar import wall_clock
 from curbside.functions.files import file_key
 from curbside.operators.fact import FACT_TYPES, RIDE_IDENTITY, fact_trips
 from curbside.operators.quality import valid_trips
-from curbside.operators.staging import staged_trips
 from curbside.plans.warehouse import Warehouse, read_files
 from curbside.sources.table import Table
 
@@ -59,7 +58,7 @@ def rebuild_fact(warehouse: Warehouse, raw: DataFrame) -> FactRun:
     with warehouse.progress.update() as progress:
         progress.mark_stale_from()
         progress.skipped_trips.clear()
-    warehouse.fact.overwrite(fact_trips(clean_rows(warehouse, raw)).withColumn("load_run", F.lit(1)))
+    warehouse.fact.overwrite(fact_trips(valid_trips(raw, warehouse.rules)).withColumn("load_run", F.lit(1)))
     return FactRun(load_run=1)
 
 
@@ -76,7 +75,7 @@ def extend_fact(warehouse: Warehouse, raw: DataFrame, file_keys: Collection[int]
     with warehouse.progress.update() as progress:
         progress.mark_stale_from(cutoff.date() if cutoff else date.min)
 
-    valid = clean_rows(warehouse, raw)
+    valid = valid_trips(raw, warehouse.rules)
     is_new = F.col("pickup_datetime") > wall_clock(cutoff) if cutoff else F.lit(True)
     stored = read_files(fact, file_keys)
     _, skipped = concurrently(
@@ -109,11 +108,6 @@ def sync_schema(fact: Table) -> SchemaDrift:
     return drift
 
 
-def clean_rows(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """The raw rows that pass the warehouse's quality gate, staged."""
-    return valid_trips(staged_trips(raw), warehouse.rules)
-
-
 def last_run(fact: Table) -> int:
     """The number of the latest load run; 0 before the first."""
     return max((int(partition["load_run"]) for partition in fact.partitions(depth=1)), default=0)

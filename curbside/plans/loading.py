@@ -122,7 +122,8 @@ def load_report(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """One row per selected file: whether it was loaded, and what the raw tables hold for it."""
     statuses = local_frame(
         warehouse.spark,
-        [(file.taxi_type, file.source_file, "refused" if file.missing_columns else "loaded") for file in selection.files],
+        [(file.taxi_type, file.source_file, "loaded") for file in selection.accepted]
+        + [(file.taxi_type, file.source_file, "refused") for file in selection.refused],
         "taxi_type string, source_file string, status string",
     )
     stored = raw_file_summary(warehouse.raw_rows({file.file_key for file in selection.files}))

@@ -14,8 +14,9 @@ from curbside.errors import MissingMonthError
 from curbside.execution import concurrently, local_frame, with_retries
 from curbside.fleets import FLEETS
 from curbside.functions.calendar import month_range
+from curbside.operators.quality import valid_trips
 from curbside.plans.checks import CheckReport, check_warehouse
-from curbside.plans.fact_table import clean_rows, extend_fact, last_run, latest_pickup, unstored_trips
+from curbside.plans.fact_table import extend_fact, last_run, latest_pickup, unstored_trips
 from curbside.plans.loading import TripFile, list_files, load_files, select_files
 from curbside.plans.publishing import catch_up, load_zones
 from curbside.plans.warehouse import Warehouse, read_files
@@ -164,7 +165,7 @@ def _offer_to_fact(warehouse: Warehouse, file_keys: set[int], append: bool) -> d
     raw = warehouse.raw_rows(file_keys)
     if append:
         return extend_fact(warehouse, raw, file_keys).skipped_by_file
-    return unstored_trips(clean_rows(warehouse, raw), read_files(warehouse.fact, file_keys))
+    return unstored_trips(valid_trips(raw, warehouse.rules), read_files(warehouse.fact, file_keys))
 
 
 def _measure_fact(warehouse: Warehouse, earlier_runs: int) -> tuple[int, int, datetime | None]:

@@ -1,6 +1,6 @@
 """Building and refreshing the tables around the fact: dimensions, audit tables and aggregate marts."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +12,12 @@ from curbside.functions.files import file_key
 from curbside.operators import quality
 from curbside.operators.dimensions import dim_date, dim_zone
 from curbside.operators.marts import agg_daily_zone, agg_hourly_demand
-from curbside.operators.staging import staged_trips
 from curbside.plans.checks import ZONE_LOOKUP_CHECKS, run_checks
 from curbside.plans.fact_table import rebuild_fact
 from curbside.plans.progress import Progress
 from curbside.plans.warehouse import Warehouse, replace_files
 from curbside.sources.table import Partition, Table
 
-_MART_DEFINITIONS = {"agg_daily_zone": agg_daily_zone, "agg_hourly_demand": agg_hourly_demand}
-
 
 def build_warehouse(warehouse: Warehouse, raw: DataFrame, zone_lookup: DataFrame) -> None:
     """Rebuild every published table from raw trips, replacing what was there.
@@ -76,7 +73,7 @@ def write_calendar(warehouse: Warehouse) -> None:
 
 def write_quarantine(warehouse: Warehouse, raw: DataFrame, file_keys: Collection[int] | None = None) -> None:
     """Store the rejected rows of `raw`, which holds all rows of the named files, or of every file."""
-    rejected = quality.rejected_trips(_flagged(warehouse, raw))
+    rejected = quality.rejected_trips(quality.flagged_trips(raw, warehouse.rules))
     replace_files(warehouse.rejected, rejected.withColumn("file_key", file_key()), file_keys)
 
 
@@ -84,7 +81,8 @@ def write_audit_tables(warehouse: Warehouse, raw: DataFrame, file_keys: Collecti
     """Update the quarantine likewise, and both quality marts from counts that are kept per file."""
 
     def quality_marts() -> None:
-        counts = quality.quality_counts(_flagged(warehouse, raw), by=[file_key().alias("file_key")])
+        flagged = quality.flagged_trips(raw, warehouse.rules)
+        counts = quality.quality_counts(flagged, by=[file_key().alias("file_key")])
         replace_files(warehouse.quality_counts, counts, file_keys)
         all_counts = warehouse.quality_counts.read()
         warehouse.dq_summary.overwrite(quality.dq_summary(all_counts))
@@ -95,23 +93,29 @@ def write_audit_tables(warehouse: Warehouse, raw: DataFrame, file_keys: Collecti
 
 def refresh_marts(warehouse: Warehouse) -> None:
     """Recompute the pickup dates that are out of date in both aggregate marts."""
-    concurrently(warehouse.spark, *(partial(refresh_mart, warehouse, mart) for mart in (warehouse.daily, warehouse.hourly)))
+    progress = warehouse.progress.read()
+    if not progress.stale_dates and progress.stale_from is None:
+        return
+    concurrently(
+        warehouse.spark,
+        lambda: _refresh_mart(warehouse, warehouse.daily, agg_daily_zone, progress),
+        lambda: _refresh_mart(warehouse, warehouse.hourly, agg_hourly_demand, progress),
+    )
     with warehouse.progress.update() as progress:
         progress.stale_dates.clear()
         progress.stale_from = None
 
 
-def refresh_mart(warehouse: Warehouse, mart: Table) -> None:
+def _refresh_mart(
+    warehouse: Warehouse, mart: Table, aggregate: Callable[[DataFrame, DataFrame], DataFrame], progress: Progress
+) -> None:
     """Recompute one mart's stale dates from the stored fact; groups left without trips disappear.
 
     Only the months that hold such dates are read and rewritten, and their other dates are carried over.
     """
-    progress = warehouse.progress.read()
-    if not progress.stale_dates and progress.stale_from is None:
-        return
     in_scope, is_stale = partial(_holds_stale_dates, progress), _is_stale(progress)
     trips = warehouse.fact.read_partitions(filter(in_scope, warehouse.fact.partitions()))
-    fresh = _MART_DEFINITIONS[mart.name](trips.where(is_stale), warehouse.zones.read())
+    fresh = aggregate(trips.where(is_stale), warehouse.zones.read())
     kept = mart.read_partitions(filter(in_scope, mart.partitions())).where(~is_stale)
     mart.replace_where(kept.unionByName(fresh.withColumn("pickup_month", month_start("pickup_date"))), in_scope)
 
@@ -128,10 +132,6 @@ def _is_stale(progress: Progress) -> Column:
     return listed if progress.stale_from is None else listed | (day >= progress.stale_from)
 
 
-def _flagged(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    return quality.flagged_trips(staged_trips(raw), warehouse.rules)
-
-
 def _differ(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables, neither of which repeats a row, hold different rows."""
     return not left.union(right).groupBy(*left.columns).count().where("count = 1").isEmpty()

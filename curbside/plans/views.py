@@ -29,17 +29,21 @@ class TripViews:
         self.fleets = fleets
         self.rules = rules
 
+    @cached_property
+    def raw(self) -> DataFrame:
+        return self.dataset.raw(self.fleets)
+
     @cached_property
     def staged(self) -> DataFrame:
-        return staged_trips(self.dataset.raw(self.fleets))
+        return staged_trips(self.raw)
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return quality.flagged_trips(self.staged, self.rules)
+        return quality.flagged_trips(self.raw, self.rules)
 
     @cached_property
     def valid(self) -> DataFrame:
-        return quality.valid_trips(self.staged, self.rules)
+        return quality.valid_trips(self.raw, self.rules)
 
     @cached_property
     def rejected(self) -> DataFrame:

@@ -31,7 +31,9 @@ REJECTED_SCHEMA = """
 _FACT_TABLE_SCHEMA = f"{FACT_SCHEMA}, load_run int, pickup_month date, file_key bigint"
 
 _QUALITY_COUNTS_SCHEMA = """
-    taxi_type string, month date, row_count bigint, rejection_reasons array<string>, file_key bigint"""
+    taxi_type string, month date, total_trips bigint, clean_trips bigint, invalid_fare bigint,
+    invalid_distance bigint, invalid_passenger_count bigint, invalid_duration bigint, unknown_zone bigint,
+    invalid_pickup_year bigint, file_key bigint"""
 
 _ZONE_SCHEMA = "location_id bigint, borough string, zone string, service_zone string"
 

@@ -4,7 +4,6 @@ import logging
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbside.errors import CurbsideError, MissingMonthError
 from curbside.execution import concurrently

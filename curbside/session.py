@@ -9,6 +9,12 @@ SETTINGS = {
     # Adaptive execution sizes shuffles and output files, and splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A trip takes about 20 bytes on disk, so even one megabyte is worth a task when cores would be idle.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A task meets only a few files' partitions, so it can write them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Jobs repeat the same steps month after month; their compiled code should still be there.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

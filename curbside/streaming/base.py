@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from curbside.execution import union_all
 from curbside.fleets import FLEETS, Fleet
 from curbside.operators.quality import DEFAULT_RULES, QualityRules, valid_trips
-from curbside.operators.staging import raw_trips, staged_trips
+from curbside.operators.staging import raw_trips
 from curbside.sources.dataset import Dataset
 from curbside.sources.filesystem import Location
 
@@ -71,4 +71,4 @@ class TripStream(ABC):
         return union_all(raw_trips(self.dataset.trip_stream(fleet, limit), fleet) for fleet in fleets)
 
     def _valid(self) -> DataFrame:
-        return valid_trips(staged_trips(self._raw()), self.settings.rules)
+        return valid_trips(self._raw(), self.settings.rules)

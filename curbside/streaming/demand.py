@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.analytics.demand import weekly_totals
-from curbside.functions.calendar import DAYS_PER_WEEK, month_start
+from curbside.functions.calendar import DAYS_PER_WEEK, hour_start, month_start
 from curbside.functions.files import file_key
 from curbside.functions.numeric import amount_per
 from curbside.operators.dimensions import dim_zone, join_zones
@@ -77,10 +77,8 @@ class HourlyDemand(RunningTotals):
         return Table(self.folder, "hourly_demand", schema, ["window_month"], rebalance=True)
 
     def _increments(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
-        # `date_trunc` would go through the session's zone and move the hour that a clock change skips.
-        hour = F.expr("cast(cast(pickup_datetime AS date) AS timestamp_ntz) + make_dt_interval(0, hour(pickup_datetime))")
         return (
-            trips.groupBy(hour.alias("window_start"), "taxi_type", "location_id")
+            trips.groupBy(hour_start("pickup_datetime").alias("window_start"), "taxi_type", "location_id")
             .agg(F.count("*").alias("trip_count"), F.sum("fare_amount").alias("fare_total"))
             .withColumn("window_month", month_start("window_start"))
         )

@@ -1,5 +1,7 @@
 """The trip fact, kept current from arriving rows."""
 
+from functools import partial
+
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.operators.fact import FACT_SCHEMA
@@ -17,5 +19,4 @@ class FactUpsert(TripStream):
         return Table(self.folder, "fact_trips", schema, UPSERT_LAYOUT, rebalance=True)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        writer = self._valid().writeStream
-        return {"fact": writer.foreachBatch(lambda batch, batch_id: upsert_trips(self.fact, batch, batch_id))}
+        return {"fact": self._valid().writeStream.foreachBatch(partial(upsert_trips, self.fact))}

@@ -1,15 +1,16 @@
 """Watching arriving fares: alerts on outliers, and a stored model's error as a sign of drift."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.analytics.outliers import Spread, fleet_spreads, outliers, with_fare_per_mile
+from curbside.analytics.outliers import Spread, Spreads, fleet_spreads, outliers, with_fare_per_mile
 from curbside.functions.files import file_key
 from curbside.functions.numeric import exact_mean
 from curbside.models.evaluation import mean_absolute_error
@@ -19,7 +20,6 @@ from curbside.models.tasks import FARE, SPLIT_DATE
 from curbside.operators.dimensions import dim_zone
 from curbside.operators.fact import FACT_SCHEMA, fact_trips, trip_id
 from curbside.operators.quality import valid_trips
-from curbside.operators.staging import staged_trips
 from curbside.sources.dataset import Dataset
 from curbside.sources.table import Table
 from curbside.streaming.base import StreamSettings, TripStream
@@ -27,7 +27,7 @@ from curbside.streaming.merging import SIGHTINGS_LAYOUT, UPSERT_LAYOUT, first_si
 
 
 class FareMonitor(TripStream):
-    """A job that judges trips picked up from `since` on by what it learned from the earlier ones.
+    """A job that holds trips picked up from `since` on against what it learned from the earlier ones.
 
     What was learned is stored on the first start, so a restart neither retrains nor changes its standard.
     """
@@ -39,7 +39,7 @@ class FareMonitor(TripStream):
         self.since = since
 
     def _history(self) -> DataFrame:
-        valid = valid_trips(staged_trips(self.dataset.raw()), self.settings.rules)
+        valid = valid_trips(self.dataset.raw(), self.settings.rules)
         return fact_trips(valid).where(F.col("pickup_date") < self.since)
 
     def _arrivals(self) -> DataFrame:
@@ -78,7 +78,7 @@ class FareAlerts(FareMonitor):
     def _raise_alerts(self, batch: DataFrame, batch_id: int) -> None:
         first_sightings(self.alerts, batch, batch_id)
 
-    def _spreads(self) -> Mapping[str, Spread]:
+    def _spreads(self) -> Spreads:
         def measure() -> str:
             return json.dumps(fleet_spreads(with_fare_per_mile(self._history())), default=asdict)
 
@@ -113,8 +113,7 @@ class FareScoring(FareMonitor):
         def score(trips: DataFrame) -> DataFrame:
             return self._modelled(trips).withColumn("predicted_fare", prediction)
 
-        writer = self._arrivals().writeStream
-        return {"scores": writer.foreachBatch(lambda batch, batch_id: upsert_trips(self.scored, batch, batch_id, score))}
+        return {"scores": self._arrivals().writeStream.foreachBatch(partial(upsert_trips, self.scored, finish=score))}
 
     def _fit(self) -> str | None:
         model = fit_linear(self._modelled(self._history()), FARE)

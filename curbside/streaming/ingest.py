@@ -7,7 +7,7 @@ from curbside.execution import union_all
 from curbside.fleets import FLEETS, Fleet
 from curbside.functions.files import file_key
 from curbside.operators.quality import flagged_trips, rejected_trips
-from curbside.operators.staging import STAGED_SCHEMA, staged_trips
+from curbside.operators.staging import STAGED_SCHEMA
 from curbside.plans.loading import with_lineage
 from curbside.plans.warehouse import RAW_TABLE_SCHEMA, REJECTED_SCHEMA
 from curbside.sources.table import Table
@@ -42,7 +42,7 @@ class QualityGate(TripStream):
         return Table(self.folder, "rejected_trips", REJECTED_SCHEMA, ["file_key"])
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        invalid = rejected_trips(flagged_trips(staged_trips(self._raw()), self.settings.rules))
+        invalid = rejected_trips(flagged_trips(self._raw(), self.settings.rules))
         return {
             "accepted": _append_to(self.accepted, self._valid().withColumn("file_key", file_key())),
             "rejected": _append_to(self.rejected, invalid.withColumn("file_key", file_key())),

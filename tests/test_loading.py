@@ -83,7 +83,7 @@ def test_unsound_files_are_refused_and_keep_their_earlier_rows(warehouse, root,
     assert stored_counts(warehouse) == {"yellow 2025-03": 1}
 
     report = load_report(warehouse, load(warehouse, root)).orderBy("source_file")
-    assert [(row.status, row.stored_rows) for row in report.collect()] == [("refused", 1), ("refused", 0), ("loaded", 2)]
+    assert report.select("status", "stored_rows").collect() == [("refused", 1), ("refused", 0), ("loaded", 2)]
     assert "yellow_tripdata_2025-03.parquet lacks Airport_fee" in caplog.text
 
 

@@ -40,7 +40,7 @@ def test_replacing_empties_only_the_partitions_in_scope(spark, table):
 )
 def test_a_write_that_fails_midway_changes_nothing(spark, table, write):
     before = table.read().collect()
-    failing = spark.range(0, 100, numPartitions=1).selectExpr("if(id < 99, id, raise_error('lost')) AS value", "0L AS part")
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS value", "0L AS part")
     with pytest.raises((PySparkException, Py4JJavaError)):
         write(table, failing)
     assert_same_rows(table.read(), before)
