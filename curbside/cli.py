@@ -135,6 +135,13 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     result.write_reports(args.output).show(vertical=True)
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a SQL statement on the warehouse's tables, and show or write its result."""
+    _warehouse(spark, args).register_views()
+    result = spark.sql(args.statement)
+    _show(publish(result, args.output, "result") if args.output else result)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over what has arrived or, with an interval, continuously."""
     _STREAMS[args.job](Dataset(spark, args.tables), args.output, StreamSettings(args.interval)).run()
@@ -206,6 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("target", choices=["fare", "tip", "demand"])
     train.add_argument("--split-date", type=date.fromisoformat, default=SPLIT_DATE)
     train.add_argument("--fraction", type=float, default=1.0, help="the share of trips for a quick model")
+    sql = command("sql", _sql, stored)
+    sql.add_argument("statement")
+    sql.add_argument("--output", help="a folder to write the whole result to")
     stream = command("stream", _stream, output)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--tables", required=True, help="a folder of growing input tables")

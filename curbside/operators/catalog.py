@@ -1,7 +1,5 @@
 """Work on the listing of published files: which are trip files, and whether their columns will do."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,12 +58,15 @@ def file_profiles(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def file_previews(rows: DataFrame, size: int = 5, order: Sequence[str] = ("pickup_datetime",)) -> DataFrame:
-    """The first `size` raw rows of each file. Spark trims every task's share before the shuffle."""
-    others = [name for name in rows.columns if name not in (*FILE_IDENTITY, *order)]
-    within_file = Window.partitionBy(*FILE_IDENTITY).orderBy(*map(F.asc_nulls_last, [*order, *others]))
-    numbered = rows.withColumn("preview_row", F.row_number().over(within_file))
-    return numbered.where(F.col("preview_row") <= size).select(*FILE_IDENTITY, "preview_row", *order, *others)
+def file_previews(rows: DataFrame, size: int = 5) -> DataFrame:
+    """The first `size` rows that are read from each file. Spark trims every task's share before the shuffle."""
+    within_file = Window.partitionBy(*FILE_IDENTITY).orderBy("position")
+    return (
+        rows.withColumn("position", F.monotonically_increasing_id())
+        .withColumn("preview_row", F.row_number().over(within_file))
+        .where(F.col("preview_row") <= size)
+        .select(*FILE_IDENTITY, "preview_row", *(name for name in rows.columns if name not in FILE_IDENTITY))
+    )
 
 
 def latest_editions(checked_reissues: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.fleets import FLEET_NAMES
 from curbside.functions.calendar import minutes_between, month_start
 from curbside.functions.numeric import decimal_ratio
 from curbside.operators.staging import staged_trips, stages_between
@@ -87,6 +88,13 @@ def valid_trips(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFram
     return staged_trips(raw.where(" AND ".join(rules.conditions().values())))
 
 
+def staging_views(raw: DataFrame, rules: QualityRules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """The stages before the gate, under the names by which checks and SQL refer to them."""
+    staged = staged_trips(raw)
+    fleets = {f"stg_{name}_trips": staged.where(F.col("taxi_type") == name) for name in FLEET_NAMES}
+    return fleets | {"flagged_trips": flagged_trips(raw, rules)}
+
+
 def rejected_trips(flagged: DataFrame) -> DataFrame:
     """The quarantine: every invalid row, repeats included, with all the rules it failed."""
     failures = ", ".join(f"if({flag}, NULL, '{reason}')" for flag, reason in REJECTION_REASONS.items())

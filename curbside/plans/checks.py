@@ -5,16 +5,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from curbside.errors import DataCheckError
 from curbside.execution import local_frame
 from curbside.fleets import FLEET_NAMES
 from curbside.operators.checks import AcceptedValues, Check, NotNull, Relationship, Unique, count_failures
 from curbside.operators.dimensions import dim_date
-from curbside.operators.quality import flagged_trips
+from curbside.operators.quality import staging_views
 from curbside.operators.scopes import REPORTING_YEAR, Period
-from curbside.operators.staging import staged_trips
 from curbside.plans.views import TripViews
 from curbside.plans.warehouse import Warehouse
 
@@ -76,23 +74,14 @@ def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> C
 
 def check_warehouse(warehouse: Warehouse, zone_lookup: DataFrame) -> CheckReport:
     """Run the declared checks on a stored warehouse and on the zone list it was loaded from."""
-    raw = warehouse.raw_rows()
-    tables = (warehouse.zones, warehouse.dates, warehouse.fact, warehouse.rejected)
-    relations = {
-        "zone_lookup": zone_lookup,
-        "flagged_trips": flagged_trips(raw, warehouse.rules),
-        **_staged_by_fleet(staged_trips(raw)),
-        **{table.name: table.read() for table in tables},
-    }
-    return run_checks(WAREHOUSE_CHECKS, relations)
+    return run_checks(WAREHOUSE_CHECKS, warehouse.relations() | {"zone_lookup": zone_lookup})
 
 
 def check_views(views: TripViews, calendar: Period = REPORTING_YEAR) -> CheckReport:
     """Run the declared checks on what a full build would store, without storing it."""
     relations = {
         "zone_lookup": views.dataset.zone_lookup(),
-        "flagged_trips": views.flagged,
-        **_staged_by_fleet(views.staged),
+        **staging_views(views.raw, views.rules),
         "dim_zone": views.zones,
         "dim_date": dim_date(views.dataset.spark, calendar.first, calendar.last),
         "fact_trips": views.fact,
@@ -101,9 +90,5 @@ def check_views(views: TripViews, calendar: Period = REPORTING_YEAR) -> CheckRep
     return run_checks(WAREHOUSE_CHECKS, relations)
 
 
-def _staged_by_fleet(staged: DataFrame) -> dict[str, DataFrame]:
-    return {f"stg_{name}_trips": staged.where(F.col("taxi_type") == name) for name in FLEET_NAMES}
-
-
 def _described(result: Row) -> str:
     return f"{result.check_name} on {result.relation_name}.{result.column_name} ({result.failures:,} failures)"

@@ -100,16 +100,18 @@ def backfill(
     """
     months = month_range(first_month, last_month)
     files = with_retries(lambda: list_files(landing))
-    completed = warehouse.progress.read().completed_months
-    audits = [
-        MonthAudit.from_record(completed[month])
-        if month in completed
-        else _ingest_month(warehouse, landing, files, month, on_step)
-        for month in months
-    ]
+    recorded = map(MonthAudit.from_record, warehouse.progress.read().completed_months.values())
+    settled = {audit.run_month: audit for audit in recorded if not _can_be_built_now(audit, files)}
+    audits = [settled.get(month) or _ingest_month(warehouse, landing, files, month, on_step) for month in months]
     return RunReport(audits, _publish(warehouse, zone_lookup))
 
 
+def _can_be_built_now(audit: MonthAudit, files: Sequence[TripFile]) -> bool:
+    """Whether a month lacked a fleet when it was run, and every fleet has a sound file for it by now."""
+    fleets = {file.taxi_type for file in select_files(files, month=audit.run_month).accepted}
+    return audit.status == MISSING_FILE and len(fleets) == len(FLEETS)
+
+
 def _ingest_month(
     warehouse: Warehouse,
     landing: Landing,

@@ -13,7 +13,7 @@ from curbside.execution import union_all
 from curbside.fleets import FLEETS
 from curbside.functions.numeric import MONEY_TOTAL
 from curbside.operators.fact import FACT_SCHEMA
-from curbside.operators.quality import DEFAULT_RULES, QualityRules
+from curbside.operators.quality import DEFAULT_RULES, QualityRules, staging_views
 from curbside.operators.scopes import REPORTING_YEAR, Period
 from curbside.operators.staging import RAW_SCHEMA
 from curbside.plans.progress import ProgressLog
@@ -113,6 +113,16 @@ class Warehouse:
         """The stored raw rows of both fleets, or of some of their files."""
         return union_all(read_files(table, file_keys) for table in self.raw.values())
 
+    def relations(self) -> dict[str, DataFrame]:
+        """The published tables as they stand, and the staging views over the raw tables, by name."""
+        tables = {table.name: table.read() for table in self.published_tables}
+        return tables | staging_views(self.raw_rows(), self.rules)
+
+    def register_views(self) -> None:
+        """Make those relations available to `spark.sql`. Call it again after a job has changed them."""
+        for name, rows in self.relations().items():
+            rows.createOrReplaceTempView(name)
+
     def control_totals(self) -> DataFrame:
         """Each published table's rows and, where it has them, the trips and revenue it accounts for."""
         return union_all(

@@ -49,14 +49,14 @@ def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trip fact, one row per clean trip with the highest tip among its copies, and return it."""
     warehouse = scratch_warehouse(spark)
     rebuild_fact(warehouse, Dataset(spark, data_dir).raw())
-    return warehouse.fact.read().select(*fact.FACT_COLUMNS)
+    return warehouse.fact.content()
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quarantine, every excluded row with all the rules it failed, and return it."""
     warehouse = scratch_warehouse(spark)
     write_quarantine(warehouse, Dataset(spark, data_dir).raw())
-    return warehouse.rejected.read().drop("file_key")
+    return warehouse.rejected.content()
 
 
 def filter_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,19 +46,19 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly trip counts and mean fares per fleet and pickup zone."""
     job = HourlyDemand(Dataset(spark, data_dir), scratch_folder(spark, "hourly-demand")).run()
-    return job.totals.read().drop(*job.totals.partition_by)
+    return job.totals.content()
 
 
 def stream_weekly_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live sliding seven-day trip totals per pickup borough."""
     job = WeeklyBoroughDemand(Dataset(spark, data_dir), scratch_folder(spark, "weekly-demand")).run()
-    return job.totals.read().drop(*job.totals.partition_by)
+    return job.totals.content()
 
 
 def stream_fare_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each trip from November on whose fare per mile is far from its fleet's history."""
     job = FareAlerts(Dataset(spark, data_dir), scratch_folder(spark, "fare-alerts")).run()
-    return job.alerts.read().drop(*job.alerts.partition_by)
+    return job.alerts.content()
 
 
 def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def refresh_marts_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     corrections.merge_files(warehouse, corrections.replaced_files(editions))
     publishing.refresh_marts(warehouse)
-    return warehouse.daily.read().drop("pickup_month")
+    return warehouse.daily.content()
 
 
 class _DrillStop(CurbsideError):

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Adaptive execution sizes shuffles and output files, and splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -15,6 +16,7 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Jobs repeat the same steps month after month; their compiled code should still be there.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

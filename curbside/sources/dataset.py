@@ -13,6 +13,9 @@ from curbside.sources.filesystem import Location
 FILE_COLUMNS_TYPE = "array<struct<col_name: string, col_type: string>>"
 ZONE_LOOKUP_SCHEMA = "locationid bigint, borough string, zone string, service_zone string"
 
+# By default a stream ignores files dated a week before its newest, but a copied file may keep an old date.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -26,14 +29,14 @@ class Dataset:
 
     def trips(self, fleet: Fleet) -> DataFrame:
         """The rows of a fleet's monthly files as first published, each with its `source_file`."""
-        return self._read(f"{fleet.name}_trips", f"{fleet.table_schema}, source_file string")
+        return self._read(f"{fleet.name}_trips", _trips_schema(fleet))
 
     def trip_stream(self, fleet: Fleet, max_files_per_batch: int) -> DataFrame:
         """The same rows as a stream, which also picks up the files that are added to the table later."""
         # A stream refuses the path of a single file, but not a pattern that matches one.
         pattern = f"{Location(self.spark, self.folder).pattern}/{{{fleet.name}_trips.parquet}}"
-        reader = self.spark.readStream.schema(f"{fleet.table_schema}, source_file string")
-        return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
+        reader = self.spark.readStream.schema(_trips_schema(fleet))
+        return reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_AGE).parquet(pattern)
 
     def raw(self, fleets: Sequence[Fleet] = FLEETS) -> DataFrame:
         """The fleets' trips together, in raw form."""
@@ -60,3 +63,7 @@ class Dataset:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(table).pattern)
+
+
+def _trips_schema(fleet: Fleet) -> str:
+    return f"{fleet.table_schema}, source_file string"

@@ -36,9 +36,11 @@ class Location:
 
     def list_names(self) -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._filesystem.listStatus(self._path))
+        return sorted(self._names())
+
+    def any_entry(self) -> "Location | None":
+        """One of a folder's entries, if it has any."""
+        return next((self / name for name in self._names()), None)
 
     def read_text(self) -> str:
         with closing(self._filesystem.open(self._path)) as stream:
@@ -68,6 +70,10 @@ class Location:
         finally:
             self._filesystem.delete(draft._path, True)
 
+    def _names(self) -> Iterator[str]:
+        statuses = self._filesystem.listStatus(self._path) if self.exists() else []
+        return (status.getPath().getName() for status in statuses)
+
     @cached_property
     def _path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

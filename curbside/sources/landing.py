@@ -40,6 +40,7 @@ class Landing(Protocol):
 class FolderLanding:
     """Parquet files as the fleets publish them, in the folders `yellow` and `green` under `root`.
 
+    For other folder names, let `root` end in a pattern such as `{fleet}_trips`.
     The files are listed once, so one instance sees one state of the landing area.
     """
 
@@ -74,7 +75,8 @@ class FolderLanding:
         return self.spark.read.schema(declared).parquet(*paths).select(*values, source_file)
 
     def _location(self, fleet: Fleet, name: str = "") -> Location:
-        return Location(self.spark, self.root) / fleet.name / name
+        folder = self.root if "{fleet}" in self.root else f"{self.root}/{{fleet}}"
+        return Location(self.spark, folder.replace("{fleet}", fleet.name)) / name
 
     @cached_property
     def _schemas(self) -> dict[tuple[Fleet, str], StructType | None]:

@@ -38,14 +38,19 @@ class Table:
         return self.folder / self.name
 
     @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    def data_columns(self) -> list[str]:
+        """The columns that the files hold; the others only name folders."""
+        return [name for name in StructType.fromDDL(self.schema).names if name not in self.partition_by]
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table was never written."""
         paths = [self.location.pattern] if self.location.exists() else []
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def content(self) -> DataFrame:
+        """The same rows without the partition columns, as the table's users think of them."""
+        return self.read().drop(*self.partition_by)
+
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of some stored partitions, without listing the files of the others."""
         paths = [self._locate(partition).pattern for partition in partitions]
@@ -59,7 +64,7 @@ class Table:
     def stored_types(self) -> dict[str, str] | None:
         """The columns and types in the table's files, whatever is declared; none if it has no rows."""
         for partition in self._partitions_below({}, len(self.partition_by)):
-            if self._files(partition):
+            if self._locate(partition).any_entry():
                 return dict(self.spark.read.parquet(self._locate(partition).pattern).dtypes)
         return None
 
@@ -79,18 +84,18 @@ class Table:
 
     def replace_where(self, rows: DataFrame, in_scope: Callable[[Partition], bool]) -> None:
         """Make `rows` the content of all partitions in scope, emptying those that get no rows."""
-        files_before = [(part, self._files(part)) for part in self.partitions() if in_scope(part)]
+        old_files = [(part, self._locate(part).any_entry()) for part in self.partitions() if in_scope(part)]
         self.overwrite_partitions(rows)
-        # Each write names its files anew, so a partition with the same files as before got no rows.
-        for partition, files in files_before:
-            if self._files(partition) == files:
+        # Each write names its files anew, so a partition that still has one of its old files got no rows.
+        for partition, old_file in old_files:
+            if old_file and old_file.exists():
                 self._empty(partition)
 
     def add_partition(self, value: int, rows: DataFrame) -> None:
         """Add rows under a new value of the first partition column, visible at once through one rename."""
         first, *others = self.partition_by
         with self.location.draft() as draft:
-            self._writer(rows, others, without=first).parquet(draft.uri)
+            self._writer(rows, others).parquet(draft.uri)
             draft.rename(self._locate({first: str(value)}))
 
     def has_partition(self, value: int) -> bool:
@@ -108,8 +113,8 @@ class Table:
                 backup.rename(self.location)
                 raise
 
-    def _writer(self, rows: DataFrame, partition_by: Sequence[str], without: str = "") -> DataFrameWriter:
-        rows = rows.select(*(name for name in self.columns if name != without))
+    def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+        rows = rows.select(*self.data_columns, *partition_by)
         if self.rebalance:
             rows = rows.hint("rebalance", *partition_by)
         return rows.write.partitionBy(*partition_by)
@@ -122,9 +127,6 @@ class Table:
             nothing=self.read_partitions([]).drop(*partition),
         )
 
-    def _files(self, partition: Partition) -> list[str]:
-        return self._locate(partition).list_names()
-
     def _locate(self, partition: Partition) -> Location:
         return self.location / "/".join(f"{name}={value}" for name, value in partition.items())
 

@@ -71,7 +71,7 @@ class FareAlerts(FareMonitor):
         unusual = (
             outliers(with_fare_per_mile(self._arrivals()), self._spreads())
             .withColumns({"trip_id": trip_id(), "file_key": file_key()})
-            .select(*(name for name in self.alerts.columns if name != "batch_id"))
+            .select(*self.alerts.data_columns, "file_key")
         )
         return {"alerts": unusual.writeStream.foreachBatch(self._raise_alerts)}
 

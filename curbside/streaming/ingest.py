@@ -50,5 +50,5 @@ class QualityGate(TripStream):
 
 
 def _append_to(table: Table, rows: DataFrame) -> DataStreamWriter:
-    writer = rows.select(*table.columns).writeStream.format("parquet")
+    writer = rows.select(*table.data_columns, *table.partition_by).writeStream.format("parquet")
     return writer.partitionBy(*table.partition_by).option("path", table.location.uri)

@@ -8,6 +8,7 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame, Row
 
+from curbside.execution import concurrently
 from curbside.plans.warehouse import Warehouse
 from curbside.queries.statements import statement
 
@@ -51,7 +52,8 @@ def assert_same_rows(
 
 def table_rows(warehouse: Warehouse) -> dict[str, list[Row]]:
     """The content of every published table."""
-    return {table.name: table.read().drop("load_run").collect() for table in warehouse.published_tables}
+    reads = {table.name: table.read().drop("load_run").collect for table in warehouse.published_tables}
+    return dict(zip(reads, concurrently(warehouse.spark, *reads.values()), strict=True))
 
 
 def assert_same_tables(warehouse: Warehouse, expected: dict[str, list[Row]]) -> None:

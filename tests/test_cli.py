@@ -5,7 +5,7 @@ from curbside.fleets import GREEN, YELLOW
 from tests.builders import land, trip
 
 
-def test_from_landing_files_to_a_corrected_report(spark, warehouse, tmp_path):
+def test_from_landing_files_to_a_corrected_report(spark, warehouse, tmp_path, capsys):
     root, seed, output = tmp_path / "landing", tmp_path / "zones.csv", tmp_path / "output"
     seed.write_text("LocationID,Borough,Zone,service_zone\n1,Northbank,Mill Quay,Core\n")
     land(root, YELLOW, "2025-03", [trip("2025-03-20 10:00")])
@@ -22,7 +22,8 @@ def test_from_landing_files_to_a_corrected_report(spark, warehouse, tmp_path):
     land(root, YELLOW, "2025-03", [trip("2025-03-20 10:00"), late_and_unlisted])
     assert run("load", "--fleet", "yellow", "--month", "2025-03", *source) == 0
     assert run("correct") == 0
-    assert warehouse.fact.read().count() == 3
+    assert run("sql", "SELECT 'trips: ' || count(*) FROM fact_trips JOIN dim_date ON date_day = pickup_date") == 0
+    assert "trips: 3" in capsys.readouterr().out
     assert run("check", *zones) == 1
 
     assert run("report", *into) == run("dashboard", *into) == 0

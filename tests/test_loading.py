@@ -70,6 +70,12 @@ def test_file_names_are_kept_exactly(warehouse, root, month):
     assert stored_counts(warehouse) == {f"yellow {month}": 1}
 
 
+def test_fleet_folders_can_be_named_by_a_pattern(warehouse, root):
+    land(root, YELLOW, "2025-03", [trip()]).parent.rename(root / "yellow_cabs")
+    load(warehouse, root / "{fleet}_cabs")
+    assert stored_counts(warehouse) == {"yellow 2025-03": 1}
+
+
 def test_unsound_files_are_refused_and_keep_their_earlier_rows(warehouse, root, caplog):
     land(root, YELLOW, "2025-03", [trip()])
     load(warehouse, root)
@@ -103,7 +109,7 @@ def test_profile_counts_and_previews_sound_and_unsound_files(spark, root):
     assert old[2:] == (2, 1, ["remark"], ["string"])
     assert (march.row_count, march.column_names) == (9, list(YELLOW.file_columns))
     previewed = profile.previews.where("taxi_type = 'yellow'").orderBy("preview_row").collect()
-    assert [row.pickup_datetime.day for row in previewed] == [1, 2, 3, 4, 5]
+    assert [row.pickup_datetime.day for row in previewed] == [9, 8, 7, 6, 5]
 
 
 def seed(spark, tmp_path, *lines, header="LocationID,Borough,Zone,service_zone", line_end="\r\n"):

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbside.queries.index import all_queries
@@ -8,11 +10,30 @@ from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in statement_names()]
+STREAMED = [name for name in STATED if name.startswith("stream_")]
+
+
+def compare(spark, folder, name):
+    assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
+def comparisons(request, spark):
+    """The selected comparisons, run side by side because a query on so few rows mostly waits."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, spark, folder, name) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if name not in STREAMED])
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+@pytest.mark.parametrize("name", STREAMED)
+def test_stream_matches_its_statement(spark, data_dir, name):
+    compare(spark, data_dir, name)
 
 
 @pytest.mark.parametrize(
@@ -20,7 +41,7 @@ def test_query_matches_its_statement(spark, data_dir, name):
     ["annual_market_report", "monthly_refresh", "fare_anomaly_zscore", "encode_features", "stream_hourly_demand"],
 )
 def test_query_matches_its_statement_without_trips(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), statement(name), empty_dir)
+    compare(spark, empty_dir, name)
 
 
 @pytest.mark.parametrize(

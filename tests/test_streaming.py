@@ -1,12 +1,12 @@
 """Streams end with the batch result, whatever the batches, restarts and replays in between."""
 
+import os
 import random
 from pathlib import Path
 
 import pytest
 
 from curbside.operators.audits import gate_outcomes, raw_file_summary
-from curbside.operators.fact import FACT_COLUMNS
 from curbside.queries.statements import statement
 from curbside.queries.streams import stream_fare_scoring
 from curbside.sources.dataset import Dataset
@@ -22,9 +22,9 @@ from tests.odd_rows import odd_trips
 RESULTS = {
     "stream_raw_ingest": (RawIngest, lambda job: raw_file_summary(job.raw_rows())),
     "stream_quality_gate": (QualityGate, lambda job: gate_outcomes(job.accepted.read(), job.rejected.read())),
-    "fact_trips": (FactUpsert, lambda job: job.fact.read().select(*FACT_COLUMNS)),
-    "stream_hourly_demand": (HourlyDemand, lambda job: job.totals.read().drop("window_month")),
-    "stream_weekly_borough_demand": (WeeklyBoroughDemand, lambda job: job.totals.read().drop("window_month")),
+    "fact_trips": (FactUpsert, lambda job: job.fact.content()),
+    "stream_hourly_demand": (HourlyDemand, lambda job: job.totals.content()),
+    "stream_weekly_borough_demand": (WeeklyBoroughDemand, lambda job: job.totals.content()),
 }
 
 
@@ -63,6 +63,13 @@ def test_a_partition_lost_in_mid_swap_is_restored_by_the_replay(spark, tmp_path)
     assert_same_rows(job.run().fact.read().select("vendor_id"), [(1,), (2,)])
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    job = RawIngest(Dataset(spark, write_dataset(tmp_path / "tables", [trip()])), str(tmp_path / "output")).run()
+    add_trips(tmp_path / "tables", [trip()])
+    os.utime(tmp_path / "tables/yellow_trips.parquet/part-001.parquet", (1_000_000, 1_000_000))
+    assert job.run().raw_rows().count() == 2
+
+
 HISTORY = [trip(vendorid=n, fare_amount=9.0 + n % 3, passenger_count=1.0 + n % 3) for n in range(20)]
 
 
@@ -70,7 +77,7 @@ def test_a_trip_alerts_once_however_its_copies_arrive(spark, tmp_path):
     costly, cheap = trip("2025-11-01 00:00", fare_amount=90.0), trip("2025-12-01 00:00", fare_amount=1.0)
     ordinary = trip("2025-11-02 00:00")
     job = run_in_parts(spark, FareAlerts, tmp_path, [*HISTORY, costly, costly], [ordinary], [costly, cheap])
-    alerts = job.alerts.read().drop(*job.alerts.partition_by)
+    alerts = job.alerts.content()
     assert alerts.count() == 2
     assert_matches_sql(alerts, statement("stream_fare_alerts"), job.dataset.folder)
 
