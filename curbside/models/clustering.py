@@ -15,6 +15,7 @@ from curbside.operators.scopes import REPORTING_YEAR, Period, filter_trips
 from curbside.sources.scratch import materialize
 
 _SATURDAY = 5
+_PIECES_PER_MEAN_ZONE = 20
 
 
 def zone_profiles(hourly: DataFrame, period: Period = REPORTING_YEAR) -> DataFrame:
@@ -42,17 +43,19 @@ def zone_profiles(hourly: DataFrame, period: Period = REPORTING_YEAR) -> DataFra
     )
 
 
-def cluster_zones(profiles: DataFrame, clusters: int = 4, restarts: int = 6, seed: int = 42) -> DataFrame:
+def cluster_zones(profiles: DataFrame, clusters: int = 4, restarts: int = 8, seed: int = 42) -> DataFrame:
     """Group zones by k-means on their profiles, weighted by trips, keeping the best of several starts.
 
     Clusters are numbered from 1 by their lowest zone id. `distance` is that from a zone to its centre.
     """
     points = materialize(profiles, "zone-profiles").withColumn("features", array_to_vector(F.col("profile")))
     numbers, centres = {}, {}
-    if points.isEmpty():
+    mean_trips = points.agg(F.avg("trips")).first()[0]
+    if mean_trips is None:
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        fits = (partial(_fit, points, clusters, seed + attempt) for attempt in range(restarts))
+        pieces = _even_pieces(points, mean_trips)
+        fits = (partial(_fit, pieces, clusters, seed + attempt) for attempt in range(restarts))
         model = min(concurrently(points.sparkSession, *fits), key=_shortfall)
         assigned = model.transform(points)
         lowest_zones = assigned.groupBy("prediction").agg(F.min("location_id").alias("lowest")).take(clusters)
@@ -70,10 +73,19 @@ def cluster_zones(profiles: DataFrame, clusters: int = 4, restarts: int = 6, see
     )
 
 
+def _even_pieces(points: DataFrame, mean_trips: float) -> DataFrame:
+    """Each zone cut into points of about equal weight, which leaves the objective as it is.
+
+    MLlib ignores weights when it picks the first centres, and would spend them on quiet, noisy zones.
+    """
+    pieces = F.ceil(F.col("trips") * (_PIECES_PER_MEAN_ZONE / mean_trips)).cast("int")
+    return points.select("features", F.explode(F.array_repeat(F.col("trips") / pieces, pieces)).alias("weight"))
+
+
 def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """Iterate until no zone changes cluster. The extra seeding steps find profiles that barely differ."""
     # The block solver fails when there are fewer distinct profiles than clusters.
-    kmeans = KMeans(k=clusters, weightCol="trips", solver="row", initSteps=clusters, tol=1e-12, maxIter=500, seed=seed)
+    kmeans = KMeans(k=clusters, weightCol="weight", solver="row", initSteps=clusters, tol=1e-12, maxIter=500, seed=seed)
     return kmeans.fit(points)
 
 

@@ -20,6 +20,9 @@ from curbside.sources.scratch import materialize
 # The factors whose effects on the tip are told apart, with the column that holds each one's level.
 FACTORS = {"pickup_zone": "pu_location_id", "dropoff_zone": "do_location_id", "hour": "pickup_hour"}
 
+# The most coefficients that MLlib solves for in a single pass. Beyond it, it iterates.
+MAX_DIRECT_TERMS = 4_096
+
 _EFFECTS_SCHEMA = "factor string, level bigint, trips bigint, raw_tip_pct double, adjusted_tip_pct double"
 
 
@@ -82,14 +85,24 @@ def _ridge_effects(cells: DataFrame, terms: list[str], penalty: float) -> list[f
     # and a label of 0 makes all of them vary and adds nothing to the error.
     blank = cells.sparkSession.range(1, numPartitions=1).selectExpr("array()", "1L", "0D")
     cells = cells.union(blank)
-    weight, squares = cells.selectExpr("sum(trips)", "sum(trips * label * label)").first()
+    weight, squared_weights, squares = cells.selectExpr(
+        "sum(trips)", "sum(double(trips) * trips)", "sum(trips * label * label)"
+    ).first()
     if squares == 0:
         return [0.0] * len(terms)
-    examples = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(cells)
 
-    # MLlib averages the squared error over the weights and divides the penalty by the label's deviation.
-    strength = penalty * math.sqrt(squares / weight) / weight
+    # MLlib averages the squared error over the weights and divides the penalty by the label's deviation,
+    # which its two solvers estimate differently. Both steps are undone here.
+    is_direct = len(terms) <= MAX_DIRECT_TERMS
+    deviation = math.sqrt(squares / (weight if is_direct else weight - squared_weights / weight))
     ridge = LinearRegression(
-        weightCol="trips", regParam=strength, fitIntercept=False, standardization=False, maxIter=1_000, tol=1e-14
+        solver="normal" if is_direct else "l-bfgs",
+        regParam=penalty * deviation / weight,
+        weightCol="trips",
+        fitIntercept=False,
+        standardization=False,
+        maxIter=2_000,
+        tol=1e-15,
     )
+    examples = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(cells)
     return ridge.fit(examples).coefficients.toArray().tolist()
