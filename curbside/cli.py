@@ -77,6 +77,13 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     selection.raise_for_refusals()
 
 
+def _zones(spark: SparkSession, args: Arguments) -> None:
+    """Replace the zone dimension, and relabel the marts if it has changed."""
+    warehouse = _warehouse(spark, args)
+    publishing.load_zones(warehouse, _zone_lookup(spark, args))
+    publishing.refresh_marts(warehouse)
+
+
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Rebuild every published table from the raw tables, with no pickup cutoff."""
     warehouse = _warehouse(spark, args)
@@ -200,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--fleet", choices=[*FLEET_NAMES, "both"], default="both")
     load.add_argument("--month", help="such as 2025-03; all months if left out")
     load.add_argument("--strict", action="store_true", help="load nothing if any file lacks a column")
+    command("zones", _zones, stored, zones)
     command("build", _build, stored, zones)
     command("refresh", _refresh, stored, source, zones).add_argument("month")
     backfill = command("backfill", _backfill, stored, source, zones)

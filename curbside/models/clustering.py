@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.execution import concurrently
+from curbside.execution import collect_bounded, concurrently
 from curbside.functions.calendar import HOURS_PER_DAY
 from curbside.functions.linalg import dot
 from curbside.functions.lookup import lookup
@@ -49,26 +49,24 @@ def cluster_zones(profiles: DataFrame, clusters: int = 4, restarts: int = 8, see
     Clusters are numbered from 1 by their lowest zone id. `distance` is that from a zone to its centre.
     """
     points = materialize(profiles, "zone-profiles").withColumn("features", array_to_vector(F.col("profile")))
-    numbers, centres = {}, {}
     mean_trips = points.agg(F.avg("trips")).first()[0]
     if mean_trips is None:
-        assigned = points.withColumn("prediction", F.lit(0))
-    else:
-        pieces = _even_pieces(points, mean_trips)
-        fits = (partial(_fit, pieces, clusters, seed + attempt) for attempt in range(restarts))
-        model = min(concurrently(points.sparkSession, *fits), key=_shortfall)
-        assigned = model.transform(points)
-        lowest_zones = assigned.groupBy("prediction").agg(F.min("location_id").alias("lowest")).take(clusters)
-        in_order = sorted(lowest_zones, key=lambda row: row.lowest)
-        numbers = {row.prediction: number for number, row in enumerate(in_order, start=1)}
-        centres = {index: F.lit(centre) for index, centre in enumerate(model.clusterCenters())}
-    centre = lookup(F.col("prediction"), centres).cast("array<double>")
-    offset = F.zip_with("profile", centre, lambda share, usual: share - usual)
+        return points.selectExpr("location_id", "trips", "peak_hour", "1 AS cluster_id", "0D AS distance")
+
+    pieces = _even_pieces(points, mean_trips)
+    fits = (partial(_fit, pieces, clusters, seed + attempt) for attempt in range(restarts))
+    model = min(concurrently(points.sparkSession, *fits), key=_shortfall)
+    assigned = model.transform(points)
+
+    lowest_zones = dict(collect_bounded(assigned.groupBy("prediction").min("location_id"), "clusters", clusters))
+    numbers = {index: number for number, index in enumerate(sorted(lowest_zones, key=lowest_zones.get), start=1)}
+    centres = {index: F.lit(centre) for index, centre in enumerate(model.clusterCenters())}
+    offset = F.zip_with("profile", lookup(F.col("prediction"), centres), lambda share, usual: share - usual)
     return assigned.select(
         "location_id",
         "trips",
         "peak_hour",
-        lookup(F.col("prediction"), numbers).cast("int").alias("cluster_id"),
+        lookup(F.col("prediction"), numbers).alias("cluster_id"),
         F.sqrt(dot(offset, offset)).alias("distance"),
     )
 

@@ -34,6 +34,11 @@ class Progress:
         """Note that the marts are out of date from a pickup date on; by default, entirely."""
         self.stale_from = min(first.isoformat(), self.stale_from or date.max.isoformat())
 
+    def has_stale_dates_in(self, month_start: str) -> bool:
+        """Whether any date of the month that begins on this day is out of date."""
+        month = _month(month_start)
+        return month in map(_month, self.stale_dates) or bool(self.stale_from and month >= _month(self.stale_from))
+
     def mark_in_fact(self, file_keys: set[int], skipped_trips: dict[int, int]) -> None:
         """Pass files on from the fact to the audit tables."""
         self.files_awaiting_fact -= file_keys
@@ -85,3 +90,7 @@ class ProgressLog:
 
     def _snapshot(self, number: int) -> Location:
         return self._folder / f"{number:08d}.json"
+
+
+def _month(day: str) -> str:
+    return day.rpartition("-")[0]

@@ -1,9 +1,8 @@
 """Building and refreshing the tables around the fact: dimensions, audit tables and aggregate marts."""
 
 from collections.abc import Callable, Collection
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.execution import concurrently
@@ -27,9 +26,7 @@ def build_warehouse(warehouse: Warehouse, raw: DataFrame, zone_lookup: DataFrame
     """
 
     def star_schema() -> None:
-        concurrently(
-            warehouse.spark, lambda: rebuild_fact(warehouse, raw), lambda: load_zones(warehouse, zone_lookup)
-        )
+        concurrently(warehouse.spark, lambda: rebuild_fact(warehouse, raw), lambda: load_zones(warehouse, zone_lookup))
         refresh_marts(warehouse)
 
     concurrently(
@@ -78,7 +75,7 @@ def write_quarantine(warehouse: Warehouse, raw: DataFrame, file_keys: Collection
 
 
 def write_audit_tables(warehouse: Warehouse, raw: DataFrame, file_keys: Collection[int] | None = None) -> None:
-    """Update the quarantine likewise, and both quality marts from counts that are kept per file."""
+    """Update the quarantine for the files in `raw`, and both quality marts from counts that are kept per file."""
 
     def quality_marts() -> None:
         flagged = quality.flagged_trips(raw, warehouse.rules)
@@ -112,24 +109,23 @@ def _refresh_mart(
     """Recompute one mart's stale dates from the stored fact; groups left without trips disappear.
 
     Only the months that hold such dates are read and rewritten, and their other dates are carried over.
+    A month that the mart lacks, being new or lost when a write was cut off, is computed whole.
     """
-    in_scope, is_stale = partial(_holds_stale_dates, progress), _is_stale(progress)
-    trips = warehouse.fact.read_partitions(filter(in_scope, warehouse.fact.partitions()))
-    fresh = aggregate(trips.where(is_stale), warehouse.zones.read())
-    kept = mart.read_partitions(filter(in_scope, mart.partitions())).where(~is_stale)
-    mart.replace_where(kept.unionByName(fresh.withColumn("pickup_month", month_start("pickup_date"))), in_scope)
-
 
-def _holds_stale_dates(progress: Progress, partition: Partition) -> bool:
-    month = partition["pickup_month"].removesuffix("01")
-    is_onward = progress.stale_from is not None and month >= progress.stale_from[: len(month)]
-    return is_onward or any(day.startswith(month) for day in progress.stale_dates)
+    def in_scope(partition: Partition) -> bool:
+        return progress.has_stale_dates_in(partition["pickup_month"])
 
+    is_stale = F.col("pickup_date").isin(sorted(progress.stale_dates))
+    if progress.stale_from:
+        is_stale |= F.col("pickup_date") >= progress.stale_from
+    stored, sources = (list(filter(in_scope, table.partitions())) for table in (mart, warehouse.fact))
+    stored_months = {partition["pickup_month"] for partition in stored}
+    patched = warehouse.fact.read_partitions(part for part in sources if part["pickup_month"] in stored_months)
+    whole = warehouse.fact.read_partitions(part for part in sources if part["pickup_month"] not in stored_months)
 
-def _is_stale(progress: Progress) -> Column:
-    day = F.col("pickup_date")
-    listed = day.isin(sorted(progress.stale_dates))
-    return listed if progress.stale_from is None else listed | (day >= progress.stale_from)
+    fresh = aggregate(patched.where(is_stale).union(whole), warehouse.zones.read())
+    kept = mart.read_partitions(stored).where(~is_stale)
+    mart.replace_where(kept.unionByName(fresh.withColumn("pickup_month", month_start("pickup_date"))), in_scope)
 
 
 def _differ(left: DataFrame, right: DataFrame) -> bool:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from curbside.execution import concurrently, union_all
 from curbside.fleets import YELLOW
-from curbside.models import evaluation, features, forecasting, linear
+from curbside.models import evaluation, features, hourly_forecast, linear, series, zone_forecast
 from curbside.models.boosting import top_features
 from curbside.models.encoding import Encoding
-from curbside.models.tasks import DEMAND, FARE, TIP, train_rows
+from curbside.models.tasks import DEMAND, FARE, TIP, Task, train_rows
 from curbside.models.tips import zero_tip_probabilities
 from curbside.operators.scopes import REPORTING_YEAR
 from curbside.plans import training
@@ -62,40 +62,42 @@ def fare_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.backtest(fare_training_set(spark, data_dir), FARE, months)
 
 
-def fare_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_prediction_job(spark: SparkSession, data_dir: str, task: Task = FARE) -> DataFrame:
     """Train baseline, linear and boosted fare models, write their reports, and return their metrics."""
     views = TripViews(spark, data_dir)
-    return training.train_fare_models(views.fact, views.zones).write_reports(scratch_folder(spark, "fare-models"))
+    result = training.train_fare_models(views.fact, views.zones, task=task)
+    return result.write_reports(scratch_folder(spark, "fare-models"))
 
 
-def tip_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_prediction_job(spark: SparkSession, data_dir: str, task: Task = TIP) -> DataFrame:
     """Train baseline, linear and boosted tip models, write their reports, and return their metrics."""
     views = TripViews(spark, data_dir)
-    return training.train_tip_models(views.fact, views.zones).write_reports(scratch_folder(spark, "tip-models"))
+    result = training.train_tip_models(views.fact, views.zones, task=task)
+    return result.write_reports(scratch_folder(spark, "tip-models"))
 
 
-def fare_boosted_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_boosted_anomalies(spark: SparkSession, data_dir: str, task: Task = FARE) -> DataFrame:
     """Held-out fares predicted by boosted trees, flagged where the residual suggests an error."""
-    scored = materialize(_boosted_fares(spark, data_dir), "fare-predictions")
+    scored = materialize(_boosted_fares(spark, data_dir, task), "fare-predictions")
     flagged = evaluation.flag_anomalies(scored, "fare_amount", "predicted_fare")
     log.info("Fare anomalies: %s", evaluation.anomaly_summary(flagged).first().asDict())
     return flagged
 
 
-def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_sample(spark: SparkSession, data_dir: str, task: Task = FARE) -> DataFrame:
     """A repeatable sample of 3,000 held-out trips with their actual and boosted fares."""
-    return evaluation.fixed_sample(_boosted_fares(spark, data_dir), "trip_id")
+    return evaluation.fixed_sample(_boosted_fares(spark, data_dir, task), "trip_id")
 
 
-def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_histogram(spark: SparkSession, data_dir: str, task: Task = FARE) -> DataFrame:
     """The boosted fare model's held-out residuals in 80 equal bins."""
-    scored = materialize(_boosted_fares(spark, data_dir).drop("trip_id"), "fare-predictions")
+    scored = materialize(_boosted_fares(spark, data_dir, task).drop("trip_id"), "fare-predictions")
     return evaluation.residual_histogram(scored, "fare_amount", "predicted_fare")
 
 
-def tip_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_boosted(spark: SparkSession, data_dir: str, task: Task = TIP) -> DataFrame:
     """Held-out card tip percentages predicted by boosted trees."""
-    _, scored = training.boost_held_out(tip_training_set(spark, data_dir), TIP)
+    _, scored = training.boost_held_out(tip_training_set(spark, data_dir), task)
     return scored.selectExpr("trip_id", "pu_borough", "tip_pct", "boosted AS predicted_tip_pct")
 
 
@@ -106,28 +108,30 @@ def zero_tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily yellow series with calendar, lag and trailing-mean features. Gaps in it are logged."""
-    series, _ = training.checked_demand_series(TripViews(spark, data_dir, [YELLOW]).mart_rows)
-    return forecasting.demand_features(series)
+    days, _ = training.checked_demand_series(TripViews(spark, data_dir, [YELLOW]).mart_rows)
+    return series.demand_features(days)
 
 
-def demand_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_boosted(spark: SparkSession, data_dir: str, task: Task = DEMAND) -> DataFrame:
     """Each held-out day's yellow trips forecast one day ahead, beside those of a week before."""
-    _, scored = training.boost_held_out(demand_features(spark, data_dir), DEMAND)
+    _, scored = training.boost_held_out(demand_features(spark, data_dir), task)
     return scored.selectExpr("pickup_date", "trips", "lag_7 AS naive_trips", "boosted AS predicted_trips")
 
 
-def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast_job(spark: SparkSession, data_dir: str, task: Task = DEMAND) -> DataFrame:
     """Train the daily demand model, write its reports, and return how it compares with the naive forecast."""
-    result = training.train_demand_model(TripViews(spark, data_dir, [YELLOW]).mart_rows)
+    result = training.train_demand_model(TripViews(spark, data_dir, [YELLOW]).mart_rows, task=task)
     return result.write_reports(scratch_folder(spark, "demand-model"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, fare: Task = FARE, tip: Task = TIP, demand: Task = DEMAND
+) -> DataFrame:
     """What drives the boosted models: the top 12 encoded features for fare and tip, all six for demand."""
     training_sets = {
-        FARE: fare_training_set(spark, data_dir),
-        TIP: tip_training_set(spark, data_dir),
-        DEMAND: demand_features(spark, data_dir),
+        fare: fare_training_set(spark, data_dir),
+        tip: tip_training_set(spark, data_dir),
+        demand: demand_features(spark, data_dir),
     }
     fits = [partial(training.boost_held_out, train_rows(rows), task) for task, rows in training_sets.items()]
     return union_all(
@@ -139,14 +143,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_borough_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow demand per borough and hour, forecast a day ahead."""
     views = TripViews(spark, data_dir, [YELLOW])
-    return forecasting.hourly_borough_forecast(views.mart_rows, views.zones)
+    return hourly_forecast.hourly_borough_forecast(views.mart_rows, views.zones)
 
 
 def zone_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two months of daily yellow demand for every pickup zone, each day's forecast feeding the next."""
-    return forecasting.zone_recursive_forecast(TripViews(spark, data_dir, [YELLOW]).mart_rows)
+    return zone_forecast.zone_recursive_forecast(TripViews(spark, data_dir, [YELLOW]).mart_rows)
 
 
-def _boosted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, scored = training.boost_held_out(fare_training_set(spark, data_dir), FARE)
+def _boosted_fares(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
+    _, scored = training.boost_held_out(fare_training_set(spark, data_dir), task)
     return scored.selectExpr("trip_id", "fare_amount", "boosted AS predicted_fare")

@@ -10,7 +10,9 @@ SETTINGS = {
     # Adaptive execution sizes shuffles and output files, and splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A trip takes about 20 bytes on disk, so even one megabyte is worth a task when cores would be idle.
+    # A trip takes about 20 bytes on disk and ten times that in a sort. Smaller splits keep tasks
+    # from spilling, and even half a megabyte is worth a task while cores are idle.
+    "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     # A task meets only a few files' partitions, so it can write them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",

@@ -1,6 +1,7 @@
 """Input tables and landing files from a few hand-written trips. All trips and places are made up."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from curbside.fleets import FLEETS, Fleet
+from curbside.models.tasks import Task
 
 Trip = dict[str, Any]
 
@@ -56,6 +58,11 @@ def trip(pickup: str | datetime | None = "2025-03-04 10:00", minutes: float = 15
     }
 
 
+def quick(task: Task, trees: int = 6) -> Task:
+    """A task with few, fast-learning trees."""
+    return replace(task, boosting=replace(task.boosting, trees=trees, depth=4, learning_rate=0.3))
+
+
 def file_columns(fleet: Fleet, without: Sequence[str] = (), extra: Sequence[str | None] = ()) -> list[dict]:
     """A file's columns as a listing describes them."""
     names = [name for name in [*fleet.file_columns, *extra] if name not in without]

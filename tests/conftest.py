@@ -13,6 +13,10 @@ from tests.builders import write_dataset
 from tests.odd_rows import write_odd_dataset
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--full-models", action="store_true", help="also train boosted models with all their trees")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with clock changes, on which no result may depend."""

@@ -44,6 +44,14 @@ def test_gate_decides_each_limit(views_of):
     assert_same_rows(views.valid.select("source_file"), [(str(change),) for change, bad in GATE_CASES if not bad])
 
 
+def test_flags_agree_with_the_staged_values_on_the_doubles_next_to_each_limit(views_of):
+    limits = (0.005, 99.995, 99_999_999.995)
+    amounts = [math.nextafter(limit, toward) for limit in limits for toward in (0, limit, math.inf)]
+    for row in views_of([trip(fare_amount=amount, trip_distance=amount) for amount in amounts]).flagged.collect():
+        assert row.is_valid_fare == (row.fare_amount is not None and row.fare_amount > 0)
+        assert row.is_valid_distance == (row.trip_distance is not None and 0 < row.trip_distance < 100)
+
+
 def test_rules_can_be_changed(views_of):
     rules = QualityRules(passenger_range=(0, 9), pickup_year_range=(2019, 2019), placeholder_zones=())
     views = views_of([trip("2019-05-05 05:05", passenger_count=8.0, pulocationid=264), trip()], rules=rules)

@@ -6,7 +6,7 @@ import pytest
 from curbside.fleets import FLEET_NAMES, YELLOW
 from curbside.plans.corrections import apply_reissues, correct_warehouse
 from curbside.plans.loading import load_raw
-from curbside.plans.publishing import build_warehouse
+from curbside.plans.publishing import build_warehouse, refresh_marts
 from curbside.plans.warehouse import Warehouse
 from curbside.queries import warehouse as queries
 from curbside.queries.statements import statement
@@ -82,6 +82,15 @@ def test_a_stopped_merge_can_be_finished_and_repeated(spark, warehouse, odd_dir,
     assert sorted(warehouse.fact.read().inputFiles()) == sorted(files)
 
 
+def test_a_mart_month_lost_in_mid_swap_is_recomputed_whole(spark, warehouse, tmp_path):
+    load_and_build(warehouse, Dataset(spark, write_dataset(tmp_path, [trip("2025-03-05"), trip("2025-03-06")])))
+    with warehouse.progress.update() as progress:
+        progress.stale_dates.add("2025-03-06")
+    warehouse.daily.overwrite(warehouse.daily.read_partitions([]))
+    refresh_marts(warehouse)
+    assert warehouse.daily.read().count() == warehouse.hourly.read().count() == 2
+
+
 def test_only_the_months_with_changed_trips_are_rewritten(spark, warehouse, tmp_path):
     kept = [trip("2025-01-05 08:00", file_month="2025-03"), trip("2025-03-05 08:00")]
     withdrawn = [trip("2025-02-05 08:00", file_month="2025-03"), trip("2025-03-06 08:00")]
