@@ -5,6 +5,7 @@ The exit status is 1 if a job refuses its input or a data check fails, and 0 oth
 
 import argparse
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -22,6 +23,7 @@ from curbside.plans.warehouse import Warehouse
 from curbside.queries.index import all_queries
 from curbside.session import build_session
 from curbside.sources.dataset import Dataset
+from curbside.sources.filesystem import Location
 from curbside.sources.landing import FolderLanding, Landing, ListedLanding, TableLanding
 from curbside.sources.table import publish
 from curbside.sources.zone_seed import read_zone_seed
@@ -132,6 +134,8 @@ def _dashboard(spark: SparkSession, args: Arguments) -> None:
 
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and evaluate models, and store them with their reports in a new folder."""
+    if Location(spark, args.output).any_entry():
+        raise CurbsideError(f"{args.output} is not empty; stored models are never replaced")
     warehouse = _warehouse(spark, args)
     if args.target == "demand":
         result = training.train_demand_model(warehouse.daily.read(), args.split_date, period=warehouse.calendar)
@@ -184,6 +188,12 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _month(text: str) -> str:
+    if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", text):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a month such as 2025-03")
+    return text
+
+
 def _parser() -> argparse.ArgumentParser:
     stored, source, zones, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="the warehouse's root folder")
@@ -209,10 +219,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="load nothing if any file lacks a column")
     command("zones", _zones, stored, zones)
     command("build", _build, stored, zones)
-    command("refresh", _refresh, stored, source, zones).add_argument("month")
+    command("refresh", _refresh, stored, source, zones).add_argument("month", type=_month)
     backfill = command("backfill", _backfill, stored, source, zones)
-    backfill.add_argument("first_month")
-    backfill.add_argument("last_month")
+    backfill.add_argument("first_month", type=_month)
+    backfill.add_argument("last_month", type=_month)
     command("correct", _correct, stored).add_argument("--reissues", help="a folder of tables with reissues")
     command("check", _check, stored, zones)
     command("report", _report, stored, output)

@@ -4,11 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that Spark reads only when it starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    # Adaptive execution sizes shuffles and output files, and splits the partitions of hot keys.
-    "spark.sql.adaptive.enabled": "true",
+    # Jobs repeat the same steps month after month, and should find their compiled code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows the building of queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Tuning for trip data, which gives way to whatever the cluster or spark-submit has set.
+TUNING_DEFAULTS = {
+    # Split the partitions of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A trip takes about 20 bytes on disk and ten times that in a sort. Smaller splits keep tasks
     # from spilling, and even half a megabyte is worth a task while cores are idle.
@@ -16,17 +24,15 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A task meets only a few files' partitions, so it can write them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Jobs repeat the same steps month after month; their compiled code should still be there.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression costs more than planning the query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster size, shuffle width and memory are left to spark-submit."""
-    builder = SparkSession.builder.appName("curbside").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("curbside").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in TUNING_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

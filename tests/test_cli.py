@@ -1,7 +1,10 @@
 """The commands, run one after another as an operator would."""
 
+import pytest
+
 from curbside.cli import main
 from curbside.fleets import GREEN, YELLOW
+from curbside.session import TUNING_DEFAULTS, build_session
 from tests.builders import land, trip
 
 
@@ -36,3 +39,25 @@ def test_a_query_is_shown_and_written(spark, sample_dir, tmp_path, capsys):
     assert main(["query", "market_share", "--tables", sample_dir, "--output", str(tmp_path)], spark) == 0
     assert "yellow" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "market_share")).count() == 2
+
+
+def test_training_refuses_a_used_folder_before_it_starts(spark, tmp_path, caplog):
+    (tmp_path / "linear.json").write_text("{}")
+    assert main(["train", "fare", "--warehouse", str(tmp_path / "warehouse"), "--output", str(tmp_path)], spark) == 1
+    assert "is not empty" in caplog.text
+
+
+def test_a_malformed_month_is_a_usage_error(spark, capsys):
+    with pytest.raises(SystemExit):
+        main(["refresh", "2025-13", "--warehouse", "w", "--landing", "l", "--zones", "z"], spark)
+    assert "not a month" in capsys.readouterr().err
+
+
+def test_tuning_gives_way_to_what_was_already_set(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    assert spark.conf.get(name) == TUNING_DEFAULTS[name]
+    spark.conf.set(name, "64m")
+    try:
+        assert build_session().conf.get(name) == "64m"
+    finally:
+        spark.conf.set(name, TUNING_DEFAULTS[name])
