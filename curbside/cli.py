@@ -17,6 +17,7 @@ from curbside.fleets import FLEET_NAMES, FLEETS
 from curbside.models.tasks import SPLIT_DATE
 from curbside.operators.scopes import REPORTING_YEAR, Period, sample_trips
 from curbside.plans import corrections, loading, monthly, publishing, training
+from curbside.plans.analyses import ANALYSES
 from curbside.plans.checks import check_warehouse
 from curbside.plans.reporting import write_annual_report
 from curbside.plans.warehouse import Warehouse
@@ -125,6 +126,11 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     write_annual_report(_warehouse(spark, args), args.year, args.output).show(vertical=True)
 
 
+def _analyse(spark: SparkSession, args: Arguments) -> None:
+    """Run one of the standing analyses on the stored tables, and show or write its result."""
+    _deliver(ANALYSES[args.name](_warehouse(spark, args)), args.output, args.name)
+
+
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Write the extract that feeds the dashboard."""
     warehouse = _warehouse(spark, args)
@@ -149,8 +155,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run a SQL statement on the warehouse's tables, and show or write its result."""
     _warehouse(spark, args).register_views()
-    result = spark.sql(args.statement)
-    _show(publish(result, args.output, "result") if args.output else result)
+    _deliver(spark.sql(args.statement), args.output, "result")
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -160,8 +165,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of input tables, and show or write its result."""
-    result = all_queries()[args.name](spark, args.tables)
-    _show(publish(result, args.output, args.name) if args.output else result)
+    _deliver(all_queries()[args.name](spark, args.tables), args.output, args.name)
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
@@ -184,6 +188,10 @@ def _conclude(spark: SparkSession, report: monthly.RunReport) -> None:
     report.checks.raise_for_failures()
 
 
+def _deliver(result: DataFrame, folder: str | None, name: str) -> None:
+    _show(publish(result, folder, name) if folder else result)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
@@ -195,7 +203,7 @@ def _month(text: str) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, source, zones, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, source, zones, output, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     stored.add_argument("--year", type=int, default=REPORTING_YEAR.first.year, help="the reporting year")
     either = source.add_mutually_exclusive_group(required=True)
@@ -203,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     either.add_argument("--tables", help="a folder of input tables in which the files are gathered")
     zones.add_argument("--zones", required=True, help="the zone list: a CSV seed or a .parquet table")
     output.add_argument("--output", required=True, help="the folder to write to")
+    result.add_argument("--output", help="a folder to write the whole result to")
 
     parser = argparse.ArgumentParser(prog="curbside", description="A taxi trip warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -226,20 +235,19 @@ def _parser() -> argparse.ArgumentParser:
     command("correct", _correct, stored).add_argument("--reissues", help="a folder of tables with reissues")
     command("check", _check, stored, zones)
     command("report", _report, stored, output)
+    analyse = command("analyse", _analyse, stored, result)
+    analyse.add_argument("name", choices=ANALYSES, metavar="name", help="one of: %(choices)s")
     command("dashboard", _dashboard, stored, output)
     train = command("train", _train, stored, output)
     train.add_argument("target", choices=["fare", "tip", "demand"])
     train.add_argument("--split-date", type=date.fromisoformat, default=SPLIT_DATE)
     train.add_argument("--fraction", type=float, default=1.0, help="the share of trips for a quick model")
-    sql = command("sql", _sql, stored)
-    sql.add_argument("statement")
-    sql.add_argument("--output", help="a folder to write the whole result to")
+    command("sql", _sql, stored, result).add_argument("statement")
     stream = command("stream", _stream, output)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--tables", required=True, help="a folder of growing input tables")
     stream.add_argument("--interval", help="such as '1 minute'")
-    query = command("query", _query)
+    query = command("query", _query, result)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="a folder of input tables")
-    query.add_argument("--output", help="a folder to write the whole result to")
     return parser

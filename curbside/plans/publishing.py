@@ -1,6 +1,7 @@
 """Building and refreshing the tables around the fact: dimensions, audit tables and aggregate marts."""
 
 from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,16 +116,19 @@ def _refresh_mart(
     def in_scope(partition: Partition) -> bool:
         return progress.has_stale_dates_in(partition["pickup_month"])
 
-    is_stale = F.col("pickup_date").isin(sorted(progress.stale_dates))
+    def stale_months(table: Table) -> set[date]:
+        return {date.fromisoformat(partition["pickup_month"]) for partition in filter(in_scope, table.partitions())}
+
+    is_stale = F.col("pickup_date").isin([date.fromisoformat(day) for day in progress.stale_dates])
     if progress.stale_from:
         is_stale |= F.col("pickup_date") >= progress.stale_from
-    stored, sources = (list(filter(in_scope, table.partitions())) for table in (mart, warehouse.fact))
-    stored_months = {partition["pickup_month"] for partition in stored}
-    patched = warehouse.fact.read_partitions(part for part in sources if part["pickup_month"] in stored_months)
-    whole = warehouse.fact.read_partitions(part for part in sources if part["pickup_month"] not in stored_months)
+    month, trips = F.col("pickup_month"), warehouse.fact.read()
+    stored_months = stale_months(mart)
+    patched = trips.where(month.isin(stored_months) & is_stale)
+    whole = trips.where(month.isin(stale_months(warehouse.fact) - stored_months))
 
-    fresh = aggregate(patched.where(is_stale).union(whole), warehouse.zones.read())
-    kept = mart.read_partitions(stored).where(~is_stale)
+    fresh = aggregate(patched.union(whole), warehouse.zones.read())
+    kept = mart.read().where(month.isin(stored_months) & ~is_stale)
     mart.replace_where(kept.unionByName(fresh.withColumn("pickup_month", month_start("pickup_date"))), in_scope)
 
 

@@ -29,8 +29,8 @@ def test_from_landing_files_to_a_corrected_report(spark, warehouse, tmp_path, ca
     assert "trips: 3" in capsys.readouterr().out
     assert run("check", *zones) == 1
 
-    assert run("report", *into) == run("dashboard", *into) == 0
-    assert len(list(output.iterdir())) == 15
+    assert run("report", *into) == run("dashboard", *into) == run("analyse", "revenue_components", *into) == 0
+    assert len(list(output.iterdir())) == 16
     shares = spark.read.parquet(str(output / "market_share")).collect()
     assert {row.taxi_type: row.trips for row in shares} == {"yellow": 2, "green": 1}
 
