@@ -52,6 +52,7 @@ _ROWS_SHOWN = 200
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in the given session or a new one, and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("curbside").setLevel(logging.INFO)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Models are judged on the last two months of the year, as in use they only ever know the past.
+# Models are scored on the last two months of the year, as in use they only ever know the past.
 SPLIT_DATE = date(2025, 11, 1)
 
 
@@ -42,6 +42,7 @@ FARE = Task(
     target="fare_amount",
     numeric=("pickup_hour", "day_of_week", "month", "trip_distance", "trip_duration_minutes", "passenger_count"),
     categorical=("taxi_type", "pu_borough", "do_borough", "is_cbd_trip"),
+    # MLlib has no penalty on leaf values, so a minimum leaf size keeps the trees from fitting single trips.
     boosting=Boosting(trees=400, depth=7, learning_rate=0.08, row_sample=0.8, feature_sample=0.8, min_leaf_rows=20),
 )
 
@@ -69,8 +70,10 @@ def time_split(split_date: date = SPLIT_DATE) -> Column:
 
 
 def train_rows(rows: DataFrame) -> DataFrame:
+    """The only rows from which encodings and models may learn."""
     return rows.where("split = 'train'")
 
 
 def held_out_rows(rows: DataFrame) -> DataFrame:
+    """The later rows on which models are scored."""
     return rows.where("split = 'test'")

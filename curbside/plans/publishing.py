@@ -66,6 +66,7 @@ def load_zones(warehouse: Warehouse, zone_lookup: DataFrame) -> None:
 
 
 def write_calendar(warehouse: Warehouse) -> None:
+    """Replace the calendar dimension by the days of the warehouse's reporting period."""
     warehouse.dates.overwrite(dim_date(warehouse.spark, warehouse.calendar.first, warehouse.calendar.last))
 
 

@@ -1,4 +1,4 @@
-"""Training sets, fare and tip models, and demand forecasts, all judged on November and December."""
+"""Training sets, fare and tip models, and demand forecasts, all scored on November and December."""
 
 import logging
 from functools import partial

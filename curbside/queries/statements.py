@@ -12,6 +12,7 @@ def _files() -> dict[str, Path]:
 
 
 def statement_names() -> list[str]:
+    """All statements: one per stated query, and the intermediate relations that several share."""
     return list(_files())
 
 

@@ -61,6 +61,11 @@ def test_backtest_fits_each_month_on_the_earlier_ones(spark, data_dir):
     assert_same_rows(modelling.fare_model_backtest(spark, data_dir), expected, TOLERANCE)
 
 
+def test_backtest_leaves_out_months_without_train_or_test_rows(spark, tmp_path):
+    folder = write_dataset(tmp_path, [trip("2025-03-04"), trip("2025-06-04", fare_amount=13.0)])
+    assert_same_rows(modelling.fare_model_backtest(spark, folder), [(date(2025, 6, 1), 1, 1, 3.0, 3.0, 3.0)])
+
+
 def test_streamed_scores_match_the_batch_model(spark, data_dir):
     train, test = split(sql_records(data_dir, "fare_training_set"))
     predictions = brute_force.least_squares(train, test, FARE)
