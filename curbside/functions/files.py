@@ -8,9 +8,9 @@ FILE_SUFFIX = ".parquet"
 
 def file_month() -> Column:
     """The month in `source_file`: the text after the last '_' of the name without its suffix."""
-    name = F.col("source_file")
-    stem = F.when(name.endswith(FILE_SUFFIX), F.left(name, F.length(name) - len(FILE_SUFFIX))).otherwise(name)
-    return F.substring_index(stem, "_", -1)
+    tail = F.substring_index("source_file", "_", -1)
+    without_suffix = F.left(tail, F.length(tail) - len(FILE_SUFFIX))
+    return F.when(F.col("source_file").endswith(FILE_SUFFIX), without_suffix).otherwise(tail)
 
 
 def file_key() -> Column:

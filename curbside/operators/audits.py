@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.calendar import minutes_between, month_start
+from curbside.execution import collect_bounded
+from curbside.functions.calendar import minutes_between, month_start, wall_clock
 from curbside.functions.files import file_month
 from curbside.functions.numeric import MONEY_TOTAL, decimal_ratio, money_total, percentage
 from curbside.operators.catalog import FILE_IDENTITY
@@ -145,25 +146,12 @@ def reversed_fares(staged: DataFrame, fact: DataFrame) -> DataFrame:
 def late_trips(valid: DataFrame, months: Sequence[str]) -> DataFrame:
     """The trips that one incremental run per file month would skip, and how far behind each one lies.
 
-    A month's cutoff is the latest pickup in the files of the earlier `months`. Only rows behind
-    their cutoff are shuffled.
+    The cutoffs become a filter at the scan, so only the late rows are staged and shuffled.
     """
-    earlier_months = Window.orderBy("file_month").rowsBetween(Window.unboundedPreceding, -1)
-    # At most one row per requested month, which bounds both the window and the broadcast.
-    cutoffs = F.broadcast(
-        valid.groupBy("source_file")
-        .agg(F.when(file_month().isin(*months), F.max("pickup_datetime")).alias("latest"))
-        .where("latest IS NOT NULL")
-        .groupBy(file_month().alias("file_month"))
-        .agg(F.max("latest").alias("latest"))
-        .select("file_month", F.max("latest").over(earlier_months).alias("cutoff"))
-        .where("cutoff IS NOT NULL")
-    )
-    behind = valid.withColumn("file_month", file_month()).join(cutoffs, "file_month").where("pickup_datetime <= cutoff")
+    cutoff = _monthly_cutoff(valid, months)
     return (
-        fact_trips(behind)
-        .withColumn("file_month", file_month())
-        .join(cutoffs, "file_month")
+        fact_trips(valid.where(F.col("pickup_datetime") <= cutoff))
+        .withColumn("cutoff", cutoff)
         .select(
             "trip_id",
             *FILE_IDENTITY,
@@ -173,3 +161,21 @@ def late_trips(valid: DataFrame, months: Sequence[str]) -> DataFrame:
             "total_amount",
         )
     )
+
+
+def _monthly_cutoff(valid: DataFrame, months: Sequence[str]) -> Column:
+    """For a row of one of `months`, the latest pickup in the files of the earlier ones; otherwise null."""
+    latest = (
+        valid.groupBy("source_file")
+        .agg(F.max("pickup_datetime").alias("latest"))
+        .groupBy(F.when(file_month().isin(*months), file_month()))
+        .agg(F.max("latest"))
+    )
+    latest_by_month = dict(collect_bounded(latest, "file months", len(months) + 1))
+    entries, earlier = [], []
+    for month in sorted(months):
+        if earlier:
+            entries += [F.lit(month), wall_clock(max(earlier))]
+        if month in latest_by_month:
+            earlier.append(latest_by_month[month])
+    return F.create_map(entries).cast("map<string, timestamp_ntz>")[file_month()]
