@@ -11,14 +11,15 @@ from curbside.functions.calendar import DAYS_PER_WEEK, hour_start, month_start
 from curbside.functions.files import file_key
 from curbside.functions.numeric import amount_per
 from curbside.operators.dimensions import dim_zone, join_zones
-from curbside.operators.fact import trip_id
+from curbside.operators.fact import RIDE_IDENTITY
 from curbside.sources.table import Table, partitions_of
 from curbside.streaming.base import TripStream
 from curbside.streaming.merging import SIGHTINGS_LAYOUT, first_sightings
 
 _LEDGER_SCHEMA = """
-    trip_id string, taxi_type string, pickup_datetime timestamp_ntz, location_id bigint,
-    fare_amount decimal(10,2), batch_id bigint, file_key bigint"""
+    pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pu_location_id bigint,
+    do_location_id bigint, vendor_id bigint, fare_amount decimal(10,2), trip_distance decimal(10,2),
+    taxi_type string, batch_id bigint, file_key bigint"""
 
 
 class RunningTotals(TripStream):
@@ -42,20 +43,14 @@ class RunningTotals(TripStream):
         """The rows of `totals`, from all increments of some months."""
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        trips = self._valid().select(
-            trip_id().alias("trip_id"),
-            "taxi_type",
-            "pickup_datetime",
-            F.col("pu_location_id").alias("location_id"),
-            "fare_amount",
-            file_key().alias("file_key"),
-        )
+        trips = self._valid().select(*RIDE_IDENTITY, file_key().alias("file_key"))
         return {self.totals.name: trips.writeStream.foreachBatch(self._update)}
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         name, zones = self.totals.name, dim_zone(self.dataset.zone_lookup())
         ledger = Table(self.folder, f"{name}_trips", _LEDGER_SCHEMA, SIGHTINGS_LAYOUT, rebalance=True)
-        added = self._increments(first_sightings(ledger, batch, batch_id), zones)
+        new_trips = first_sightings(ledger, batch, batch_id).withColumnRenamed("pu_location_id", "location_id")
+        added = self._increments(new_trips, zones)
 
         schema = f"{added.schema.toNullable().toDDL()}, batch_id bigint"
         increments = Table(self.folder, f"{name}_increments", schema, ["batch_id"])

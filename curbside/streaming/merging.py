@@ -16,14 +16,14 @@ UPSERT_LAYOUT = ("pickup_month", "file_key")
 def first_sightings(ledger: Table, batch: DataFrame, batch_id: int) -> DataFrame:
     """Record and return the trips that no earlier batch has brought, once each.
 
-    `batch` has `trip_id`, `file_key` and other columns that are the same in all copies of a trip.
+    The columns of `batch` include `file_key`, tell trips apart, and are the same in all copies of a trip.
     """
     if not ledger.has_partition(batch_id):
         trips = batch.distinct()
         if recorded := ledger.partitions():
             files = {partition["file_key"] for partition in partitions_of(batch, ["file_key"])}
             seen = ledger.read_partitions(part for part in recorded if part["file_key"] in files)
-            trips = trips.join(seen.select("trip_id"), "trip_id", "left_anti")
+            trips = trips.join(seen, [trips[name].eqNullSafe(seen[name]) for name in trips.columns], "left_anti")
         ledger.add_partition(batch_id, trips)
     return ledger.read_partitions([{"batch_id": str(batch_id)}])
 

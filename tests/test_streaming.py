@@ -98,12 +98,12 @@ def test_a_restart_keeps_the_stored_model(spark, tmp_path):
 
 
 def test_a_continuous_job_picks_up_new_files(spark, tmp_path):
-    dataset = Dataset(spark, write_dataset(tmp_path / "tables", [trip()]))
+    dataset = Dataset(spark, write_dataset(tmp_path / "tables", [trip(vendorid=None)]))
     job = HourlyDemand(dataset, str(tmp_path / "output"), StreamSettings(interval="200 milliseconds"))
     (query,) = job.start()
     try:
         query.processAllAvailable()
-        add_trips(tmp_path / "tables", [trip(), trip("2025-03-04 10:59", fare_amount=20.0)])
+        add_trips(tmp_path / "tables", [trip(vendorid=None), trip("2025-03-04 10:59", fare_amount=20.0)])
         query.processAllAvailable()
     finally:
         query.stop()
