@@ -31,6 +31,11 @@ class Location:
         """The path for Spark's readers, which would take brackets or stars in a name for wildcards."""
         return self.uri.translate(_GLOB_CHARACTERS)
 
+    @property
+    def qualified_uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._filesystem.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
@@ -47,9 +52,12 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file. An existing file is an error."""
         with closing(self._filesystem.create(self._path, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def rename(self, target: "Location") -> None:
         """Move to a name that is still free."""
