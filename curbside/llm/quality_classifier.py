@@ -22,11 +22,8 @@ from curbside.llm.text_measures import measure
 from curbside.llm.weak_labels import Labeller, LabelModel, fit_label_model, votes_of
 from curbside.sources.scratch import materialize
 
-# A normalised bag of words shows neither length nor word order, so rules about those would teach it noise.
-LABELLERS = (
-    *(rule for rule in RULES if rule.name not in ("length", "repeated_lines", "repeated_words")),
-    Labeller("monotony", bad="n_words >= 20 AND n_distinct_words < 0.2 * least(n_words, 200)", good="true"),
-)
+# A normalised bag of words shows neither length nor repeated passages, so rules about those would teach it noise.
+LABELLERS = tuple(rule for rule in RULES if rule.name not in ("length", "repeated_lines", "repeated_words"))
 
 _TRAINING_ROWS_PER_TASK = 2_500
 

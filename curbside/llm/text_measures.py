@@ -25,7 +25,8 @@ def measure(rows: DataFrame, text: Column, *carried: Column | str) -> DataFrame:
     n_lines, n_dup_lines: lines with a word, and those among them that equal an earlier line
     n_repeat_words: words in windows of eight that occur twice or more, the first occurrence included
     n_non_letters, n_capitals: such characters in words
-    n_mark_runs: runs of two or more punctuation marks that would not follow each other in prose
+    n_stray_marks: punctuation that prose would not have, namely runs of marks and symbols that stand alone
+    n_echo_words: words that equal the word before
     """
     split = rows.select(F.struct(*carried).alias("carried"), F.coalesce(text, F.lit("")).alias("text")).withColumns(
         {"words": words_of(F.col("text")), "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))}
@@ -42,7 +43,8 @@ def measure(rows: DataFrame, text: Column, *carried: Column | str) -> DataFrame:
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))),
         "n_non_letters": _matches(r"[^a-z\s\p{L}\p{M}]"),
         "n_capitals": _matches(r"\p{Lu}"),
-        "n_mark_runs": _matches(r"[!?#*$%&|<>=_~^]{2,}"),
+        "n_stray_marks": _matches(r"[!?#*$%&|<>_~^](?:[!?#*$%&|<>_~^]+|(?<![!?&])(?<!\S.)(?!\S))"),
+        "n_echo_words": bind(words, _echoes),
     }
     return split.select("carried.*", *(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -51,6 +53,10 @@ def _matches(pattern: str) -> Column:
     return F.regexp_count("text", F.lit(pattern))
 
 
+def _echoes(words: Column) -> Column:
+    return F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1)))
+
+
 def _words_in_repeats(hashes: Column) -> Column:
     """How many words the windows cover whose hash occurs again. Sorting brings equal hashes together."""
 

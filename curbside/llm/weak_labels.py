@@ -20,6 +20,11 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # What is believed before seeing a corpus, and the weight of that belief as a share of the corpus.
 # It keeps the two classes meaningful where a corpus has only one of them.
 _PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_WEIGHT = 0.99, 0.4, 0.01
+# No heuristic notices every kind of junk. Without this ceiling, the labellers that catch the commonest
+# kind would seem infallible, and their approval would outvote all objections to the rarer kinds.
+_MOST_ON_BAD = 0.6
+# Nor does one often object to good text. Without this floor, a corpus of junk would pass its commonest kind as good.
+_LEAST_ON_GOOD = 0.98
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
 
@@ -87,8 +92,8 @@ def _most_likely_model(approvals: np.ndarray, objections: np.ndarray, good: np.n
     total = good.sum() + bad.sum()
     belief = 1 + _PRIOR_WEIGHT * total
     cast = approvals + objections
-    on_good = (good @ approvals + belief * _PRIOR_ON_GOOD) / (good @ cast + belief)
-    on_bad = (bad @ objections + belief * _PRIOR_ON_BAD) / (bad @ cast + belief)
+    on_good = np.maximum((good @ approvals + belief * _PRIOR_ON_GOOD) / (good @ cast + belief), _LEAST_ON_GOOD)
+    on_bad = np.minimum((bad @ objections + belief * _PRIOR_ON_BAD) / (bad @ cast + belief), _MOST_ON_BAD)
     # A labeller may prove useless, but its votes are never read as their opposite.
     on_bad = np.maximum(on_bad, 1 - on_good)
     return LabelModel(
