@@ -13,6 +13,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ MAX_CENTROIDS = 2_000
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _OTHER, _MARK, _LETTER = range(3)
 _CLUSTERING_STEPS = 10
+_SMALLEST_CLUSTER = 5
 
 Sparse = tuple[np.ndarray, np.ndarray]
 
@@ -133,26 +135,33 @@ def _count_documents(batches: Batches) -> Batches:
 
 
 def _usual_cosines(nearest: DataFrame) -> dict[str, tuple[list[int], list[float]]]:
-    """Each language's mean cosine by size class. It starts from nothing for an empty text."""
-    recognised = nearest.where(F.col("lang") == F.col("nearest_lang"))
-    curves: dict[str, tuple[list[int], list[float]]] = {}
-    for lang, size_class, mean in sorted(recognised.groupBy("lang", "size_class").avg("score").collect()):
-        size_classes, means = curves.setdefault(lang, ([0], [0.0]))
-        size_classes.append(size_class)
-        means.append(mean)
+    """Each language's mean cosine by size class, counting copies once.
+
+    It rises from nothing for an empty text. A class of a few texts that are their own centroids would break
+    that rise, so no class may exceed a larger one.
+    """
+    recognised = nearest.where(F.col("lang") == F.col("nearest_lang")).distinct()
+    means = sorted(collect_bounded(recognised.groupBy("lang", "size_class").avg("score"), "size classes"))
+    curves = {}
+    for lang, rows in groupby(means, key=lambda row: row.lang):
+        _, size_classes, cosines = zip(*rows, strict=True)
+        curves[lang] = [0, *size_classes], [0.0, *(min(cosines[at:]) for at in range(len(cosines)))]
     return curves
 
 
 def _spherical_k_means(vectors: list[Sparse], k: int) -> np.ndarray:
-    """Up to `k` unit centroids as columns, starting from the first vectors. A cluster that empties is dropped."""
-    clusters = list(range(min(k, len(vectors))))
+    """Up to `k` unit centroids as columns, starting from the first vectors.
+
+    A cluster of very few texts is dropped, as it would describe those texts and not their language.
+    """
+    clusters = np.arange(min(k, len(vectors)))
     for _ in range(_CLUSTERING_STEPS):
-        sums = np.zeros((BUCKETS, k))
+        sums, sizes = np.zeros((BUCKETS, k)), np.bincount(clusters, minlength=k)
         for (buckets, weights), cluster in zip(vectors, clusters):
             sums[buckets, cluster] += weights
-        sums = sums[:, sorted(set(clusters))]
+        sums = sums[:, sizes >= min(_SMALLEST_CLUSTER, sizes.max())]
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=0), 1)
-        clusters = [int((weights @ centroids[buckets]).argmax()) for buckets, weights in vectors]
+        clusters = [(weights @ centroids[buckets]).argmax() for buckets, weights in vectors]
     return centroids
 
 

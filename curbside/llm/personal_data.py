@@ -69,13 +69,13 @@ def _spans(texts: DataFrame, settings: Bootstrap) -> DataFrame:
     mentions = scanned.select("key", F.inline("mentions"))
     unknown = mentions.where(F.col("kind").isNull()).select("key", "start", "end", "instance")
     vouched = salted_join(unknown, _trusted_instances(mentions, settings), "instance", spread_by="key")
-    discovered = vouched.groupBy("key").agg(
-        F.collect_set(_span(F.struct("kind", "start", "end"), F.col("confidence"), False)).alias("discovered")
-    )
+    span = _span(F.struct("kind", "start", "end"), F.col("confidence"), well_formed=False)
+    discovered = materialize(vouched.groupBy("key").agg(F.collect_set(span).alias("discovered")), "discovered-spans")
+
     seeds = F.filter("mentions", lambda mention: mention["kind"].isNotNull())
-    spans = F.concat(F.transform(seeds, lambda seed: _span(seed, F.lit(1.0), True)), F.coalesce("discovered", F.array()))
-    ordered = F.transform(F.sort_array(spans), lambda ranked: ranked["span"])
-    return scanned.join(materialize(discovered, "discovered-spans"), "key", "left").select("key", ordered.alias("spans"))
+    certain = F.transform(seeds, lambda seed: _span(seed, F.lit(1.0), well_formed=True))
+    ordered = F.sort_array(F.concat(certain, F.coalesce("discovered", F.array())))
+    return scanned.join(discovered, "key", "left").select("key", ordered["span"].alias("spans"))
 
 
 def _mentions(text: str) -> Iterator[tuple]:
@@ -86,17 +86,20 @@ def _mentions(text: str) -> Iterator[tuple]:
 
 
 def _trusted_instances(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The `kind` and `confidence` of the seeds and of all that trusted patterns vouch for."""
+    """The `kind` and `confidence` of the seeds and of all that trusted patterns vouch for.
+
+    An instance keeps the confidence with which it was found, lest it and its patterns vouch for each other.
+    """
     edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "pattern-graph")
-    seeds = mentions.where(F.col("kind").isNotNull()).select("instance", "kind", F.lit(1.0).alias("confidence"))
-    trusted = materialize(_most_confident(seeds, "instance"), "trusted-instances")
+    seeds = mentions.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
+    trusted = materialize(_most_confident(seeds), "seed-instances")
     for _ in range(settings.iterations):
         patterns = materialize(_trusted_patterns(edges, trusted, settings), "trusted-patterns")
-        vouched = salted_join(edges, patterns, "pattern", spread_by="instance").drop("pattern")
-        before = trusted.count()
-        trusted = materialize(_most_confident(trusted.unionByName(vouched), "instance"), "trusted-instances")
-        if trusted.count() == before:
+        vouched = _most_confident(salted_join(edges, patterns, "pattern", spread_by="instance"))
+        found = materialize(vouched.join(trusted, "instance", "left_anti"), "found-instances")
+        if found.isEmpty():
             break
+        trusted = trusted.unionByName(found)
     return trusted
 
 
@@ -109,16 +112,16 @@ def _trusted_patterns(edges: DataFrame, trusted: DataFrame, settings: Bootstrap)
     scored = by_kind.groupBy("pattern").agg(
         F.max(F.struct("evidence", "kind", "support")).alias("best"), F.sum("support").alias("instances")
     )
-    return (
-        scored.select("pattern", "best.*", F.round(F.col("best.evidence") / (F.col("instances") + 1), 9).alias("confidence"))
-        .where((F.col("support") >= settings.min_support) & (F.col("confidence") >= settings.min_confidence))
-        .select("pattern", "kind", "confidence")
-    )
+    # Rounding keeps the order of a sum from deciding about a pattern that is just on the threshold.
+    confidence = F.round(F.col("best.evidence") / (F.col("instances") + 1), 9)
+    is_trusted = (F.col("best.support") >= settings.min_support) & (confidence >= settings.min_confidence)
+    return scored.where(is_trusted).select("pattern", "best.kind", confidence.alias("confidence"))
 
 
-def _most_confident(claims: DataFrame, subject: str) -> DataFrame:
-    """One kind for each subject. Between equal confidences, the last kind in alphabetical order wins."""
-    return claims.groupBy(subject).agg(F.max(F.struct("confidence", "kind")).alias("best")).select(subject, "best.*")
+def _most_confident(claims: DataFrame) -> DataFrame:
+    """One kind for each instance. Between equal confidences, the last kind in alphabetical order wins."""
+    best = F.max(F.struct("confidence", "kind")).alias("best")
+    return claims.groupBy("instance").agg(best).select("instance", "best.*")
 
 
 def _span(mention: Column, confidence: Column, well_formed: bool) -> Column:

@@ -25,6 +25,8 @@ _PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_WEIGHT = 0.99, 0.4, 0.01
 _MOST_ON_BAD = 0.6
 # Nor does one often object to good text. Without this floor, a corpus of junk would pass its commonest kind as good.
 _LEAST_ON_GOOD = 0.98
+# The steps start from this chance of being good for one objection, its square for two, and so on.
+_FIRST_GUESS = 0.25
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
 
@@ -76,7 +78,7 @@ def fit_label_model(voted: DataFrame, n_labellers: int) -> LabelModel:
     counts = np.array([count for _, count in patterns], float)
     approvals, objections = (votes == GOOD).astype(float), (votes == BAD).astype(float)
 
-    good = 0.5 ** objections.sum(axis=1)
+    good = _FIRST_GUESS ** objections.sum(axis=1)
     for _ in range(_MAX_STEPS):
         model = _most_likely_model(approvals, objections, counts * good, counts * (1 - good))
         for_it, against_it = model.evidence()
