@@ -2,34 +2,25 @@
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.analytics.routes import ROUTE
-from curbside.execution import local_frame, union_all
+from curbside.execution import union_all
 from curbside.operators.scopes import REPORTING_YEAR, Period, filter_trips
 from curbside.sources.scratch import materialize
 
-# A transition matrix with this many entries takes 6 MB.
-MAX_ROUTES_IN_MEMORY = 250_000
-
 _STEPS_PER_JOB = 8
-_SHARES_SCHEMA = "location_id bigint, flow_share double"
 
 
 def zone_flow_rank(
-    fact: DataFrame,
-    period: Period = REPORTING_YEAR,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_routes_in_memory: int = MAX_ROUTES_IN_MEMORY,
+    fact: DataFrame, period: Period = REPORTING_YEAR, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """Each zone's pickups, dropoffs and long-run share of a cab's steps, to within about `tolerance`.
 
     With chance `damping` the cab follows one of its zone's trips; otherwise, and from a zone without
     pickups, it jumps to any zone. Trips matter only as counts per route, whose number follows the zones
-    and not the trips. A matrix that is checked to be small is iterated in memory, a larger one by joins.
+    and not the trips. The shares are found by power iteration, each step a join with those counts.
     """
     counts = filter_trips(fact, period).groupBy(*ROUTE).agg(F.count("*").alias("trips"))
     routes = materialize(counts, "routes")
@@ -39,10 +30,7 @@ def zone_flow_rank(
         .groupBy("location_id")
         .agg(F.sum("began").alias("pickups"), F.sum("ended").alias("dropoffs"))
     )
-    if routes.count() <= max_routes_in_memory:
-        shares = _shares_in_memory(routes, damping, tolerance)
-    else:
-        shares = _shares_by_joins(materialize(_moves(routes, zones, damping), "moves"), damping, tolerance)
+    shares = _long_run_shares(materialize(_moves(routes, zones, damping), "moves"), damping, tolerance)
     return zones.join(shares, "location_id")
 
 
@@ -51,20 +39,6 @@ def _steps_needed(shrinkage: float, tolerance: float) -> int:
     return math.ceil(math.log(tolerance / 2, shrinkage))
 
 
-def _shares_in_memory(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    *ends, trips = (column.to_numpy() for column in routes.toArrow().columns)
-    if trips.size == 0:
-        return local_frame(routes.sparkSession, [], _SHARES_SCHEMA)
-    zones = np.unique(ends)
-    start, end = np.searchsorted(zones, ends)
-    chance = damping * trips / np.bincount(start, trips)[start]
-    shares = np.full(zones.size, 1 / zones.size)
-    for _ in range(_steps_needed(damping, tolerance)):
-        inflow = np.bincount(end, shares[start] * chance, zones.size)
-        shares = inflow + (1 - inflow.sum()) / zones.size
-    return local_frame(routes.sparkSession, zip(zones.tolist(), shares.tolist(), strict=True), _SHARES_SCHEMA)
-
-
 def _moves(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
     """The `chance` of each move from a `state` to a `next_state`.
 
@@ -76,13 +50,13 @@ def _moves(routes: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
     moves = [
         departures.select(*ROUTE, damping * F.col("trips") / F.col("pickups")),
         zones.select(zone, hub, F.when(F.col("pickups") > 0, 1 - damping).otherwise(1.0)),
-        zones.select(hub, zone, F.lit(damping / zones.count())),
+        zones.select(hub, zone, F.lit(damping / max(zones.count(), 1))),
         zones.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(1 - damping)),
     ]
     return union_all(kind.toDF("state", "next_state", "chance") for kind in moves)
 
 
-def _shares_by_joins(moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _long_run_shares(moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Power iteration from the hub. Shares are stored every few steps, so losing an executor costs little."""
     shares = moves.where("state IS NULL").selectExpr("next_state AS location_id", "chance AS share")
     shrinkage = damping**_STEPS_PER_JOB

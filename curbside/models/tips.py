@@ -1,18 +1,14 @@
 """Tip models beyond the percentage itself: who leaves none, and what place and hour contribute."""
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.execution import collect_bounded, local_frame
 from curbside.functions.numeric import amount_per
 from curbside.models.encoding import Encoding
 from curbside.models.features import TIP_PCT_RANGE
+from curbside.models.sparse_solver import conjugate_gradients
 from curbside.models.tasks import TIP, held_out_rows, train_rows
 from curbside.operators.scopes import REPORTING_YEAR, Period, filter_trips
 from curbside.sources.scratch import materialize
@@ -20,11 +16,6 @@ from curbside.sources.scratch import materialize
 # The factors whose effects on the tip are told apart, with the column that holds each one's level.
 FACTORS = {"pickup_zone": "pu_location_id", "dropoff_zone": "do_location_id", "hour": "pickup_hour"}
 
-# The most coefficients that MLlib solves for in a single pass. Beyond it, it iterates.
-MAX_DIRECT_TERMS = 4_096
-
-_EFFECTS_SCHEMA = "factor string, level bigint, trips bigint, raw_tip_pct double, adjusted_tip_pct double"
-
 
 def zero_tip_probabilities(training_set: DataFrame) -> DataFrame:
     """The test trips of a stored tip training set, with the chance that each ends without a tip.
@@ -50,7 +41,8 @@ def tip_effects(fact: DataFrame, period: Period = REPORTING_YEAR, penalty: float
     """Each pickup zone's, dropoff zone's and hour's mean card tip, raw and with the other two held equal.
 
     The tip is modelled as the overall mean plus one effect per factor, minimising the squared error plus
-    `penalty` times the squared effects. Trips with the same three levels enter as one weighted row.
+    `penalty` times the squared effects. The normal equations need only the trips that each two levels share,
+    so the trips are read once and the system is solved on those counts.
     """
     cells = materialize(
         filter_trips(fact, period, card_only=True)
@@ -59,50 +51,19 @@ def tip_effects(fact: DataFrame, period: Period = REPORTING_YEAR, penalty: float
         .agg(F.count("*").alias("trips"), F.sum("tip_pct").alias("tip_pct_total")),
         "tip-cells",
     )
-    per_level = (
-        cells.unpivot(["trips", "tip_pct_total"], list(FACTORS), "factor", "level")
-        .groupBy("factor", "level")
-        .agg(F.sum("trips").alias("trips"), amount_per(F.sum("tip_pct_total"), F.sum("trips")).alias("mean"))
-    )
-    # One row per coefficient of the model, in the order of its feature vector.
-    levels = sorted(collect_bounded(per_level, "zones and hours"))
-    if not levels:
-        return local_frame(fact.sparkSession, [], _EFFECTS_SCHEMA)
-    mean = math.fsum(row.mean * row.trips for row in levels) / sum(row.trips for row in levels)
-    deviations = cells.select(
-        F.array(*(F.concat(F.lit(f"{factor}="), factor) for factor in FACTORS)).alias("terms"),
-        "trips",
-        (amount_per(F.col("tip_pct_total"), F.col("trips")) - mean).alias("label"),
-    )
-    effects = _ridge_effects(deviations, [f"{row.factor}={row.level}" for row in levels], penalty)
-    rows = [(*level, mean + effect) for level, effect in zip(levels, effects, strict=True)]
-    return local_frame(fact.sparkSession, rows, _EFFECTS_SCHEMA)
-
-
-def _ridge_effects(cells: DataFrame, terms: list[str], penalty: float) -> list[float]:
-    """Ridge coefficients, without an intercept, of `label` on an indicator for each of the `terms`."""
-    # MLlib ignores a feature that never varies, such as the only level of a factor. A row with no level
-    # and a label of 0 makes all of them vary and adds nothing to the error.
-    blank = cells.sparkSession.range(1, numPartitions=1).selectExpr("array()", "1L", "0D")
-    cells = cells.union(blank)
-    weight, squared_weights, squares = cells.selectExpr(
-        "sum(trips)", "sum(double(trips) * trips)", "sum(trips * label * label)"
-    ).first()
-    if squares == 0:
-        return [0.0] * len(terms)
+    mean_tip = amount_per(F.sum("tip_pct_total"), F.sum("trips"))
+    mean = F.lit(cells.agg(mean_tip).first()[0]).cast("double")
+    terms = F.array(*(F.struct(F.lit(factor).alias("factor"), F.col(factor).alias("level")) for factor in FACTORS))
+    by_term = cells.withColumn("term", F.explode(terms))
 
-    # MLlib averages the squared error over the weights and divides the penalty by the label's deviation,
-    # which its two solvers estimate differently. Both steps are undone here.
-    is_direct = len(terms) <= MAX_DIRECT_TERMS
-    deviation = math.sqrt(squares / (weight if is_direct else weight - squared_weights / weight))
-    ridge = LinearRegression(
-        solver="normal" if is_direct else "l-bfgs",
-        regParam=penalty * deviation / weight,
-        weightCol="trips",
-        fitIntercept=False,
-        standardization=False,
-        maxIter=2_000,
-        tol=1e-15,
+    ridge = F.when(F.col("term") == F.col("other_term"), penalty).otherwise(0.0)
+    pairs = by_term.withColumn("other_term", F.explode(terms)).groupBy("term", "other_term")
+    matrix = materialize(pairs.agg((F.sum("trips") + ridge).alias("entry")), "tip-equations")
+    equations = by_term.groupBy("term").agg(
+        F.sum("trips").alias("trips"),
+        mean_tip.alias("raw_tip_pct"),
+        (F.sum("trips") + penalty).alias("diagonal"),
+        ((mean_tip - mean) * F.sum("trips")).alias("residual"),
     )
-    examples = CountVectorizerModel.from_vocabulary(terms, "terms", "features").transform(cells)
-    return ridge.fit(examples).coefficients.toArray().tolist()
+    effects = conjugate_gradients(matrix, equations)
+    return effects.select("term.*", "trips", "raw_tip_pct", (mean + F.col("x")).alias("adjusted_tip_pct"))
