@@ -39,6 +39,7 @@ _FEE_DETAILS = (
     "airport_fee",
     "cbd_congestion_fee",
 )
+_DETAILS = _PAYMENT_DETAILS + _FEE_DETAILS
 
 FACT_TYPES = {
     "trip_id": "string",
@@ -97,10 +98,17 @@ def fact_trips(valid: DataFrame) -> DataFrame:
     return _with_derived_columns(keyed).select(*FACT_COLUMNS, "source_file", "pickup_month", "file_key")
 
 
-def merge_copies(fact_rows: DataFrame) -> DataFrame:
-    """Reduce fact rows built at different times to the copy of each trip that `fact_trips` would keep."""
-    trips = _best_copies(fact_rows, [*RIDE_IDENTITY, "file_key", "trip_id"])
-    return _with_derived_columns(trips).select(*FACT_COLUMNS, "pickup_month", "file_key")
+def copy_order(details: Sequence[str] = _DETAILS) -> Column:
+    """A struct that is least for the winning copy of a trip.
+
+    Structs order null lowest, so the least of the reversed values is the highest with null on top.
+    """
+    return F.expr(f"struct({', '.join(f'{_reversal(name)}{name} AS {name}' for name in details)})")
+
+
+def copy_details(order: str, details: Sequence[str] = _DETAILS) -> list[Column]:
+    """The values of a copy, read back from the column that holds its `copy_order`."""
+    return [F.expr(f"{_reversal(name)}{order}.{name} AS {name}") for name in details]
 
 
 def _best_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -111,20 +119,9 @@ def _best_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     or no detail at all, Spark drops the unused aggregate and never reads its columns.
     """
     winners = rows.groupBy(*keys).agg(
-        _winner(_PAYMENT_DETAILS).alias("payment"),
-        _winner(_PAYMENT_DETAILS + _FEE_DETAILS).alias("fees"),
+        F.min(copy_order(_PAYMENT_DETAILS)).alias("payment"), F.min(copy_order()).alias("fees")
     )
-    return winners.selectExpr(
-        *keys,
-        *(f"{_reversal(name)}payment.{name} AS {name}" for name in _PAYMENT_DETAILS),
-        *(f"{_reversal(name)}fees.{name} AS {name}" for name in _FEE_DETAILS),
-    )
-
-
-def _winner(details: Sequence[str]) -> Column:
-    """Structs order null lowest, so the least of the reversed values is the highest with null on top."""
-    fields = ", ".join(f"{_reversal(name)}{name} AS {name}" for name in details)
-    return F.expr(f"min(struct({fields}))")
+    return winners.select(*keys, *copy_details("payment", _PAYMENT_DETAILS), *copy_details("fees", _FEE_DETAILS))
 
 
 def _reversal(name: str) -> str:

@@ -58,7 +58,7 @@ def stream_weekly_borough_demand(spark: SparkSession, data_dir: str) -> DataFram
 def stream_fare_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each trip from November on whose fare per mile is far from its fleet's history."""
     job = FareAlerts(Dataset(spark, data_dir), scratch_folder(spark, "fare-alerts")).run()
-    return job.alerts.content()
+    return job.alerts()
 
 
 def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

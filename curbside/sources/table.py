@@ -57,6 +57,12 @@ class Table:
         reader = self.spark.read.schema(self.schema)
         return reader.option("basePath", self.location.uri).parquet(*paths) if paths else reader.parquet()
 
+    def read_existing(self, wanted: Iterable[Partition]) -> DataFrame:
+        """The rows under some values of the first partition column, of which not all need be stored."""
+        first = self.partition_by[0]
+        values = {partition[first] for partition in wanted}
+        return self.read_partitions(partition for partition in self.partitions(depth=1) if partition[first] in values)
+
     def partitions(self, depth: int | None = None) -> list[Partition]:
         """The stored partitions, from folder names alone; `depth` stops after that many columns."""
         return list(self._partitions_below({}, depth or len(self.partition_by)))

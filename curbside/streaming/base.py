@@ -70,5 +70,5 @@ class TripStream(ABC):
         limit = self.settings.max_files_per_batch
         return union_all(raw_trips(self.dataset.trip_stream(fleet, limit), fleet) for fleet in fleets)
 
-    def _valid(self) -> DataFrame:
-        return valid_trips(self._raw(), self.settings.rules)
+    def _valid(self, fleets: Sequence[Fleet] = FLEETS) -> DataFrame:
+        return valid_trips(self._raw(fleets), self.settings.rules)

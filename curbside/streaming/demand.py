@@ -1,34 +1,38 @@
 """Live demand totals, in which each trip counts once however late or often it arrives."""
 
 from abc import abstractmethod
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.analytics.demand import weekly_totals
-from curbside.functions.calendar import DAYS_PER_WEEK, hour_start, month_start
+from curbside.functions.calendar import DAYS_PER_WEEK, hour_start
 from curbside.functions.files import file_key
 from curbside.functions.numeric import amount_per
 from curbside.operators.dimensions import dim_zone, join_zones
 from curbside.operators.fact import RIDE_IDENTITY
 from curbside.sources.table import Table, partitions_of
 from curbside.streaming.base import TripStream
-from curbside.streaming.merging import SIGHTINGS_LAYOUT, first_sightings
+from curbside.streaming.merging import DAY_LAYOUT, DAY_LAYOUT_SCHEMA, first_sightings
 
-_LEDGER_SCHEMA = """
+_LEDGER_SCHEMA = f"""
     pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pu_location_id bigint,
     do_location_id bigint, vendor_id bigint, fare_amount decimal(10,2), trip_distance decimal(10,2),
-    taxi_type string, batch_id bigint, file_key bigint"""
+    taxi_type string, file_key bigint, {DAY_LAYOUT_SCHEMA}"""
 
 
 class RunningTotals(TripStream):
-    """Totals over windows of pickup time, stored by the `window_month` in which each window falls.
+    """Totals over windows of pickup time, stored by the `window_day` in which each window falls.
 
-    Each batch stores what its new trips add. The months it touched are then summed again from those
-    increments, so a late trip never makes the job reread the earlier trips of its window.
+    Each batch stores what its new trips add. The days it touched are then summed again from their own
+    increments, so a batch neither reads nor rewrites anything of other days.
     """
 
+    # On how many consecutive days, from its pickup on, a trip counts.
+    days_per_window = 1
+
     @property
     @abstractmethod
     def totals(self) -> Table:
@@ -36,11 +40,11 @@ class RunningTotals(TripStream):
 
     @abstractmethod
     def _increments(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
-        """What some trips add to their windows, with each row's `window_month`."""
+        """What some trips add to their windows, with each row's `window_day`."""
 
     @abstractmethod
     def _add_up(self, increments: DataFrame, zones: DataFrame) -> DataFrame:
-        """The rows of `totals`, from all increments of some months."""
+        """The rows of `totals`, from all increments of some days."""
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         trips = self._valid().select(*RIDE_IDENTITY, file_key().alias("file_key"))
@@ -48,18 +52,21 @@ class RunningTotals(TripStream):
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         name, zones = self.totals.name, dim_zone(self.dataset.zone_lookup())
-        ledger = Table(self.folder, f"{name}_trips", _LEDGER_SCHEMA, SIGHTINGS_LAYOUT, rebalance=True)
-        new_trips = first_sightings(ledger, batch, batch_id).withColumnRenamed("pu_location_id", "location_id")
-        added = self._increments(new_trips, zones)
+        ledger = Table(self.folder, f"{name}_trips", _LEDGER_SCHEMA, DAY_LAYOUT, rebalance=True)
+        pickup_days = first_sightings(ledger, batch, batch_id)
+        new_trips = ledger.read_existing(pickup_days).where(F.col("batch_id") == batch_id)
+        added = self._increments(new_trips.withColumnRenamed("pu_location_id", "location_id"), zones)
 
         schema = f"{added.schema.toNullable().toDDL()}, batch_id bigint"
-        increments = Table(self.folder, f"{name}_increments", schema, ["batch_id"])
-        if not increments.has_partition(batch_id):
-            increments.add_partition(batch_id, added)
+        increments = Table(self.folder, f"{name}_increments", schema, ["window_day", "batch_id"], rebalance=True)
+        increments.overwrite_partitions(added.withColumn("batch_id", F.lit(batch_id)))
 
-        touched = partitions_of(increments.read_partitions([{"batch_id": str(batch_id)}]), ["window_month"])
-        months = F.col("window_month").isin([partition["window_month"] for partition in touched])
-        self.totals.overwrite_partitions(self._add_up(increments.read().where(months), zones))
+        touched = [
+            {"window_day": str(date.fromisoformat(day["pickup_day"]) + timedelta(days=later))}
+            for day in pickup_days
+            for later in range(self.days_per_window)
+        ]
+        self.totals.overwrite_partitions(self._add_up(increments.read_existing(touched), zones))
 
 
 class HourlyDemand(RunningTotals):
@@ -68,18 +75,18 @@ class HourlyDemand(RunningTotals):
     @property
     def totals(self) -> Table:
         schema = """window_start timestamp_ntz, taxi_type string, location_id bigint, borough string,
-            trip_count bigint, avg_fare double, window_month date"""
-        return Table(self.folder, "hourly_demand", schema, ["window_month"], rebalance=True)
+            trip_count bigint, avg_fare double, window_day date"""
+        return Table(self.folder, "hourly_demand", schema, ["window_day"], rebalance=True)
 
     def _increments(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
         return (
             trips.groupBy(hour_start("pickup_datetime").alias("window_start"), "taxi_type", "location_id")
             .agg(F.count("*").alias("trip_count"), F.sum("fare_amount").alias("fare_total"))
-            .withColumn("window_month", month_start("window_start"))
+            .withColumn("window_day", F.col("window_start").cast("date"))
         )
 
     def _add_up(self, increments: DataFrame, zones: DataFrame) -> DataFrame:
-        windows = increments.groupBy("window_month", "window_start", "taxi_type", "location_id").agg(
+        windows = increments.groupBy("window_day", "window_start", "taxi_type", "location_id").agg(
             F.sum("trip_count").alias("trip_count"),
             amount_per(F.sum("fare_total"), F.sum("trip_count")).alias("avg_fare"),
         )
@@ -89,18 +96,20 @@ class HourlyDemand(RunningTotals):
 class WeeklyBoroughDemand(RunningTotals):
     """Trips per pickup borough in sliding windows of seven days, one ending on each `last_date`."""
 
+    days_per_window = DAYS_PER_WEEK
+
     @property
     def totals(self) -> Table:
-        schema = "borough string, last_date date, trip_count bigint, avg_daily_trips double, window_month date"
-        return Table(self.folder, "weekly_borough_demand", schema, ["window_month"], rebalance=True)
+        schema = "borough string, last_date date, trip_count bigint, avg_daily_trips double, window_day date"
+        return Table(self.folder, "weekly_borough_demand", schema, ["window_day"], rebalance=True)
 
     def _increments(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
         days = trips.groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date"), "location_id")
         counts = days.agg(F.count("*").alias("trip_count"))
         windows = weekly_totals(join_zones(counts, zones, "location_id", "inner", borough="borough"))
-        return windows.withColumn("window_month", month_start("last_date"))
+        return windows.withColumn("window_day", F.col("last_date"))
 
     def _add_up(self, increments: DataFrame, zones: DataFrame) -> DataFrame:
-        return increments.groupBy("window_month", "borough", "last_date").agg(
+        return increments.groupBy("window_day", "borough", "last_date").agg(
             F.sum("trip_count").alias("trip_count"), (F.sum("trip_count") / DAYS_PER_WEEK).alias("avg_daily_trips")
         )

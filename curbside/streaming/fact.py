@@ -1,13 +1,12 @@
 """The trip fact, kept current from arriving rows."""
 
-from functools import partial
-
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.operators.fact import FACT_SCHEMA
+from curbside.operators.fact import FACT_COLUMNS, FACT_SCHEMA, fact_trips
 from curbside.sources.table import Table
 from curbside.streaming.base import TripStream
-from curbside.streaming.merging import UPSERT_LAYOUT, upsert_trips
+from curbside.streaming.merging import DAY_LAYOUT, DAY_LAYOUT_SCHEMA, upsert_trips
 
 
 class FactUpsert(TripStream):
@@ -15,8 +14,10 @@ class FactUpsert(TripStream):
 
     @property
     def fact(self) -> Table:
-        schema = f"{FACT_SCHEMA}, pickup_month date, file_key bigint"
-        return Table(self.folder, "fact_trips", schema, UPSERT_LAYOUT, rebalance=True)
+        return Table(self.folder, "fact_trips", f"{FACT_SCHEMA}, {DAY_LAYOUT_SCHEMA}", DAY_LAYOUT, rebalance=True)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        return {"fact": self._valid().writeStream.foreachBatch(partial(upsert_trips, self.fact))}
+        return {"fact": self._valid().writeStream.foreachBatch(self._merge)}
+
+    def _merge(self, valid: DataFrame, batch_id: int) -> None:
+        upsert_trips(self.fact, fact_trips(valid).select(*FACT_COLUMNS), batch_id)

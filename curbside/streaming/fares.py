@@ -1,7 +1,7 @@
 """Watching arriving fares: alerts on outliers, and a stored model's error as a sign of drift."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 from functools import partial
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.analytics.outliers import Spread, Spreads, fleet_spreads, outliers, with_fare_per_mile
+from curbside.analytics.outliers import Spread, fleet_spreads, outliers, with_fare_per_mile
+from curbside.execution import union_all
+from curbside.fleets import FLEETS, Fleet
 from curbside.functions.files import file_key
 from curbside.functions.numeric import exact_mean
 from curbside.models.evaluation import mean_absolute_error
@@ -23,7 +25,7 @@ from curbside.operators.quality import valid_trips
 from curbside.sources.dataset import Dataset
 from curbside.sources.table import Table
 from curbside.streaming.base import StreamSettings, TripStream
-from curbside.streaming.merging import SIGHTINGS_LAYOUT, UPSERT_LAYOUT, first_sightings, upsert_trips
+from curbside.streaming.merging import DAY_LAYOUT, DAY_LAYOUT_SCHEMA, first_sightings, upsert_trips
 
 
 class FareMonitor(TripStream):
@@ -38,12 +40,12 @@ class FareMonitor(TripStream):
         super().__init__(dataset, folder, settings)
         self.since = since
 
-    def _history(self) -> DataFrame:
-        valid = valid_trips(self.dataset.raw(), self.settings.rules)
+    def _history(self, fleets: Sequence[Fleet] = FLEETS) -> DataFrame:
+        valid = valid_trips(self.dataset.raw(fleets), self.settings.rules)
         return fact_trips(valid).where(F.col("pickup_date") < self.since)
 
-    def _arrivals(self) -> DataFrame:
-        return self._valid().where(F.col("pickup_datetime").cast("date") >= self.since)
+    def _arrivals(self, fleets: Sequence[Fleet] = FLEETS) -> DataFrame:
+        return self._valid(fleets).where(F.col("pickup_datetime").cast("date") >= self.since)
 
     def _learn_once(self, name: str, learn: Callable[[], str | None]) -> str | None:
         """The stored text of that name, which `learn` provides if there is none yet and it can."""
@@ -58,32 +60,38 @@ class FareMonitor(TripStream):
 
 
 class FareAlerts(FareMonitor):
-    """Append one alert for each trip whose fare per mile is far from its fleet's history."""
+    """Append one alert for each trip whose fare per mile is far from its fleet's history.
 
-    @property
-    def alerts(self) -> Table:
-        schema = """trip_id string, taxi_type string, pickup_datetime timestamp_ntz, pu_location_id bigint,
+    A fleet's trips are not consumed until, at some start of the job, its history has a spread.
+    """
+
+    def alerts(self) -> DataFrame:
+        """The alerts of both fleets so far."""
+        return union_all(self._table(fleet).content() for fleet in FLEETS)
+
+    def _table(self, fleet: Fleet) -> Table:
+        schema = f"""trip_id string, taxi_type string, pickup_datetime timestamp_ntz, pu_location_id bigint,
             fare_amount decimal(10,2), trip_distance decimal(10,2), fare_per_mile double, zscore double,
-            batch_id bigint, file_key bigint"""
-        return Table(self.folder, "fare_alerts", schema, SIGHTINGS_LAYOUT, rebalance=True)
+            {DAY_LAYOUT_SCHEMA}"""
+        return Table(self.folder, f"{fleet.name}_fare_alerts", schema, DAY_LAYOUT, rebalance=True)
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        unusual = (
-            outliers(with_fare_per_mile(self._arrivals()), self._spreads())
-            .withColumns({"trip_id": trip_id(), "file_key": file_key()})
-            .select(*self.alerts.data_columns, "file_key")
-        )
-        return {"alerts": unusual.writeStream.foreachBatch(self._raise_alerts)}
+        spreads = {fleet: self._spread(fleet) for fleet in FLEETS}
+        return {f"{fleet.name}_alerts": self._writer(fleet, spread) for fleet, spread in spreads.items() if spread}
 
-    def _raise_alerts(self, batch: DataFrame, batch_id: int) -> None:
-        first_sightings(self.alerts, batch, batch_id)
+    def _writer(self, fleet: Fleet, spread: Spread) -> DataStreamWriter:
+        table = self._table(fleet)
+        unusual = outliers(with_fare_per_mile(self._arrivals([fleet])), {fleet.name: spread})
+        alerts = unusual.withColumn("trip_id", trip_id()).select(*table.data_columns)
+        return alerts.writeStream.foreachBatch(partial(first_sightings, table))
 
-    def _spreads(self) -> Spreads:
-        def measure() -> str:
-            return json.dumps(fleet_spreads(with_fare_per_mile(self._history())), default=asdict)
+    def _spread(self, fleet: Fleet) -> Spread | None:
+        def measure() -> str | None:
+            spread = fleet_spreads(with_fare_per_mile(self._history([fleet]))).get(fleet.name)
+            return spread and json.dumps(asdict(spread))
 
-        stored = json.loads(self._learn_once("fare_spreads.json", measure))
-        return {fleet: Spread(**spread) for fleet, spread in stored.items()}
+        stored = self._learn_once(f"{fleet.name}_fare_spread.json", measure)
+        return stored and Spread(**json.loads(stored))
 
 
 class FareScoring(FareMonitor):
@@ -91,8 +99,8 @@ class FareScoring(FareMonitor):
 
     @property
     def scored(self) -> Table:
-        schema = f"{FACT_SCHEMA}, predicted_fare double, pickup_month date, file_key bigint"
-        return Table(self.folder, "scored_trips", schema, UPSERT_LAYOUT, rebalance=True)
+        schema = f"{FACT_SCHEMA}, predicted_fare double, {DAY_LAYOUT_SCHEMA}"
+        return Table(self.folder, "scored_trips", schema, DAY_LAYOUT, rebalance=True)
 
     def daily_error(self) -> DataFrame:
         """Actual and predicted mean fares and the mean absolute error, per pickup date and fleet."""
@@ -110,10 +118,11 @@ class FareScoring(FareMonitor):
             return {}
         prediction = LinearModel.from_json(stored).prediction()
 
-        def score(trips: DataFrame) -> DataFrame:
-            return self._modelled(trips).withColumn("predicted_fare", prediction)
+        def score(valid: DataFrame, batch_id: int) -> None:
+            trips = self._modelled(fact_trips(valid)).withColumn("predicted_fare", prediction)
+            upsert_trips(self.scored, trips.select(*self.scored.data_columns), batch_id)
 
-        return {"scores": self._arrivals().writeStream.foreachBatch(partial(upsert_trips, self.scored, finish=score))}
+        return {"scores": self._arrivals().writeStream.foreachBatch(score)}
 
     def _fit(self) -> str | None:
         model = fit_linear(self._modelled(self._history()), FARE)

@@ -1,56 +1,76 @@
-"""The two ways in which a micro-batch meets earlier ones. Replaying a batch changes nothing in either."""
+"""The two ways in which a micro-batch meets earlier ones. Replaying a batch changes nothing in either.
 
-from collections.abc import Callable
+The pickup time is part of a trip's identity, so all its copies fall on one day. Tables are partitioned by
+that day and by the batch that first brought a trip. A batch opens only the folders of its own days.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from curbside.operators.fact import FACT_COLUMNS, fact_trips, merge_copies
-from curbside.sources.table import Table, partitions_of
+from curbside.operators.fact import copy_order
+from curbside.sources.table import Partition, Table, partitions_of
 
 # The partition columns of the tables that `first_sightings` and `upsert_trips` maintain.
-SIGHTINGS_LAYOUT = ("batch_id", "file_key")
-UPSERT_LAYOUT = ("pickup_month", "file_key")
+DAY_LAYOUT = ("pickup_day", "batch_id")
+DAY_LAYOUT_SCHEMA = "pickup_day date, batch_id bigint"
 
 
-def first_sightings(ledger: Table, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Record and return the trips that no earlier batch has brought, once each.
+def first_sightings(ledger: Table, batch: DataFrame, batch_id: int) -> list[Partition]:
+    """Record the trips that no earlier batch has brought, once each, and return the days that the batch touches.
 
-    The columns of `batch` include `file_key`, tell trips apart, and are the same in all copies of a trip.
+    The columns of `batch` include `pickup_datetime`, tell trips apart, and are the same in all copies of a trip.
     """
-    if not ledger.has_partition(batch_id):
-        trips = batch.distinct()
-        if recorded := ledger.partitions():
-            files = {partition["file_key"] for partition in partitions_of(batch, ["file_key"])}
-            seen = ledger.read_partitions(part for part in recorded if part["file_key"] in files)
-            trips = trips.join(seen, [trips[name].eqNullSafe(seen[name]) for name in trips.columns], "left_anti")
-        ledger.add_partition(batch_id, trips)
-    return ledger.read_partitions([{"batch_id": str(batch_id)}])
-
-
-def upsert_trips(
-    table: Table, valid: DataFrame, batch_id: int, finish: Callable[[DataFrame], DataFrame] = lambda trips: trips
-) -> None:
-    """Merge valid rows into a table of trips, where the best copy of each wins whenever it arrives.
-
-    Only the partitions that the batch touches are rewritten. `finish` turns fact rows into the table's.
+    with _stored_once(ledger, batch.distinct(), batch_id) as (trips, days):
+        seen = _earlier_rows(ledger, days, batch_id)
+        same_trip = [trips[name].eqNullSafe(seen[name]) for name in batch.columns]
+        ledger.overwrite_partitions(trips.join(seen, same_trip, "left_anti"))
+    return days
+
+
+def upsert_trips(table: Table, batch: DataFrame, batch_id: int) -> None:
+    """Merge rows with distinct `trip_id`s into a table of trips, where the best copy wins whenever it arrives.
+
+    New trips are appended. An earlier batch's share of a day is rewritten only if one of its trips is beaten.
     """
-    redo = replace(
-        table,
-        name=f"{table.name}_last_merge",
-        schema=f"{table.schema}, batch_id bigint",
-        partition_by=["batch_id"],
-        rebalance=False,
-    )
-    if not redo.has_partition(batch_id):
-        arriving = fact_trips(valid).drop("source_file")
-        stored = table.partitions()
-        shared = [part for part in partitions_of(arriving, UPSERT_LAYOUT) if part in stored] if stored else []
-        if not shared:
-            table.overwrite_partitions(finish(arriving))
-            return
-        # The batch alone could not restore a partition lost in mid-swap, so the merged rows are saved first.
-        earlier = table.read_partitions(shared).select(*FACT_COLUMNS, *UPSERT_LAYOUT)
-        redo.overwrite(redo.read_partitions([]))
-        redo.add_partition(batch_id, finish(merge_copies(arriving.unionByName(earlier))))
-    table.overwrite_partitions(redo.read())
+    schema = f"{table.schema}, merged_by bigint"
+    redo = replace(table, name=f"{table.name}_last_merge", schema=schema, partition_by=["merged_by"], rebalance=False)
+    if redo.has_partition(batch_id):
+        table.overwrite_partitions(redo.read())
+
+    with _stored_once(table, batch, batch_id) as (arriving, days):
+        stored = _earlier_rows(table, days, batch_id)
+        table.overwrite_partitions(arriving.join(stored, "trip_id", "left_anti"))
+
+        rivals = stored.select("trip_id", "batch_id", copy_order().alias("stored_order"))
+        better = arriving.drop("batch_id").join(rivals, "trip_id").where(copy_order() < F.col("stored_order"))
+        with _stored(table, better.drop("stored_order")) as winners:
+            if beaten := partitions_of(winners, DAY_LAYOUT):
+                others = table.read_partitions(beaten).join(winners, "trip_id", "left_anti")
+                # The batch alone could not restore a partition lost in mid-swap, so its new content is saved first.
+                redo.overwrite(redo.read_partitions([]))
+                redo.add_partition(batch_id, others.unionByName(winners))
+                table.overwrite_partitions(redo.read())
+
+
+def _earlier_rows(table: Table, days: list[Partition], batch_id: int) -> DataFrame:
+    return table.read_existing(days).where(F.col("batch_id") < batch_id)
+
+
+@contextmanager
+def _stored_once(table: Table, batch: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, list[Partition]]]:
+    """The batch with its partition columns, computed once, and its days."""
+    placed = batch.selectExpr("*", "cast(pickup_datetime AS date) AS pickup_day", f"{batch_id}L AS batch_id")
+    with _stored(table, placed) as rows:
+        yield rows, partitions_of(rows, ["pickup_day"])
+
+
+@contextmanager
+def _stored(beside: Table, rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows in a draft that lasts as long as the block, so that a long-running job leaves no scratch tables."""
+    with beside.folder.draft() as draft:
+        rows.write.parquet(draft.uri)
+        yield beside.spark.read.schema(rows.schema).parquet(draft.pattern)

@@ -57,10 +57,41 @@ def test_result_is_that_of_the_batch_statement(spark, tmp_path, name):
 
 
 def test_a_partition_lost_in_mid_swap_is_restored_by_the_replay(spark, tmp_path):
-    job = run_in_parts(spark, FactUpsert, tmp_path, [trip(vendorid=1)], [trip(vendorid=2)])
+    first, second = [trip(vendorid=1), trip(vendorid=2)], [trip(vendorid=2, tip_amount=5.0), trip(vendorid=3)]
+    job = run_in_parts(spark, FactUpsert, tmp_path, first, second)
     job.fact.overwrite(job.fact.read_partitions([]))
     forget_last_commits(tmp_path / "output")
-    assert_same_rows(job.run().fact.read().select("vendor_id"), [(1,), (2,)])
+    assert_same_rows(job.run().fact.read().select("vendor_id", "tip_amount"), [(1, 2), (2, 5), (3, 2)])
+
+
+def test_new_trips_and_losing_copies_rewrite_nothing(spark, tmp_path):
+    job = FactUpsert(Dataset(spark, write_dataset(tmp_path / "tables", [trip()])), str(tmp_path / "output")).run()
+    files = set(job.fact.read().inputFiles())
+    add_trips(tmp_path / "tables", [trip(), trip(tip_amount=1.0), trip(vendorid=2)])
+    assert files < set(job.run().fact.read().inputFiles())
+    assert_same_rows(job.fact.read().select("vendor_id", "tip_amount"), [(1, 2), (2, 2)])
+
+
+@pytest.mark.parametrize("name", ["fact_trips", "stream_hourly_demand", "stream_weekly_borough_demand"])
+def test_a_late_batch_neither_reads_nor_rewrites_other_days(spark, tmp_path, name):
+    job_type, result = RESULTS[name]
+    dataset = Dataset(spark, write_dataset(tmp_path / "tables", [trip("2025-03-01 10:00")]))
+    output = tmp_path / "output"
+    for day in (20, 21, 22):
+        add_trips(tmp_path / "tables", [trip(f"2025-03-{day} 10:00")])
+    job = job_type(dataset, str(output), StreamSettings(max_files_per_batch=1)).run()
+
+    # The other days' files are deliberately corrupted for a while, so that reading one would fail the job.
+    others = {file: file.read_bytes() for file in output.glob("*/*_day=2025-03-2?/**/*.parquet")}
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    add_trips(tmp_path / "tables", [trip("2025-03-01 10:00", tip_amount=7.0), trip("2025-03-01 10:30")])
+    job.run()
+
+    assert len(others) >= 3 and all(file.read_bytes() == b"not Parquet" for file in others)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert_matches_sql(result(job), statement(name), dataset.folder)
 
 
 def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
@@ -77,11 +108,22 @@ def test_a_trip_alerts_once_however_its_copies_arrive(spark, tmp_path):
     costly, cheap = trip("2025-11-01 00:00", fare_amount=90.0), trip("2025-12-01 00:00", fare_amount=1.0)
     ordinary = trip("2025-11-02 00:00")
     job = run_in_parts(spark, FareAlerts, tmp_path, [*HISTORY, costly, costly], [ordinary], [costly, cheap])
-    alerts = job.alerts.content()
+    alerts = job.alerts()
     assert alerts.count() == 2
     assert_matches_sql(alerts, statement("stream_fare_alerts"), job.dataset.folder)
 
 
+def test_each_fleet_alerts_once_its_history_has_arrived(spark, tmp_path):
+    costly = [trip("2025-11-01 00:00", fleet=fleet, fare_amount=90.0) for fleet in ("yellow", "green")]
+    dataset = Dataset(spark, write_dataset(tmp_path / "tables", costly))
+    job = FareAlerts(dataset, str(tmp_path / "output"))
+    assert job.run().alerts().count() == 0
+    add_trips(tmp_path / "tables", HISTORY)
+    assert_same_rows(job.run().alerts().select("taxi_type"), [("yellow",)])
+    add_trips(tmp_path / "tables", [row | {"fleet": "green"} for row in HISTORY])
+    assert_same_rows(job.run().alerts().select("taxi_type"), [("yellow",), ("green",)])
+
+
 def test_a_later_winning_copy_is_scored_in_place_of_the_first(spark, tmp_path):
     first = trip("2025-11-03 10:00", tip_amount=1.0)
     winner = first | {"tip_amount": 5.0, "passenger_count": 3.0}
