@@ -6,15 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from curbside.errors import SizeLimitError
 from curbside.execution import collect_bounded
 from curbside.models.tasks import Task
 
 Category = str | bool | None
 
-# Categories are fleets, boroughs and flags. Far more combinations than this mean that a column
-# is no category, and that a dense encoding of it would not fit in memory.
+# Categories are fleets, boroughs and flags. Far more combinations than this mean that a column is no category.
 MAX_CATEGORY_COMBINATIONS = 200_000
 
+# The widest feature vector. The least-squares matrix grows with its square, and takes 32 MB at this width.
+MAX_FEATURES = 2_000
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -23,6 +26,10 @@ class Encoding:
     numeric: Sequence[str]
     vocabularies: Mapping[str, Sequence[Category]]
 
+    def __post_init__(self) -> None:
+        if len(self.names) > MAX_FEATURES:
+            raise SizeLimitError(f"More than {MAX_FEATURES:,} encoded features")
+
     @classmethod
     def learn(cls, train: DataFrame, task: Task) -> "Encoding":
         """The layout for the category values found in the train rows."""

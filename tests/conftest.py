@@ -13,10 +13,6 @@ from tests.builders import write_dataset
 from tests.odd_rows import write_odd_dataset
 
 
-def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--full-models", action="store_true", help="also train boosted models with all their trees")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with clock changes, on which no result may depend."""
@@ -39,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

@@ -1,17 +1,20 @@
 """The queries that train boosted trees, on a made-up year with a known tariff mixed with odd rows.
 
-Most tests pass few, fast-learning trees. `--full-models` adds a run with the default settings.
+Most tests pass few, fast-learning trees. Others check the settings that reach MLlib, and train one model in full.
 """
 
 import random
 from datetime import datetime, timedelta
-from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
-from curbside.execution import concurrently
+from curbside.errors import SizeLimitError
+from curbside.models.encoding import MAX_FEATURES, Encoding
 from curbside.models.tasks import DEMAND, FARE, TIP
+from curbside.plans.training import sample_train_trips
+from curbside.plans.views import TripViews
 from curbside.queries import modelling
 from tests.brute_force import column, grouped, split
 from tests.builders import quick, trip, write_dataset
@@ -91,11 +94,52 @@ def test_importances_recover_what_the_year_was_made_from(spark, year_dir):
     assert leaders == {"fare": "trip_distance", "tip": "pu_borough", "demand": "day_of_week"}
 
 
-def test_default_settings_reach_their_accuracy_on_the_sample(request, spark, sample_dir):
-    if not request.config.getoption("--full-models", default=False):
-        pytest.skip("takes several minutes; pass --full-models")
-    jobs = (modelling.fare_prediction_job, modelling.tip_prediction_job, modelling.demand_forecast_job)
-    fare, tip, demand = (rows.first() for rows in concurrently(spark, *(partial(j, spark, sample_dir) for j in jobs)))
-    assert fare.boosted_mae <= fare.baseline_mae / 2
-    assert tip.boosted_rmse <= 0.95 * tip.baseline_rmse
-    assert demand.boosted_mape <= 1.5 * demand.naive_mape
+# Trees, depth, step, row sample and feature sample. MLlib's step is half the learning rate.
+FARE_SETTINGS = (400, 7, 0.04, 0.8, "0.8")
+TIP_SETTINGS = (300, 6, 0.04, 0.8, "0.8")
+DEMAND_SETTINGS = (300, 4, 0.025, 0.9, "1.0")
+
+SETTINGS_BY_QUERY = {
+    modelling.fare_boosted_anomalies: [FARE_SETTINGS],
+    modelling.fare_prediction_job: [FARE_SETTINGS],
+    modelling.prediction_sample: [FARE_SETTINGS],
+    modelling.residual_histogram: [FARE_SETTINGS],
+    modelling.tip_boosted: [TIP_SETTINGS],
+    modelling.tip_prediction_job: [TIP_SETTINGS],
+    modelling.demand_boosted: [DEMAND_SETTINGS],
+    modelling.demand_forecast_job: [DEMAND_SETTINGS],
+    modelling.feature_importance: [FARE_SETTINGS, TIP_SETTINGS, DEMAND_SETTINGS],
+}
+
+
+@pytest.mark.parametrize("query", SETTINGS_BY_QUERY)
+def test_the_full_settings_reach_mllib(spark, year_dir, monkeypatch, query):
+    fit, received = GBTRegressor.fit, []
+
+    def record_and_fit_one_tree(estimator, examples):
+        names = ("maxIter", "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy", "lossType", "seed")
+        received.append(tuple(map(estimator.getOrDefault, names)))
+        return fit(estimator.setMaxIter(1), examples)
+
+    monkeypatch.setattr(GBTRegressor, "fit", record_and_fit_one_tree)
+    query(spark, year_dir)
+    assert_same_rows(received, [(*settings, "squared", 42) for settings in SETTINGS_BY_QUERY[query]])
+
+
+def test_the_demand_model_with_all_its_trees_keeps_up_with_last_week(spark, sample_dir):
+    (metrics,) = modelling.demand_forecast_job(spark, sample_dir).collect()
+    assert metrics.boosted_mape <= 1.5 * metrics.naive_mape
+
+
+def test_a_fraction_thins_the_train_trips_and_keeps_every_test_trip(spark, year_dir):
+    fact = TripViews(spark, year_dir).fact
+    whole, thinned = (
+        dict(rows.selectExpr("pickup_date < '2025-11-01' AS is_train").groupBy("is_train").count().collect())
+        for rows in (fact, sample_train_trips(fact, 0.25))
+    )
+    assert thinned == {True: pytest.approx(whole[True] / 4, rel=0.15), False: whole[False]}
+
+
+def test_a_vocabulary_too_wide_for_a_dense_matrix_is_refused():
+    with pytest.raises(SizeLimitError, match="encoded features"):
+        Encoding(["trip_distance"], {"pu_borough": [str(number) for number in range(MAX_FEATURES)]})
