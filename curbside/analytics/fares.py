@@ -1,15 +1,19 @@
-"""What lies behind average fares: airport rides, and the medians and tails that averages hide."""
+"""What lies behind average fares: airport rides, the mix of routes, and the medians and tails."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.numeric import amount_per
+from curbside.analytics.routes import ROUTE
+from curbside.functions.calendar import month_start
+from curbside.functions.numeric import amount_per, decimal_ratio, percentage
 from curbside.operators.dimensions import join_zones
 from curbside.operators.scopes import REPORTING_YEAR, Period, filter_trips
+from curbside.sources.scratch import materialize
 
 AIRPORT_SERVICE_ZONE = "Airport"
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_MEASURES = ("fare_amount", "trip_distance", "trip_duration_minutes")
+FARE_INDEXES = ("fare_index", "price_index", "mix_index", "ex_fee_price_index")
 
 
 def airport_fare_effect(fact: DataFrame, zones: DataFrame, period: Period = REPORTING_YEAR) -> DataFrame:
@@ -70,3 +74,48 @@ def trip_quantiles(
             *(F.col("quantiles")[position].alias(name) for position, name in enumerate(QUANTILES)),
         )
     )
+
+
+def like_for_like_index(fact: DataFrame, period: Period = REPORTING_YEAR) -> DataFrame:
+    """Split each fleet's monthly change in the mean total paid into dearer rides and other routes.
+
+    The fleet's first month is the base, at 100. `fare_index` follows the plain mean. `price_index` compares
+    what the trips on routes known from the base paid with what they would have paid then, and `mix_index` is
+    the rest of the change. `ex_fee_price_index` is the price index without the congestion fee.
+    """
+    ex_fee = F.col("total_amount") - F.coalesce("cbd_congestion_fee", F.lit(0))
+    routes = materialize(
+        filter_trips(fact, period)
+        .groupBy("taxi_type", *ROUTE, month_start("pickup_date").alias("month"))
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("paid"), F.sum(ex_fee).alias("ex_fee")),
+        "route-months",
+    )
+    first_months = routes.groupBy("taxi_type").agg(F.min("month").alias("month"))
+    base = routes.join(first_months, ["taxi_type", "month"]).select(
+        "taxi_type", *ROUTE, F.struct("trips", "paid", "ex_fee").alias("base")
+    )
+    is_matched = F.col("base").isNotNull()
+
+    def price_index(amount: str) -> Column:
+        # Rounding removes what is left of thirds that cancel, so that a divisor of zero is seen as such.
+        at_base = F.round(F.sum(decimal_ratio(F.col("trips") * F.col(f"base.{amount}"), F.col("base.trips"))), 12)
+        actual = F.sum(F.when(is_matched, F.col(amount)))
+        return F.when(at_base > 0, percentage(actual.cast("double"), at_base.cast("double")))
+
+    months = (
+        routes.join(base, ["taxi_type", *ROUTE], "left")
+        .groupBy("taxi_type", "month")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum(F.when(is_matched, F.col("trips")).otherwise(0)).alias("matched_trips"),
+            amount_per(F.sum("paid"), F.sum("trips")).alias("mean_paid"),
+            price_index("paid").alias("price_index"),
+            price_index("ex_fee").alias("ex_fee_price_index"),
+        )
+    )
+    base_mean = F.first("mean_paid").over(Window.partitionBy("taxi_type").orderBy("month"))
+    return (
+        months.withColumn("fare_index", percentage(F.col("mean_paid"), base_mean))
+        .withColumn("mix_index", percentage(F.col("fare_index"), F.col("price_index")))
+        .select("taxi_type", "month", "trips", "matched_trips", *FARE_INDEXES)
+    )

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from curbside.analytics import demand, fares, flow, market, outliers, routes, tipping
+from curbside.analytics.cleaning_bias import cleaning_bias
+from curbside.operators.quality import flagged_trips
 from curbside.plans.warehouse import Warehouse
 
 Analysis = Callable[[Warehouse], DataFrame]
@@ -19,6 +21,8 @@ ANALYSES: dict[str, Analysis] = {
     "fare_anomaly_zscore": lambda w: outliers.fare_anomalies(w.fact.read()),
     "fare_outliers_iterated": lambda w: outliers.clipped_outliers(w.fact.read()),
     "airport_fare_effect": lambda w: fares.airport_fare_effect(w.fact.read(), w.zones.read(), w.calendar),
+    "like_for_like_fare_index": lambda w: fares.like_for_like_index(w.fact.read(), w.calendar),
+    "cleaning_bias_report": lambda w: cleaning_bias(flagged_trips(w.raw_rows(), w.rules), w.calendar),
     "approx_trip_quantiles": lambda w: fares.trip_quantiles(w.fact.read(), w.zones.read(), w.calendar),
     "approx_distinct_routes": lambda w: routes.distinct_routes(w.fact.read(), w.calendar),
     "approx_heavy_routes": lambda w: routes.heavy_routes(w.fact.read(), w.calendar),

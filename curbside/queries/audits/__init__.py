@@ -2,12 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.analytics.cleaning_bias import cleaning_bias
 from curbside.analytics.demand import demand_gaps
 from curbside.fleets import FLEET_NAMES, PAYMENT_LABELS
 from curbside.functions.calendar import month_range
 from curbside.operators import audits, checks, quality
-from curbside.plans.checks import check_views
+from curbside.plans.checks import check_warehouse
+from curbside.plans.loading import load_raw
+from curbside.plans.publishing import build_warehouse
 from curbside.plans.views import TripViews
+from curbside.plans.warehouse import scratch_warehouse
+from curbside.sources.dataset import Dataset
+from curbside.sources.landing import TableLanding
 
 # The values that each coded column may hold.
 ACCEPTED_CODES = {
@@ -37,9 +43,17 @@ def rejection_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rejection_overlap(TripViews(spark, data_dir).rejected)
 
 
+def cleaning_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's headline figures as they would be with each quality rule waived, and with all of them."""
+    return cleaning_bias(TripViews(spark, data_dir).flagged)
+
+
 def run_warehouse_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures of each of the warehouse's 18 declared checks on the relations of a full build."""
-    return check_views(TripViews(spark, data_dir)).to_frame(spark)
+    """Load and build a warehouse, and count the failures of each of its 18 declared checks on what was stored."""
+    warehouse, dataset = scratch_warehouse(spark), Dataset(spark, data_dir)
+    load_raw(warehouse, TableLanding(dataset), strict=True)
+    build_warehouse(warehouse, warehouse.raw_rows(), dataset.zone_lookup())
+    return check_warehouse(warehouse, dataset.zone_lookup()).to_frame(spark)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,3 +26,8 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated medians and tails of fare, distance and duration per fleet and pickup borough."""
     views = TripViews(spark, data_dir)
     return fares.trip_quantiles(views.fact, views.zones)
+
+
+def like_for_like_fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each fleet's fares moved because the same routes cost more, or because riders took other routes."""
+    return fares.like_for_like_index(TripViews(spark, data_dir).fact)
