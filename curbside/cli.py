@@ -1,6 +1,6 @@
 """The command line: one command per job, for a person or a scheduler to start.
 
-The exit status is 1 if a job refuses its input or a data check fails, and 0 otherwise.
+The exit status is 1 if a job refuses its input, lacks a month or a table, or fails a data check, and 0 otherwise.
 """
 
 import argparse
@@ -15,7 +15,7 @@ from curbside.analytics.dashboard import dashboard_extract
 from curbside.errors import CurbsideError
 from curbside.fleets import FLEET_NAMES, FLEETS
 from curbside.models.tasks import SPLIT_DATE
-from curbside.operators.scopes import REPORTING_YEAR, Period, sample_trips
+from curbside.operators.scopes import REPORTING_YEAR, Period
 from curbside.plans import corrections, loading, monthly, publishing, training
 from curbside.plans.analyses import ANALYSES
 from curbside.plans.checks import check_warehouse
@@ -98,13 +98,14 @@ def _build(spark: SparkSession, args: Arguments) -> None:
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Run one month: load it, extend the fact, update the other tables and check them."""
     inputs = (_warehouse(spark, args), _landing(spark, args), _zone_lookup(spark, args))
-    _conclude(spark, monthly.run_month(*inputs, args.month))
+    _conclude(spark, monthly.run_month(*inputs, args.month, args.accept_empty_files))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Run a range of months in order, or carry on with one that was stopped."""
     inputs = (_warehouse(spark, args), _landing(spark, args), _zone_lookup(spark, args))
-    _conclude(spark, monthly.backfill(*inputs, args.first_month, args.last_month))
+    months = (args.first_month, args.last_month)
+    _conclude(spark, monthly.backfill(*inputs, *months, accept_empty_files=args.accept_empty_files))
 
 
 def _correct(spark: SparkSession, args: Arguments) -> None:
@@ -117,24 +118,24 @@ def _correct(spark: SparkSession, args: Arguments) -> None:
 
 def _check(spark: SparkSession, args: Arguments) -> None:
     """Run the declared data checks."""
-    report = check_warehouse(_warehouse(spark, args), _zone_lookup(spark, args))
+    report = check_warehouse(_published(spark, args), _zone_lookup(spark, args))
     _show(report.to_frame(spark))
     report.raise_for_failures()
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Write the tables of the yearly report and show its headline figures."""
-    write_annual_report(_warehouse(spark, args), args.year, args.output).show(vertical=True)
+    write_annual_report(_published(spark, args), args.year, args.output).show(vertical=True)
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Run one of the standing analyses on the stored tables, and show or write its result."""
-    _deliver(ANALYSES[args.name](_warehouse(spark, args)), args.output, args.name)
+    _deliver(ANALYSES[args.name](_published(spark, args)), args.output, args.name)
 
 
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Write the extract that feeds the dashboard."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _published(spark, args)
     extract = dashboard_extract(warehouse.fact.read(), warehouse.zones.read(), warehouse.calendar)
     publish(extract, args.output, "dashboard_extract")
 
@@ -143,12 +144,13 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and evaluate models, and store them with their reports in a new folder."""
     if Location(spark, args.output).any_entry():
         raise CurbsideError(f"{args.output} is not empty; stored models are never replaced")
-    warehouse = _warehouse(spark, args)
+    warehouse = _published(spark, args)
     if args.target == "demand":
         result = training.train_demand_model(warehouse.daily.read(), args.split_date, period=warehouse.calendar)
     else:
         train = training.train_fare_models if args.target == "fare" else training.train_tip_models
-        result = train(sample_trips(warehouse.fact.read(), args.fraction), warehouse.zones.read(), args.split_date)
+        trips = training.sample_train_trips(warehouse.fact.read(), args.fraction, args.split_date)
+        result = train(trips, warehouse.zones.read(), args.split_date)
     result.save_models(args.output)
     result.write_reports(args.output).show(vertical=True)
 
@@ -173,6 +175,10 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, calendar=Period.of_year(args.year))
 
 
+def _published(spark: SparkSession, args: Arguments) -> Warehouse:
+    return _warehouse(spark, args).require_published()
+
+
 def _landing(spark: SparkSession, args: Arguments) -> Landing:
     if args.landing:
         return FolderLanding(spark, args.landing)
@@ -186,7 +192,7 @@ def _zone_lookup(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _conclude(spark: SparkSession, report: monthly.RunReport) -> None:
     _show(report.to_frame(spark))
-    report.checks.raise_for_failures()
+    report.raise_for_failures()
 
 
 def _deliver(result: DataFrame, folder: str | None, name: str) -> None:
@@ -204,13 +210,14 @@ def _month(text: str) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, source, zones, output, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    stored, source, zones, empty, output, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     stored.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     stored.add_argument("--year", type=int, default=REPORTING_YEAR.first.year, help="the reporting year")
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--landing", help="a folder with monthly files in yellow/ and green/")
     either.add_argument("--tables", help="a folder of input tables in which the files are gathered")
     zones.add_argument("--zones", required=True, help="the zone list: a CSV seed or a .parquet table")
+    empty.add_argument("--accept-empty-files", action="store_true", help="publish a month even if a file has no rows")
     output.add_argument("--output", required=True, help="the folder to write to")
     result.add_argument("--output", help="a folder to write the whole result to")
 
@@ -229,8 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="load nothing if any file lacks a column")
     command("zones", _zones, stored, zones)
     command("build", _build, stored, zones)
-    command("refresh", _refresh, stored, source, zones).add_argument("month", type=_month)
-    backfill = command("backfill", _backfill, stored, source, zones)
+    command("refresh", _refresh, stored, source, zones, empty).add_argument("month", type=_month)
+    backfill = command("backfill", _backfill, stored, source, zones, empty)
     backfill.add_argument("first_month", type=_month)
     backfill.add_argument("last_month", type=_month)
     command("correct", _correct, stored).add_argument("--reissues", help="a folder of tables with reissues")
@@ -242,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, stored, output)
     train.add_argument("target", choices=["fare", "tip", "demand"])
     train.add_argument("--split-date", type=date.fromisoformat, default=SPLIT_DATE)
-    train.add_argument("--fraction", type=float, default=1.0, help="the share of trips for a quick model")
+    train.add_argument("--fraction", type=float, default=1.0, help="the share of trips to fit on; all are tested")
     command("sql", _sql, stored, result).add_argument("statement")
     stream = command("stream", _stream, output)
     stream.add_argument("job", choices=_STREAMS)

@@ -9,8 +9,12 @@ class MissingMonthError(CurbsideError):
     """A fleet has published nothing for the requested month."""
 
 
+class MissingTableError(CurbsideError):
+    """A job needs a table that has not been published."""
+
+
 class SourceSchemaError(CurbsideError):
-    """A trip file lacks required columns."""
+    """A trip file lacks required columns, or the zone list cannot be read faithfully."""
 
 
 class DataCheckError(CurbsideError):

@@ -58,14 +58,15 @@ def file_profiles(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def file_previews(rows: DataFrame, size: int = 5) -> DataFrame:
-    """The first `size` rows that are read from each file. Spark trims every task's share before the shuffle."""
+def file_previews(heads: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Number the few rows taken from each file, and put the whole file's `row_count` beside them."""
     within_file = Window.partitionBy(*FILE_IDENTITY).orderBy("position")
+    values = [name for name in heads.columns if name not in FILE_IDENTITY]
     return (
-        rows.withColumn("position", F.monotonically_increasing_id())
+        heads.withColumn("position", F.monotonically_increasing_id())
         .withColumn("preview_row", F.row_number().over(within_file))
-        .where(F.col("preview_row") <= size)
-        .select(*FILE_IDENTITY, "preview_row", *(name for name in rows.columns if name not in FILE_IDENTITY))
+        .join(profiles, FILE_IDENTITY)
+        .select(*FILE_IDENTITY, "preview_row", "row_count", *values)
     )
 
 

@@ -43,10 +43,14 @@ STAGED_SCHEMA = ", ".join(f"{name} {staged_type}" for name, (_, staged_type) in
 
 
 def raw_trips(rows: DataFrame, fleet: Fleet) -> DataFrame:
-    """Give a fleet's rows, which carry their `source_file`, the common column names.
+    """A fleet's rows under the common column names, with NaN and empty text as null. Other values are untouched."""
+    values = {name: _without_blank(name, raw_type) for name, (raw_type, _) in TRIP_COLUMNS.items()}
+    values |= {"taxi_type": "taxi_type", "source_file": "source_file"}
+    return common_columns(rows, fleet).selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
-    NaN and empty text become null, as does a column that the fleet lacks. Other values are untouched.
-    """
+
+def common_columns(rows: DataFrame, fleet: Fleet) -> DataFrame:
+    """Give a fleet's rows, which carry their `source_file`, the common names. A column that it lacks is null."""
     sources = {name.lower(): name for name in fleet.file_columns} | {
         "vendor_id": "VendorID",
         "pickup_datetime": f"{fleet.time_prefix}_pickup_datetime",
@@ -55,7 +59,7 @@ def raw_trips(rows: DataFrame, fleet: Fleet) -> DataFrame:
         "pu_location_id": "PULocationID",
         "do_location_id": "DOLocationID",
     }
-    values = {name: _raw_value(sources.get(name), raw_type) for name, (raw_type, _) in TRIP_COLUMNS.items()}
+    values = {name: f"cast({sources.get(name, 'null').lower()} AS {kind})" for name, (kind, _) in TRIP_COLUMNS.items()}
     values |= {"taxi_type": f"'{fleet.name}'", "source_file": "source_file"}
     return rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
@@ -80,10 +84,7 @@ def stages_between(column: str, low: float, high: float = MONEY_LIMIT) -> str:
     return f"{column} >= {least}D AND {column} < {beyond}D"
 
 
-def _raw_value(source: str | None, raw_type: str) -> str:
-    if source is None:
-        return f"cast(NULL AS {raw_type})"
-    value = f"cast({source.lower()} AS {raw_type})"
+def _without_blank(value: str, raw_type: str) -> str:
     if raw_type == "double":
         return f"nanvl({value}, NULL)"
     if raw_type == "string":

@@ -10,10 +10,6 @@ from curbside.errors import DataCheckError
 from curbside.execution import local_frame
 from curbside.fleets import FLEET_NAMES
 from curbside.operators.checks import AcceptedValues, Check, NotNull, Relationship, Unique, count_failures
-from curbside.operators.dimensions import dim_date
-from curbside.operators.quality import staging_views
-from curbside.operators.scopes import REPORTING_YEAR, Period
-from curbside.plans.views import TripViews
 from curbside.plans.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,6 +47,10 @@ class CheckReport:
     def failed(self) -> list[Row]:
         return [result for result in self.results if not result.passed]
 
+    @property
+    def failures(self) -> int:
+        return sum(result.failures for result in self.results)
+
     @property
     def passed(self) -> bool:
         return not self.failed
@@ -77,18 +77,5 @@ def check_warehouse(warehouse: Warehouse, zone_lookup: DataFrame) -> CheckReport
     return run_checks(WAREHOUSE_CHECKS, warehouse.relations() | {"zone_lookup": zone_lookup})
 
 
-def check_views(views: TripViews, calendar: Period = REPORTING_YEAR) -> CheckReport:
-    """Run the declared checks on what a full build would store, without storing it."""
-    relations = {
-        "zone_lookup": views.dataset.zone_lookup(),
-        **staging_views(views.raw, views.rules),
-        "dim_zone": views.zones,
-        "dim_date": dim_date(views.dataset.spark, calendar.first, calendar.last),
-        "fact_trips": views.fact,
-        "rejected_trips": views.rejected,
-    }
-    return run_checks(WAREHOUSE_CHECKS, relations)
-
-
 def _described(result: Row) -> str:
     return f"{result.check_name} on {result.relation_name}.{result.column_name} ({result.failures:,} failures)"

@@ -42,8 +42,9 @@ def replaced_files(editions: Sequence[Edition]) -> set[int]:
 
 
 def correct_warehouse(warehouse: Warehouse) -> DataFrame:
-    """Carry the files loaded or reissued since the last run through every table; return the fact's changes."""
-    changes = merge_files(warehouse, warehouse.progress.read().files_awaiting_fact)
+    """Carry all reloaded, reissued and still waiting files through every table; return the fact's changes."""
+    progress = warehouse.progress.read()
+    changes = merge_files(warehouse, progress.files_awaiting_fact | progress.files_awaiting_merge)
     catch_up(warehouse)
     return changes
 
@@ -72,7 +73,7 @@ def merge_files(warehouse: Warehouse, file_keys: Collection[int]) -> DataFrame:
     rewritten, and the changes are found afresh on each call, so a merge that was stopped can be repeated.
     """
     fact = warehouse.fact
-    sync_schema(fact)
+    sync_schema(warehouse)
     current = fact_trips(valid_trips(warehouse.raw_rows(file_keys), warehouse.rules))
     changes = materialize(_differences(read_files(fact, file_keys), current, last_run(fact) + 1), "fact-changes")
 
@@ -88,6 +89,7 @@ def merge_files(warehouse: Warehouse, file_keys: Collection[int]) -> DataFrame:
 
     with warehouse.progress.update() as progress:
         progress.mark_in_fact(set(file_keys), skipped_trips={})
+        progress.files_awaiting_merge.difference_update(file_keys)
     return changes.selectExpr(
         "trip_id",
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action",

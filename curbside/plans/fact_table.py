@@ -69,7 +69,7 @@ def extend_fact(warehouse: Warehouse, raw: DataFrame, file_keys: Collection[int]
     in. Naming the files that `raw` comes from spares the count from reading the fact's other files.
     """
     fact = warehouse.fact
-    drift = sync_schema(fact)
+    drift = sync_schema(warehouse)
     cutoff = latest_pickup(fact)
     load_run = last_run(fact) + 1
     with warehouse.progress.update() as progress:
@@ -89,12 +89,14 @@ def extend_fact(warehouse: Warehouse, raw: DataFrame, file_keys: Collection[int]
     return run
 
 
-def sync_schema(fact: Table) -> SchemaDrift:
+def sync_schema(warehouse: Warehouse) -> SchemaDrift:
     """Rewrite a fact stored with other columns in the current layout, so that readers see one schema.
 
     Added columns are null in the old rows. The earlier table is kept beside the new one,
     as it is the only place that still has the removed columns.
     """
+    recover_fact(warehouse)
+    fact = warehouse.fact
     stored_types = fact.stored_types() or FACT_TYPES
     drift = SchemaDrift.between(stored_types, FACT_TYPES)
     if drift:
@@ -103,11 +105,26 @@ def sync_schema(fact: Table) -> SchemaDrift:
         values = {name: F.lit(None) for name in drift.added} | {name: F.col(name) for name in drift.retyped}
         conversions = {name: value.cast(FACT_TYPES[name]) for name, value in values.items()}
         backup = fact.folder / f"{fact.name}_until_{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        with warehouse.progress.update() as progress:
+            progress.fact_backup = backup.name
         fact.migrate(replace(fact, schema=old_schema).read().withColumns(conversions), backup)
+        with warehouse.progress.update() as progress:
+            progress.fact_backup = None
         log.warning("Rewrote the fact for %s; the earlier table is kept at %s", drift, backup.uri)
     return drift
 
 
+def recover_fact(warehouse: Warehouse) -> None:
+    """Put the fact back if a change of its columns was stopped after setting it aside."""
+    if name := warehouse.progress.read().fact_backup:
+        fact = warehouse.fact
+        if not fact.location.exists():
+            (fact.folder / name).rename(fact.location)
+            log.warning("Restored the fact from %s, where a stopped change of columns had left it", name)
+        with warehouse.progress.update() as progress:
+            progress.fact_backup = None
+
+
 def last_run(fact: Table) -> int:
     """The number of the latest load run; 0 before the first."""
     return max((int(partition["load_run"]) for partition in fact.partitions(depth=1)), default=0)

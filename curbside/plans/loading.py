@@ -14,6 +14,7 @@ from curbside.fleets import FLEETS, Fleet
 from curbside.functions.files import file_key, file_month
 from curbside.operators.audits import raw_file_summary
 from curbside.operators.catalog import FILE_IDENTITY, file_previews, file_profiles, with_schema_check
+from curbside.operators.staging import common_columns
 from curbside.plans.warehouse import Warehouse, replace_files
 from curbside.sources.landing import Landing
 
@@ -47,6 +48,11 @@ class Selection:
     def refused(self) -> list[TripFile]:
         return [file for file in self.files if file.missing_columns]
 
+    @property
+    def problems(self) -> list[str]:
+        """A sentence for each refused file and each absent fleet."""
+        return [*map(_refusal, self.refused), *(f"No {name} file for {self.month}" for name in self.absent_fleets)]
+
     def log_problems(self) -> None:
         for name in self.absent_fleets:
             log.error("No %s file for %s", name, self.month)
@@ -99,14 +105,17 @@ def load_raw(
 
 def load_files(warehouse: Warehouse, landing: Landing, files: Sequence[TripFile]) -> None:
     """Store the rows of files that have passed their check."""
-    rows = {fleet: landing.read(fleet, _names(files, fleet)) for fleet in FLEETS}
+    rows = {fleet: landing.read(fleet, file_names(files, fleet)) for fleet in FLEETS}
     store_raw(warehouse, rows, {file.file_key for file in files})
 
 
 def store_raw(warehouse: Warehouse, rows: Mapping[Fleet, DataFrame], file_keys: Collection[int]) -> None:
     """Replace the stored rows of some files, even by none. Each fleet is one scan and write, with no shuffle."""
+    holders = (*warehouse.raw.values(), warehouse.fact)
+    known = {int(partition["file_key"]) for table in holders for partition in table.partitions()}
     with warehouse.progress.update() as progress:
         progress.files_awaiting_fact.update(file_keys)
+        progress.files_awaiting_merge.update(known.intersection(file_keys))
     writes = [
         partial(replace_files, warehouse.raw[fleet], with_lineage(raw), file_keys) for fleet, raw in rows.items()
     ]
@@ -139,13 +148,22 @@ class LandingProfile:
 
 
 def profile_landing(landing: Landing, preview_rows: int = 5) -> LandingProfile:
-    """Look at every trip file before loading, whether or not its columns will do."""
+    """Look at every trip file before loading, whether or not its columns will do. No value is cleaned.
+
+    The counts read only the file names. Each preview is a scan of its own that stops after its few rows.
+    """
     files = list_files(landing)
-    rows = union_all(landing.read(fleet, _names(files, fleet)) for fleet in FLEETS)
-    return LandingProfile(file_profiles(landing.files(), rows), file_previews(rows, preview_rows))
+
+    def rows(fleet: Fleet, names: Sequence[str]) -> DataFrame:
+        return common_columns(landing.read_published(fleet, names), fleet)
+
+    profiles = file_profiles(landing.files(), union_all(rows(fleet, file_names(files, fleet)) for fleet in FLEETS))
+    heads = [rows(fleet, [name]).limit(preview_rows) for fleet in FLEETS for name in file_names(files, fleet)]
+    return LandingProfile(profiles, file_previews(union_all(heads or [rows(FLEETS[0], [])]), profiles))
 
 
-def _names(files: Sequence[TripFile], fleet: Fleet) -> list[str]:
+def file_names(files: Sequence[TripFile], fleet: Fleet) -> list[str]:
+    """The names of one fleet's files."""
     return [file.source_file for file in files if file.taxi_type == fleet.name]
 
 

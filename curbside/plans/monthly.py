@@ -2,22 +2,24 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from enum import Enum, auto
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from curbside.errors import MissingMonthError
+from curbside.errors import MissingMonthError, SourceSchemaError
 from curbside.execution import concurrently, local_frame, with_retries
 from curbside.fleets import FLEETS
 from curbside.functions.calendar import month_range
 from curbside.operators.quality import valid_trips
 from curbside.plans.checks import CheckReport, check_warehouse
-from curbside.plans.fact_table import extend_fact, last_run, latest_pickup, unstored_trips
-from curbside.plans.loading import TripFile, list_files, load_files, select_files
+from curbside.plans.fact_table import extend_fact, last_run, latest_pickup, recover_fact, unstored_trips
+from curbside.plans.loading import Selection, TripFile, file_names, list_files, load_files, select_files
 from curbside.plans.publishing import catch_up, load_zones
 from curbside.plans.warehouse import Warehouse, read_files
 from curbside.sources.landing import Landing
@@ -26,6 +28,10 @@ log = logging.getLogger(__name__)
 
 BUILT = "built"
 MISSING_FILE = "missing_file"
+REFUSED = "refused"
+
+_AUDIT_SCHEMA = """run_month string, status string, raw_rows bigint, appended_trips bigint,
+    fact_rows bigint, skipped_trips bigint, latest_pickup timestamp_ntz"""
 
 
 class Step(Enum):
@@ -33,6 +39,8 @@ class Step(Enum):
 
     RAW_LOADED = auto()
     FACT_EXTENDED = auto()
+    # All that the run changes has been changed, and only its record is still to be written.
+    FINISHED = auto()
 
 
 # Told of each step of each month. It may raise to stop the job there.
@@ -41,7 +49,10 @@ StepListener = Callable[[str, Step], None]
 
 @dataclass(frozen=True)
 class MonthAudit:
-    """What one month's run loaded, and the state of the fact after it. `skipped_trips` is cumulative."""
+    """What one month's run loaded, and the state of the fact after it. `skipped_trips` is cumulative.
+
+    A run that was not built has no `check_failures`, and its `problems` say why.
+    """
 
     run_month: str
     status: str
@@ -50,6 +61,13 @@ class MonthAudit:
     fact_rows: int
     skipped_trips: int
     latest_pickup: datetime | None
+    check_failures: int | None = 0
+    problems: str = ""
+
+    def raise_unless_built(self) -> None:
+        if self.status != BUILT:
+            error = SourceSchemaError if self.status == REFUSED else MissingMonthError
+            raise error(f"Nothing was published for {self.run_month}: {self.problems}")
 
     def to_record(self) -> dict[str, Any]:
         return asdict(self) | {"latest_pickup": self.latest_pickup and self.latest_pickup.isoformat()}
@@ -62,27 +80,35 @@ class MonthAudit:
 
 @dataclass(frozen=True)
 class RunReport:
-    """The audit of each month in a job, and the checks that followed publishing."""
+    """The audit of each month in a job, and the latest checks; there are none if nothing was ever published."""
 
     months: Sequence[MonthAudit]
     checks: CheckReport
 
+    def raise_for_failures(self) -> None:
+        """Fail if a month was refused or lacked a fleet, or if the latest checks found violations."""
+        for audit in self.months:
+            audit.raise_unless_built()
+        self.checks.raise_for_failures()
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        schema = """run_month string, status string, raw_rows bigint, appended_trips bigint,
-            fact_rows bigint, skipped_trips bigint, latest_pickup timestamp_ntz"""
-        return local_frame(spark, map(astuple, self.months), schema)
+        names = StructType.fromDDL(_AUDIT_SCHEMA).names
+        return local_frame(spark, ([getattr(audit, name) for name in names] for audit in self.months), _AUDIT_SCHEMA)
 
 
-def run_month(warehouse: Warehouse, landing: Landing, zone_lookup: DataFrame, month: str) -> RunReport:
-    """Load a month of both fleets, extend the fact, bring the other tables up to date and check them.
+def run_month(
+    warehouse: Warehouse, landing: Landing, zone_lookup: DataFrame, month: str, accept_empty_files: bool = False
+) -> RunReport:
+    """Load a month of both fleets and the zones, extend the fact, update the other tables and check them.
 
-    Apart from the checks, the work follows the size of the month and not of the warehouse. If either
-    fleet has no rows the run fails and no published table changes. Repeating a run changes nothing.
+    Apart from the checks, the work follows the size of the month and not of the warehouse. If a file lacks a
+    column or a fleet has no rows, the run fails and no published table changes; with `accept_empty_files`,
+    a file without rows will do. Repeating a run changes nothing.
     """
-    audit = _ingest_month(warehouse, landing, with_retries(lambda: list_files(landing)), month)
-    if audit.status == MISSING_FILE:
-        raise MissingMonthError(f"Not every fleet has rows for {month}; nothing was published")
-    return RunReport([audit], _publish(warehouse, zone_lookup))
+    runner = _Runner(warehouse, landing, zone_lookup, accept_empty_files)
+    audit = runner.run(month)
+    audit.raise_unless_built()
+    return RunReport([audit], runner.latest_checks())
 
 
 def backfill(
@@ -92,96 +118,118 @@ def backfill(
     first_month: str,
     last_month: str,
     on_step: StepListener | None = None,
+    accept_empty_files: bool = False,
 ) -> RunReport:
-    """Run the months of a range in order, leaving out those that the warehouse has already completed.
+    """Make a whole monthly run for each month of a range in order, carrying on after those that fail.
 
-    Each month depends on the cutoff that the one before leaves, so raw tables and fact advance month
-    by month. The other tables depend only on the final state and are published once, at the end.
+    A month is recorded only once it is published and checked, and a recorded month is not run again
+    unless it had failed and its files have been mended since.
     """
-    months = month_range(first_month, last_month)
-    files = with_retries(lambda: list_files(landing))
-    recorded = map(MonthAudit.from_record, warehouse.progress.read().completed_months.values())
-    settled = {audit.run_month: audit for audit in recorded if not _can_be_built_now(audit, files)}
-    audits = [settled.get(month) or _ingest_month(warehouse, landing, files, month, on_step) for month in months]
-    return RunReport(audits, _publish(warehouse, zone_lookup))
-
-
-def _can_be_built_now(audit: MonthAudit, files: Sequence[TripFile]) -> bool:
-    """Whether a month lacked a fleet when it was run, and every fleet has a sound file for it by now."""
-    fleets = {file.taxi_type for file in select_files(files, month=audit.run_month).accepted}
-    return audit.status == MISSING_FILE and len(fleets) == len(FLEETS)
-
-
-def _ingest_month(
-    warehouse: Warehouse,
-    landing: Landing,
-    files: Sequence[TripFile],
-    month: str,
-    on_step: StepListener | None = None,
-) -> MonthAudit:
-    """Take one month into the raw tables and, if both fleets have rows, all waiting files into the fact."""
-    with warehouse.progress.update() as progress:
-        earlier_runs = progress.started_months.setdefault(month, last_run(warehouse.fact))
-
-    selection = select_files(files, month=month)
-    selection.log_problems()
-    with_retries(lambda: load_files(warehouse, landing, selection.accepted))
-    if on_step:
-        on_step(month, Step.RAW_LOADED)
-
-    rows_by_fleet = with_retries(lambda: _rows_by_fleet(warehouse, selection.accepted))
-    is_complete = len(rows_by_fleet) == len(FLEETS)
-    waiting = warehouse.progress.read().files_awaiting_fact
-    skipped = with_retries(lambda: _offer_to_fact(warehouse, waiting, is_complete))
-    if on_step and is_complete:
-        on_step(month, Step.FACT_EXTENDED)
-
-    appended, fact_rows, latest = with_retries(lambda: _measure_fact(warehouse, earlier_runs))
-    with warehouse.progress.update() as progress:
-        if is_complete:
-            progress.mark_in_fact(waiting, skipped)
+    runner = _Runner(warehouse, landing, zone_lookup, accept_empty_files, on_step)
+    audits = [runner.settled(month) or runner.run(month) for month in month_range(first_month, last_month)]
+    return RunReport(audits, runner.latest_checks())
+
+
+@dataclass
+class _Runner:
+    """Runs months against one listing of the landing area. Every step is repeatable, and is retried twice."""
+
+    warehouse: Warehouse
+    landing: Landing
+    zone_lookup: DataFrame
+    accept_empty_files: bool
+    on_step: StepListener | None = None
+    checks: CheckReport | None = None
+
+    def settled(self, month: str) -> MonthAudit | None:
+        """The month's recorded audit, unless it had failed and could be built now."""
+        record = self.warehouse.progress.read().completed_months.get(month)
+        if record and (record["status"] == BUILT or self._problems(select_files(self._files, month=month))):
+            return MonthAudit.from_record(record)
+        return None
+
+    def run(self, month: str) -> MonthAudit:
+        """Load the month's sound files and, if nothing is amiss, publish everything that is waiting."""
+        warehouse = self.warehouse
+        recover_fact(warehouse)
+        with warehouse.progress.update() as progress:
+            earlier_runs = progress.started_months.setdefault(month, last_run(warehouse.fact))
+
+        selection = select_files(self._files, month=month)
+        problems, _ = self._steps(
+            lambda: self._problems(selection), lambda: load_files(warehouse, self.landing, selection.accepted)
+        )
+        self._reached(month, Step.RAW_LOADED)
+        if problems:
+            log.error("Nothing is published for %s: %s", month, "; ".join(problems))
+            with_retries(self._count_waiting_trips)
         else:
-            progress.count_skipped(waiting, skipped)
-        audit = MonthAudit(
-            run_month=month,
-            status=BUILT if is_complete else MISSING_FILE,
-            raw_rows=sum(rows_by_fleet.values()),
-            appended_trips=appended,
-            fact_rows=fact_rows,
-            skipped_trips=sum(progress.skipped_trips.values()),
-            latest_pickup=latest,
+            self._publish(month)
+
+        loaded = warehouse.raw_rows({file.file_key for file in selection.accepted})
+        check_failures, raw_rows, (appended, fact_rows), latest = self._steps(
+            lambda: None if problems else self._check().failures,
+            loaded.count,
+            warehouse.fact.read().agg(F.count_if(F.col("load_run") > earlier_runs), F.count("*")).first,
+            lambda: latest_pickup(warehouse.fact),
         )
-        progress.completed_months[month] = audit.to_record()
-        del progress.started_months[month]
-    log.info("%s", audit)
-    return audit
-
-
-def _rows_by_fleet(warehouse: Warehouse, files: Sequence[TripFile]) -> dict[str, int]:
-    stored = warehouse.raw_rows({file.file_key for file in files})
-    return dict(stored.groupBy("taxi_type").count().take(len(FLEETS)))
-
-
-def _offer_to_fact(warehouse: Warehouse, file_keys: set[int], append: bool) -> dict[int, int]:
-    """Per file, the clean trips that are still outside the fact after appending, or without doing so."""
-    raw = warehouse.raw_rows(file_keys)
-    if append:
-        return extend_fact(warehouse, raw, file_keys).skipped_by_file
-    return unstored_trips(valid_trips(raw, warehouse.rules), read_files(warehouse.fact, file_keys))
+        self._reached(month, Step.FINISHED)
+        with warehouse.progress.update() as progress:
+            status = REFUSED if selection.refused else MISSING_FILE if problems else BUILT
+            skipped = sum(progress.skipped_trips.values())
+            audit = MonthAudit(
+                month, status, raw_rows, appended, fact_rows, skipped, latest, check_failures, "; ".join(problems)
+            )
+            progress.completed_months[month] = audit.to_record()
+            del progress.started_months[month]
+        log.info("%s", audit)
+        return audit
+
+    def latest_checks(self) -> CheckReport:
+        """The checks of the last month that was built, or new ones if this job has built none."""
+        if self.checks is None and not self.warehouse.absent_tables():
+            with_retries(self._check)
+        return self.checks or CheckReport([])
+
+    def _problems(self, selection: Selection) -> list[str]:
+        """Why these files cannot be published; nothing if they can."""
+        if selection.problems or self.accept_empty_files:
+            return selection.problems
+        rows = {fleet.name: self.landing.read(fleet, file_names(selection.files, fleet)) for fleet in FLEETS}
+        return [f"No {name} rows for {selection.month}" for name, trips in rows.items() if trips.isEmpty()]
+
+    def _publish(self, month: str) -> None:
+        warehouse = self.warehouse
+        waiting = warehouse.progress.read().files_awaiting_fact
+        with_retries(lambda: load_zones(warehouse, self.zone_lookup))
+        run = with_retries(lambda: extend_fact(warehouse, warehouse.raw_rows(waiting), waiting))
+        self._reached(month, Step.FACT_EXTENDED)
+        with warehouse.progress.update() as progress:
+            progress.mark_in_fact(waiting, run.skipped_by_file)
+        if progress.files_awaiting_merge:
+            log.warning("%d reloaded files still await their correction", len(progress.files_awaiting_merge))
+        with_retries(lambda: catch_up(warehouse))
+
+    def _count_waiting_trips(self) -> None:
+        """Count as skipped the clean trips of the files that have to wait for a later run."""
+        warehouse = self.warehouse
+        waiting = warehouse.progress.read().files_awaiting_fact
+        valid = valid_trips(warehouse.raw_rows(waiting), warehouse.rules)
+        skipped = unstored_trips(valid, read_files(warehouse.fact, waiting))
+        with warehouse.progress.update() as progress:
+            progress.count_skipped(waiting, skipped)
 
+    def _check(self) -> CheckReport:
+        self.checks = check_warehouse(self.warehouse, self.zone_lookup)
+        return self.checks
 
-def _measure_fact(warehouse: Warehouse, earlier_runs: int) -> tuple[int, int, datetime | None]:
-    """The trips added since a run, all trips, and the latest pickup. The counts read no data column."""
-    fact = warehouse.fact
-    (appended, total), latest = concurrently(
-        warehouse.spark,
-        lambda: fact.read().agg(F.count_if(F.col("load_run") > earlier_runs), F.count("*")).first(),
-        lambda: latest_pickup(fact),
-    )
-    return appended, total, latest
+    def _steps(self, *steps: Callable[[], Any]) -> list[Any]:
+        return concurrently(self.warehouse.spark, *(lambda step=step: with_retries(step) for step in steps))
 
+    def _reached(self, month: str, step: Step) -> None:
+        if self.on_step:
+            self.on_step(month, step)
 
-def _publish(warehouse: Warehouse, zone_lookup: DataFrame) -> CheckReport:
-    with_retries(lambda: load_zones(warehouse, zone_lookup))
-    with_retries(lambda: catch_up(warehouse))
-    return with_retries(lambda: check_warehouse(warehouse, zone_lookup))
+    @cached_property
+    def _files(self) -> list[TripFile]:
+        return with_retries(lambda: list_files(self.landing))

@@ -21,6 +21,10 @@ class Progress:
 
     files_awaiting_fact: set[int] = field(default_factory=set)
     files_awaiting_audit: set[int] = field(default_factory=set)
+    # Files whose stored rows were replaced. Appending cannot correct their trips; only a merge or a rebuild can.
+    files_awaiting_merge: set[int] = field(default_factory=set)
+    # While the fact is being swapped for a rewritten copy, the name under which the earlier one is set aside.
+    fact_backup: str | None = None
     # The aggregate marts are out of date for the listed pickup dates and for all from `stale_from` on.
     stale_dates: set[str] = field(default_factory=set)
     stale_from: str | None = None

@@ -13,7 +13,7 @@ from curbside.operators import quality
 from curbside.operators.dimensions import dim_date, dim_zone
 from curbside.operators.marts import agg_daily_zone, agg_hourly_demand
 from curbside.plans.checks import ZONE_LOOKUP_CHECKS, run_checks
-from curbside.plans.fact_table import rebuild_fact
+from curbside.plans.fact_table import rebuild_fact, recover_fact
 from curbside.plans.progress import Progress
 from curbside.plans.warehouse import Warehouse, replace_files
 from curbside.sources.table import Partition, Table
@@ -38,6 +38,7 @@ def build_warehouse(warehouse: Warehouse, raw: DataFrame, zone_lookup: DataFrame
     )
     with warehouse.progress.update() as progress:
         progress.files_awaiting_fact.clear()
+        progress.files_awaiting_merge.clear()
         progress.files_awaiting_audit.clear()
 
 
@@ -92,6 +93,7 @@ def write_audit_tables(warehouse: Warehouse, raw: DataFrame, file_keys: Collecti
 
 def refresh_marts(warehouse: Warehouse) -> None:
     """Recompute the pickup dates that are out of date in both aggregate marts."""
+    recover_fact(warehouse)
     progress = warehouse.progress.read()
     if not progress.stale_dates and progress.stale_from is None:
         return

@@ -6,9 +6,11 @@ added a trip, which lets a run appear at once, and like the marts by pickup mont
 """
 
 from collections.abc import Collection
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbside.errors import MissingTableError
 from curbside.execution import union_all
 from curbside.fleets import FLEETS
 from curbside.functions.numeric import MONEY_TOTAL
@@ -113,8 +115,19 @@ class Warehouse:
         """The stored raw rows of both fleets, or of some of their files."""
         return union_all(read_files(table, file_keys) for table in self.raw.values())
 
+    def absent_tables(self) -> list[str]:
+        """The published tables that are not in storage. Jobs that write treat them as empty."""
+        return [table.name for table in self.published_tables if not table.location.exists()]
+
+    def require_published(self) -> Self:
+        """Refuse a warehouse that lacks a table, which a reader would mistake for one without trips."""
+        if absent := self.absent_tables():
+            raise MissingTableError(f"{self.fact.folder.uri} has no {', '.join(absent)}")
+        return self
+
     def relations(self) -> dict[str, DataFrame]:
-        """The published tables as they stand, and the staging views over the raw tables, by name."""
+        """The published tables, which must exist, and the staging views over the raw tables, by name."""
+        self.require_published()
         tables = {table.name: table.read() for table in self.published_tables}
         return tables | staging_views(self.raw_rows(), self.rules)
 

@@ -43,6 +43,11 @@ def profile_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.files
 
 
+def preview_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows of every trip file just as they were published, beside the whole file's row count."""
+    return loading.profile_landing(ListedLanding(Dataset(spark, data_dir))).previews
+
+
 def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every sound file of both fleets, and report what each file stored."""
     warehouse = scratch_warehouse(spark)

@@ -4,9 +4,10 @@ import logging
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbside.errors import CurbsideError, MissingMonthError
-from curbside.execution import concurrently
+from curbside.execution import local_frame
 from curbside.functions.files import file_month
 from curbside.operators import marts
 from curbside.operators.audits import mart_coverage
@@ -15,13 +16,22 @@ from curbside.plans.fact_table import extend_fact, rebuild_fact
 from curbside.plans.views import TripViews
 from curbside.plans.warehouse import Warehouse, scratch_warehouse
 from curbside.sources.dataset import Dataset
-from curbside.sources.landing import TableLanding
+from curbside.sources.landing import ReissuedLanding, TableLanding
 from curbside.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 FIRST_MONTH, LAST_MONTH = "2025-01", "2025-12"
 
+# The tables whose trips a schedule reports after each month, with the name of each figure.
+_SCHEDULE_SIZES = {
+    "fact_trips": "fact_rows",
+    "rejected_trips": "rejected_rows",
+    "agg_daily_zone": "daily_mart_trips",
+    "agg_hourly_demand": "hourly_mart_trips",
+    "dq_summary": "audited_rows",
+}
+
 
 def agg_daily_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue, fares, tips, distance, duration and congestion-fee trips per day, fleet and zone."""
@@ -93,30 +103,49 @@ def resume_backfill_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_coverage(warehouse.fact.read(), warehouse.daily.read(), warehouse.hourly.read())
 
 
+def run_landing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the year over the landing area with its reissues, and size up the stored tables after each month.
+
+    A month with a file that lacks a column is refused, and its sound files wait for the next month that is built.
+    """
+    warehouse, dataset = scratch_warehouse(spark), Dataset(spark, data_dir)
+    sizes: dict[str, list[int]] = {}
+
+    def measure(month: str, step: monthly.Step) -> None:
+        if step is monthly.Step.FINISHED:
+            totals = warehouse.control_totals().where(F.col("table_name").isin(*_SCHEDULE_SIZES))
+            trips = dict(totals.select("table_name", "trips").collect())
+            sizes[month] = [warehouse.raw_rows().count(), *(trips[table] for table in _SCHEDULE_SIZES)]
+
+    inputs = (warehouse, ReissuedLanding(dataset), dataset.zone_lookup())
+    report = monthly.backfill(*inputs, FIRST_MONTH, LAST_MONTH, measure, accept_empty_files=True)
+    try:
+        report.raise_for_failures()
+    except CurbsideError as error:
+        log.error("The schedule ended with failures. %s", error)
+    rows = [(run.run_month, run.status, *sizes[run.run_month], run.check_failures) for run in report.months]
+    counts = ", ".join(f"{name} bigint" for name in ("raw_rows", *_SCHEDULE_SIZES.values(), "check_failures"))
+    return local_frame(spark, rows, f"run_month string, status string, {counts}")
+
+
 def upsert_fact_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge republished files into a stored fact, and list the trips inserted, updated and deleted."""
     warehouse, dataset = scratch_warehouse(spark), Dataset(spark, data_dir)
-    _, editions = concurrently(
-        spark,
-        lambda: rebuild_fact(warehouse, dataset.raw()),
-        lambda: corrections.apply_reissues(warehouse, dataset),
-    )
+    loading.load_raw(warehouse, TableLanding(dataset), strict=True)
+    rebuild_fact(warehouse, warehouse.raw_rows())
+
+    editions = corrections.apply_reissues(warehouse, dataset)
     return corrections.merge_files(warehouse, corrections.replaced_files(editions))
 
 
 def refresh_marts_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored marts up to date for the dates that republished files affect; return the daily mart."""
     warehouse, dataset = scratch_warehouse(spark), Dataset(spark, data_dir)
-    *_, editions = concurrently(
-        spark,
-        lambda: rebuild_fact(warehouse, dataset.raw()),
-        lambda: publishing.load_zones(warehouse, dataset.zone_lookup()),
-        lambda: corrections.apply_reissues(warehouse, dataset),
-    )
-    publishing.refresh_marts(warehouse)
+    loading.load_raw(warehouse, TableLanding(dataset), strict=True)
+    publishing.build_warehouse(warehouse, warehouse.raw_rows(), dataset.zone_lookup())
 
-    corrections.merge_files(warehouse, corrections.replaced_files(editions))
-    publishing.refresh_marts(warehouse)
+    corrections.apply_reissues(warehouse, dataset)
+    corrections.correct_warehouse(warehouse)
     return warehouse.daily.content()
 
 

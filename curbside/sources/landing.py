@@ -1,11 +1,11 @@
 """Landing areas: the places from which monthly trip files are loaded."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.execution import local_frame, union_all
-from curbside.fleets import FLEETS, Fleet
+from curbside.execution import collect_bounded, local_frame, union_all
+from curbside.fleets import FLEET_NAMES, FLEETS, Fleet
 from curbside.functions.files import FILE_SUFFIX
-from curbside.operators.catalog import trip_files
+from curbside.functions.lookup import lookup
+from curbside.operators.catalog import FILE_IDENTITY, trip_files
 from curbside.operators.staging import raw_trips
 from curbside.sources.dataset import FILE_COLUMNS_TYPE, Dataset
 from curbside.sources.filesystem import Location
@@ -26,18 +27,24 @@ log = logging.getLogger(__name__)
 _FOOTER_READERS = 16
 
 
-class Landing(Protocol):
+class Landing(ABC):
     """What the loader needs to know about a landing area."""
 
+    @abstractmethod
     def files(self) -> DataFrame:
         """One row per trip file: `taxi_type`, `source_file` and `file_columns`, null if unreadable."""
 
+    @abstractmethod
+    def read_published(self, fleet: Fleet, names: Sequence[str]) -> DataFrame:
+        """The rows of the named files of one fleet, in its own layout and with their `source_file`."""
+
     def read(self, fleet: Fleet, names: Sequence[str]) -> DataFrame:
-        """The rows of the named files of one fleet, in raw form."""
+        """The same rows in raw form."""
+        return raw_trips(self.read_published(fleet, names), fleet)
 
 
 @dataclass(frozen=True)
-class FolderLanding:
+class FolderLanding(Landing):
     """Parquet files as the fleets publish them, in the folders `yellow` and `green` under `root`.
 
     For other folder names, let `root` end in a pattern such as `{fleet}_trips`.
@@ -55,14 +62,14 @@ class FolderLanding:
         schema = f"taxi_type string, source_file string, file_columns {FILE_COLUMNS_TYPE}"
         return local_frame(self.spark, rows, schema)
 
-    def read(self, fleet: Fleet, names: Sequence[str]) -> DataFrame:
+    def read_published(self, fleet: Fleet, names: Sequence[str]) -> DataFrame:
         """Files differ in column order and number types, so each layout is read as it is and then cast."""
         layouts: dict[StructType, list[str]] = {}
         for name in names:
             if (schema := self._schemas[fleet, name]) is not None:
                 layouts.setdefault(schema, []).append(self._location(fleet, name).pattern)
         scans = layouts or {StructType.fromDDL(fleet.table_schema): []}
-        return raw_trips(union_all(self._scan(fleet, *layout) for layout in scans.items()), fleet)
+        return union_all(self._scan(fleet, *layout) for layout in scans.items())
 
     def _scan(self, fleet: Fleet, schema: StructType, paths: Sequence[str]) -> DataFrame:
         declared = StructType([field for field in schema if field.name in fleet.file_columns])
@@ -92,7 +99,7 @@ class FolderLanding:
 
 
 @dataclass(frozen=True)
-class TableLanding:
+class TableLanding(Landing):
     """Files that were gathered into one table per fleet. A file is known by its rows' `source_file`."""
 
     dataset: Dataset
@@ -100,8 +107,8 @@ class TableLanding:
     def files(self) -> DataFrame:
         return union_all(self._files_of(fleet) for fleet in FLEETS)
 
-    def read(self, fleet: Fleet, names: Sequence[str]) -> DataFrame:
-        return raw_trips(self.dataset.trips(fleet).where(F.col("source_file").isin(list(names))), fleet)
+    def read_published(self, fleet: Fleet, names: Sequence[str]) -> DataFrame:
+        return self.dataset.trips(fleet).where(F.col("source_file").isin(list(names)))
 
     def _files_of(self, fleet: Fleet) -> DataFrame:
         """Every file has the columns of its table, which keeps their names in lower case."""
@@ -123,6 +130,32 @@ class ListedLanding(TableLanding):
         return trip_files(self.dataset.source_files())
 
 
+class ReissuedLanding(ListedLanding):
+    """The listed landing area as it is now: each file's last reissue, sound or not, replaces or adds it."""
+
+    def files(self) -> DataFrame:
+        reissued = self._last_reissues.drop("reissue_id")
+        return super().files().join(reissued, FILE_IDENTITY, "left_anti").unionByName(reissued)
+
+    def read_published(self, fleet: Fleet, names: Sequence[str]) -> DataFrame:
+        reissued = {self._reissue_ids[key]: name for name in names if (key := (fleet.name, name)) in self._reissue_ids}
+        first = super().read_published(fleet, [name for name in names if name not in reissued.values()])
+        later = self.dataset.reissued_trips(fleet).where(F.col("reissue_id").isin(list(reissued)))
+        named = later.withColumn("source_file", lookup(F.col("reissue_id"), reissued).cast("string"))
+        return first.unionByName(named.drop("reissue_id"))
+
+    @cached_property
+    def _last_reissues(self) -> DataFrame:
+        reissues = self.dataset.file_reissues().where(F.col("taxi_type").isin(*FLEET_NAMES))
+        last = F.max_by(F.struct("reissue_id", "file_columns"), F.struct("arrived_at", "reissue_id"))
+        return reissues.groupBy(*FILE_IDENTITY).agg(last.alias("last")).select(*FILE_IDENTITY, "last.*")
+
+    @cached_property
+    def _reissue_ids(self) -> dict[tuple[str, str], int]:
+        editions = collect_bounded(self._last_reissues.drop("file_columns"), "reissued files")
+        return {(fleet, name): reissue_id for fleet, name, reissue_id in editions}
+
+
 def _described(schema: StructType) -> list[dict[str, str]]:
     return [{"col_name": field.name, "col_type": field.dataType.simpleString()} for field in schema]
 

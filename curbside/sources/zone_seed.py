@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.errors import SourceSchemaError
+
 _SEED_SCHEMA = "LocationID bigint, Borough string, Zone string, service_zone string"
 
 # RFC 4180: inner quotes are doubled, and quoted text may hold line breaks.
@@ -17,7 +19,12 @@ _CSV_OPTIONS = {
 
 
 def read_zone_seed(spark: SparkSession, path: str) -> DataFrame:
-    """Read the seed as a zone lookup. A wrong header or malformed row fails; empty text becomes null."""
+    """Read the seed as a zone lookup. A wrong header or malformed row fails; empty text becomes null.
+
+    A seed with a NUL character is refused, because the CSV reader would silently drop it.
+    """
+    if not spark.read.text(path).where(F.col("value").contains("\0")).isEmpty():
+        raise SourceSchemaError(f"The zone list {path} contains a NUL character")
     seed = spark.read.csv(path, _SEED_SCHEMA, lineSep=_line_end(spark, path), **_CSV_OPTIONS)
     texts = [F.nullif(name, F.lit("")).alias(name.lower()) for name in ("Borough", "Zone", "service_zone")]
     return seed.select(F.col("LocationID").alias("locationid"), *texts)

@@ -5,7 +5,7 @@ import pytest
 from curbside.cli import main
 from curbside.fleets import GREEN, YELLOW
 from curbside.session import TUNING_DEFAULTS, build_session
-from tests.builders import land, trip
+from tests.builders import land, published_file, trip
 
 
 def test_from_landing_files_to_a_corrected_report(spark, warehouse, tmp_path, capsys):
@@ -35,6 +35,31 @@ def test_from_landing_files_to_a_corrected_report(spark, warehouse, tmp_path, ca
     assert {row.taxi_type: row.trips for row in shares} == {"yellow": 2, "green": 1}
 
 
+@pytest.fixture
+def seed(tmp_path):
+    path = tmp_path / "zones.csv"
+    path.write_text("LocationID,Borough,Zone,service_zone\n1,Northbank,Mill Quay,Core\n")
+    return str(path)
+
+
+@pytest.mark.parametrize("command", ["check", "report", "dashboard", "analyse zone_flow_rank", "train tip", "sql SET"])
+def test_readers_refuse_an_absent_warehouse(spark, tmp_path, seed, caplog, command):
+    options = ["--zones", seed] if command == "check" else ["--output", str(tmp_path / "output")]
+    assert main([*command.split(), *options, "--warehouse", str(tmp_path / "absent")], spark) == 1
+    assert "has no fact_trips" in caplog.text
+
+
+def test_a_backfill_fails_after_refusing_a_file_but_carries_on(spark, warehouse, tmp_path, seed, caplog):
+    for month in ("2025-03", "2025-04"):
+        land(tmp_path, YELLOW, month, [trip(f"{month}-04 10:00")])
+    land(tmp_path, GREEN, "2025-03", published_file(GREEN, [trip(fleet="green")]).drop_columns("VendorID"))
+    land(tmp_path, GREEN, "2025-04", [])
+    options = ["--landing", str(tmp_path), "--zones", seed, "--warehouse", warehouse.fact.folder.uri]
+    assert main(["backfill", "2025-03", "2025-04", "--accept-empty-files", *options], spark) == 1
+    assert "lacks VendorID" in caplog.records[-1].message
+    assert warehouse.require_published().fact.read().count() == 2
+
+
 def test_a_query_is_shown_and_written(spark, sample_dir, tmp_path, capsys):
     assert main(["query", "market_share", "--tables", sample_dir, "--output", str(tmp_path)], spark) == 0
     assert "yellow" in capsys.readouterr().out

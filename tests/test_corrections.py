@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from curbside.fleets import FLEET_NAMES, YELLOW
+from curbside.operators.fact import FACT_COLUMNS, fact_trips
+from curbside.operators.quality import valid_trips
 from curbside.plans.corrections import apply_reissues, correct_warehouse
 from curbside.plans.loading import load_raw
 from curbside.plans.publishing import build_warehouse, refresh_marts
@@ -59,6 +61,13 @@ def test_refreshed_mart_is_the_mart_of_the_republished_rows(spark, data_dir, tmp
     assert_matches_sql(refreshed, statement("agg_daily_zone"), write_republished(data_dir, tmp_path))
 
 
+@pytest.mark.parametrize("query", [queries.upsert_fact_corrections, queries.refresh_marts_after_reload])
+def test_the_corrected_fact_follows_from_the_stored_raw_tables(spark, warehouse, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(queries, "scratch_warehouse", lambda _: warehouse)
+    query(spark, odd_dir)
+    assert_same_rows(warehouse.fact.content(), fact_trips(valid_trips(warehouse.raw_rows())).select(*FACT_COLUMNS))
+
+
 def test_a_stopped_merge_can_be_finished_and_repeated(spark, warehouse, odd_dir, tmp_path, monkeypatch):
     dataset, republished = Dataset(spark, odd_dir), Dataset(spark, write_republished(odd_dir, tmp_path))
     rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))

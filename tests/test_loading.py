@@ -11,9 +11,10 @@ from curbside.errors import DataCheckError, MissingMonthError, SourceSchemaError
 from curbside.fleets import GREEN, YELLOW
 from curbside.plans.loading import load_raw, load_report, profile_landing
 from curbside.plans.publishing import load_zones
+from curbside.queries.loading import preview_source_files
 from curbside.sources.landing import FolderLanding
 from curbside.sources.zone_seed import read_zone_seed
-from tests.builders import land, published_file, trip
+from tests.builders import land, published_file, trip, write_dataset
 from tests.compare import assert_same_rows
 
 
@@ -112,6 +113,20 @@ def test_profile_counts_and_previews_sound_and_unsound_files(spark, root):
     assert [row.pickup_datetime.day for row in previewed] == [9, 8, 7, 6, 5]
 
 
+def test_previews_are_uncleaned_rows_of_listed_files(spark, tmp_path):
+    blanks = trip(fleet="green", fare_amount=float("nan"), store_and_fwd_flag="", tip_amount=0.125)
+    trips = [*(trip(vendorid=number) for number in range(9)), blanks, blanks, trip(file_month="unlisted")]
+    names = ["yellow/yellow_tripdata_2025-03", "green/green_tripdata_2025-03", "green/green_tripdata_2025-04"]
+    listing = [{"file_path": f"{name}.parquet", "file_columns": None} for name in names]
+    rows = preview_source_files(spark, write_dataset(tmp_path, trips, listing=listing)).collect()
+
+    expected = [("yellow", number, 9) for number in range(1, 6)] + [("green", 1, 2), ("green", 2, 2)]
+    assert_same_rows([(row.taxi_type, row.preview_row, row.row_count) for row in rows], expected)
+    assert len({row.vendor_id for row in rows if row.taxi_type == "yellow"}) == 5
+    green = next(row for row in rows if row.taxi_type == "green")
+    assert (str(green.fare_amount), green.store_and_fwd_flag, green.tip_amount) == ("nan", "", 0.125)
+
+
 def seed(spark, tmp_path, *lines, header="LocationID,Borough,Zone,service_zone", line_end="\r\n"):
     path = tmp_path / f"zones-{len(list(tmp_path.iterdir()))}.csv"
     path.write_bytes("".join(line + line_end for line in (header, *lines)).encode())
@@ -134,6 +149,11 @@ def test_a_seed_with_a_repeated_or_null_id_changes_nothing(spark, warehouse, tmp
     assert_same_rows(warehouse.zones.read(), [(7, "a", "b", "c")])
 
 
+def test_a_seed_with_a_nul_character_is_refused(spark, tmp_path):
+    with pytest.raises(SourceSchemaError, match="NUL"):
+        seed(spark, tmp_path, '1,"y\0",b,c')
+
+
 def test_a_seed_with_another_header_changes_nothing(spark, warehouse, tmp_path):
     load_zones(warehouse, seed(spark, tmp_path, "7,a,b,c"))
     with pytest.raises((PySparkException, Py4JJavaError)):

@@ -53,6 +53,13 @@ def test_scans_skip_the_columns_that_cannot_affect_the_result(plan_of, name, unr
     assert unread not in read
 
 
+def test_previews_are_cut_at_the_scan_and_counts_read_only_file_names(plan_of):
+    plan = plan_of("preview_source_files")
+    assert nodes(plan).count("LocalLimit") == lines(plan, "ReadSchema").count("fare_amount") > 0
+    assert "EqualTo(source_file,yellow_tripdata_2025-03.parquet)" in lines(plan, "PushedFilters")
+    assert "fare_amount" not in lines(plan_of("profile_source_files"), "ReadSchema")
+
+
 def test_dates_reach_the_scan_and_a_fleet_filter_drops_the_other_table(plan_of):
     plan = plan_of("filter_trips")
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2025-01-01" in lines(plan, "PushedFilters")
