@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.sources.scratch import materialize
+
 SALTS = 4096
 
 _DRAWS = 1 << 53
+_TEXT_TO_DIGEST_RATIO = 32
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -26,6 +29,24 @@ def keyed_rows(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.select(row_key(id_col, text_col), F.struct("*").alias("row"))
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def compact(digests: DataFrame) -> DataFrame:
+    """Gather shuffled rows of hashes, ids and counts into fewer partitions, though not fewer than there are cores.
+
+    The session's shuffle width is chosen for texts, and would scatter such rows over a multitude of tiny files.
+    """
+    cores = digests.sparkSession.sparkContext.defaultParallelism
+    return digests.coalesce(max(cores, shuffle_width(digests) // _TEXT_TO_DIGEST_RATIO))
+
+
+def store(digests: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` for such rows."""
+    return materialize(compact(digests), purpose)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join `table` to `rows`, of which any share may have the same value of `on`.
 

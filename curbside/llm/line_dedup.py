@@ -2,7 +2,7 @@
 
 Every window is hashed, the first occurrence of each hash in the whole corpus is found by a partial
 aggregate, and the lines that later occurrences cover are merged into ranges and cut out. Only hashes and
-positions are compared; the texts are shuffled at most once, to meet their ranges.
+positions are compared; the texts are shuffled once, to meet their ranges.
 
 Lines end at `\\n` and are compared without the white space around them. Blank lines belong to no window,
 but go when they lie inside a removed one. "First" means the smallest id, null ids last, then the hash of
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import WHITE_SPACE, bind, merge_ranges, total_length, windows
-from curbside.llm.frames import keyed_rows, keyed_texts, salted_join
+from curbside.llm.frames import keyed_rows, keyed_texts, salted_join, store
 from curbside.sources.scratch import materialize
 
 WINDOW_LINES = 3
@@ -62,7 +62,9 @@ def _stored_ranges(texts: DataFrame, window_lines: int) -> DataFrame:
     )
     later = salted_join(occurrences, repeated, "digest", spread_by="key").where(place != F.col("first"))
     covered = later.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    return materialize(covered.select("key", merge_ranges(F.col("ranges")).alias("removed")), "line-ranges")
+    ranges = store(covered.select("key", merge_ranges(F.col("ranges")).alias("removed")), "line-ranges")
+    # The ranges grow with the corpus and so are never broadcast. Hashing them spares the texts a sort.
+    return ranges.hint("shuffle_hash")
 
 
 def _numbered_lines(text: Column) -> Column:
