@@ -13,20 +13,18 @@ overlap nothing. Repeated documents get the same result, and repeated items coun
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.arrays import bind, merge_ranges, total_length, words_of
-from curbside.llm.frames import keyed_rows, keyed_texts, salted_join
+from curbside.llm.bloom import DEFAULT_SLOTS, BloomFilter
+from curbside.llm.frames import compact, keyed_rows, keyed_texts, salted_join, store
 from curbside.sources.scratch import materialize
 
 TOKEN = r"[a-z\p{L}\p{M}\p{N}]+"
 
-_BITS_PER_SEED = 3
-
 
 @dataclass(frozen=True)
 class SpacedSeeds:
@@ -41,7 +39,7 @@ class SpacedSeeds:
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
-    filter_slots: int = 1 << 21
+    filter_slots: int = DEFAULT_SLOTS
 
     def __post_init__(self) -> None:
         for length in range(self.min_words, self.window + 1):
@@ -77,7 +75,7 @@ def contamination_report(
     texts = keyed_texts(docs, id_col, text_col)
     found = _stored_overlaps(texts, benchmark, seeds or SpacedSeeds())
     overlaps = F.coalesce("overlaps", F.array())
-    return texts.join(found, "key", "left").select(
+    return compact(texts.select("key").join(found, "key", "left")).select(
         F.col("key.id").alias(id_col),
         F.col("overlaps").isNotNull().alias("contaminated"),
         total_length(overlaps).alias("n_overlap_words"),
@@ -93,26 +91,29 @@ def drop_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that overlap no item of the benchmark."""
+    """The rows that overlap no item of the benchmark. Leaks are rare, so most rows pass by without a shuffle."""
     found = _stored_overlaps(keyed_texts(docs, id_col, text_col), benchmark, seeds or SpacedSeeds())
-    return keyed_rows(docs, id_col, text_col).join(found, "key", "left_anti").select("row.*")
+    rows, leaks = keyed_rows(docs, id_col, text_col), BloomFilter(found, F.xxhash64("key"))
+    cleared = compact(leaks.passing(rows).join(found, "key", "left_anti"))
+    return leaks.failing(rows).unionByName(cleared).select("row.*")
 
 
 def _stored_overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    index = materialize(
+    index = store(
         _seed_rows(benchmark, "item_id", seeds)
         .groupBy("seed", F.col("context").alias("item_context"), "length")
         .agg(F.min("item_id").alias("item_id")),
         "benchmark-seeds",
     )
-    suspects = _passing_filter(_seed_rows(texts, "key", seeds).drop("length"), index, seeds.filter_slots)
+    known_seeds = BloomFilter(index, F.col("seed"), seeds.filter_slots)
+    suspects = known_seeds.passing(_seed_rows(texts, "key", seeds).drop("length"))
     hits = salted_join(materialize(suspects, "corpus-seeds"), index, "seed", spread_by="key")
     verified = hits.select("key", "item_id", F.explode(_overlap_around_hit(seeds)).alias("overlap"))
     per_document = verified.groupBy("key").agg(
         merge_ranges(F.collect_set("overlap")).alias("overlaps"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    return materialize(per_document, "benchmark-overlaps")
+    return store(per_document, "benchmark-overlaps")
 
 
 def _seed_rows(texts: DataFrame, owner: str, seeds: SpacedSeeds) -> DataFrame:
@@ -140,15 +141,6 @@ def _seed_rows(texts: DataFrame, owner: str, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
-def _passing_filter(rows: DataFrame, index: DataFrame, slots: int) -> DataFrame:
-    """The rows whose seed may be in the index: a seed's low bits choose a slot, its high bits three bits in it."""
-    slot = F.pmod("seed", F.lit(slots))
-    chosen = [F.expr(f"shiftleft(1L, int((seed >>> {58 - 6 * k}) & 63))") for k in range(_BITS_PER_SEED)]
-    bits = reduce(lambda one, other: one.bitwiseOR(other), chosen)
-    bloom = index.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
-    return rows.join(F.broadcast(bloom), (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits), "semi")
-
-
 def _overlap_around_hit(seeds: SpacedSeeds) -> Column:
     """An array with the range of words that the matching windows around a hit cover; null if there are none."""
     length = F.col("length")
