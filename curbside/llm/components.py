@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.sources.scratch import materialize
+from curbside.llm.frames import store
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -32,10 +32,10 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _stored_edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     edges = rows.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return materialize(edges.distinct(), "component-edges")
+    return store(edges.distinct(), "component-edges")
 
 
 def _stored_parents(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
     nodes = ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
-    return materialize(nodes.where(F.col("parent") < F.col("node")), "component-parents")
+    return store(nodes.where(F.col("parent") < F.col("node")), "component-parents")

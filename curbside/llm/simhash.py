@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from curbside.llm.components import component_roots
-from curbside.llm.frames import keyed_rows, keyed_texts, salted_join
+from curbside.llm.frames import compact, keyed_rows, keyed_texts, salted_join, store
 from curbside.llm.workers import Batches, map_batches, map_texts
 from curbside.sources.scratch import materialize
 
@@ -73,11 +73,10 @@ def near_duplicate_groups(
     """
     prints = _stored_fingerprints(docs, settings, id_col, text_col)
     groups = _stored_groups(prints, settings)
-    names = materialize(groups.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash-names")
-    named = groups.join(names, "root").select("fingerprint", "component_id")
-    return salted_join(prints, named, "fingerprint", spread_by="key").select(
-        F.col("key.id").alias(id_col), "fingerprint", "component_id"
-    )
+    names = groups.groupBy("root").agg(F.min("first.key.id").alias("component_id"))
+    named = salted_join(groups, names, "root", spread_by="fingerprint").select("fingerprint", "component_id")
+    labelled = salted_join(prints, named, "fingerprint", spread_by="key")
+    return compact(labelled.select(F.col("key.id").alias(id_col), "fingerprint", "component_id"))
 
 
 def drop_near_duplicates(
@@ -98,8 +97,8 @@ def link_fingerprints(distinct: DataFrame, settings: SimHash) -> DataFrame:
     """Links `(a, b)` that connect the values of `fingerprint` just as all pairs within the radius would."""
     members = _cell_members(distinct, settings)
     slices = F.ceil(F.count("*") / settings.tile_size).alias("slices")
-    cells = materialize(members.groupBy("cell").agg(slices), "simhash-cells")
-    tiles = materialize(
+    cells = store(members.groupBy("cell").agg(slices), "simhash-cells")
+    tiles = store(
         salted_join(members, cells, "cell", spread_by="fingerprint")
         .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), "slices").alias("slice"))
         .agg(F.collect_list("fingerprint").alias("tile")),
@@ -121,12 +120,10 @@ def _stored_fingerprints(docs: DataFrame, settings: SimHash, id_col: str, text_c
 def _stored_groups(prints: DataFrame, settings: SimHash) -> DataFrame:
     """Each distinct `fingerprint` with its first document and the `root` fingerprint of its group."""
     first = F.min(F.struct(F.col("key.id").isNull().alias("unnamed"), "key")).alias("first")
-    distinct = materialize(prints.groupBy("fingerprint").agg(first), "simhash-distinct")
+    distinct = store(prints.groupBy("fingerprint").agg(first), "simhash-distinct")
     roots = component_roots(link_fingerprints(distinct, settings)).withColumnRenamed("node", "fingerprint")
-    groups = distinct.join(roots, "fingerprint", "left").select(
-        "fingerprint", "first", F.col("first.key.id").alias("first_id"), F.coalesce("root", "fingerprint").alias("root")
-    )
-    return materialize(groups, "simhash-groups")
+    groups = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return store(groups, "simhash-groups")
 
 
 def _cell_members(distinct: DataFrame, settings: SimHash) -> DataFrame:
