@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from html import unescape
 from typing import NamedTuple
 
-UNMARKED, MAIN, ARTICLE = range(3)
+# The bits of a marking: within what a page marks as its main part, and within an article element.
+UNMARKED, MAIN, ARTICLE = 0, 1, 2
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = {
@@ -145,7 +146,7 @@ def _scope_inside(outer: _Scope, tag: str, source: str) -> _Scope:
     is_main = tag == "main" or attributes.get("role") == "main"
     marking = ARTICLE if tag == "article" else MAIN if is_main or hints & _MAIN_WORDS else UNMARKED
     # The header of an article holds its headline; that of a site does not.
-    byline = tag == "header" and outer.marking == ARTICLE
+    byline = tag == "header" and bool(outer.marking & ARTICLE)
     furniture = not byline and (tag in _FURNITURE or bool(hints & _FURNITURE_WORDS))
     hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return replace(
@@ -156,7 +157,7 @@ def _scope_inside(outer: _Scope, tag: str, source: str) -> _Scope:
         heading=tag in _HEADINGS or (outer.heading and tag not in _BLOCKS),
         furniture=(outer.furniture or furniture) and not is_main,
         byline=outer.byline or byline,
-        marking=max(outer.marking, marking),
+        marking=outer.marking | marking,
     )
 
 

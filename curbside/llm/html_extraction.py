@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from curbside.errors import CurbsideError
 from curbside.execution import collect_bounded, local_frame
 from curbside.llm.arrays import bind
-from curbside.llm.html_blocks import UNMARKED, text_blocks
+from curbside.llm.html_blocks import ARTICLE, MAIN, UNMARKED, text_blocks
 from curbside.llm.workers import map_texts
 from curbside.sources.scratch import materialize, scratch_folder
 
@@ -28,6 +28,8 @@ LABELLED_SCHEMA = (
     "content boolean"
 )
 
+_LEAST_MARKED_SHARE = 0.15
+
 _BLOCKS = """blocks array<struct<
     text: string, words: int, link_words: int, heading: boolean, furniture: boolean, marking: int>>"""
 
@@ -106,11 +108,25 @@ def _each_block(blocks: Column, use: Callable[[Column, list[Column]], Column]) -
 
     def describe(block: Column, at: Column, best_marking: Column) -> Column:
         # 1 in the page's most specifically marked part, -1 outside it, and 0 if the page marks none.
-        placement = F.when(best_marking == UNMARKED, 0).when(block["marking"] == best_marking, 1).otherwise(-1)
+        placement = F.when(best_marking == UNMARKED, 0).when(_is_marked(block, best_marking), 1).otherwise(-1)
         features = [block["furniture"], placement, block["heading"]]
         for one in (block, F.get(blocks, at - 1), F.get(blocks, at + 1)):
             features += [one["words"], F.try_divide(one["link_words"], one["words"])]
         return use(block, [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])
 
-    markings = F.transform(blocks, lambda block: F.when(block["furniture"], UNMARKED).otherwise(block["marking"]))
-    return bind(F.array_max(markings), lambda best: F.transform(blocks, lambda block, at: describe(block, at, best)))
+    return bind(_best_marking(blocks), lambda best: F.transform(blocks, lambda block, at: describe(block, at, best)))
+
+
+def _best_marking(blocks: Column) -> Column:
+    """The most specific marking that covers a fair share of a page's prose. Sites also mark teasers as articles."""
+
+    def prose_words(marking: int) -> Column:
+        marked = F.filter(blocks, lambda block: ~block["furniture"] & _is_marked(block, marking))
+        return F.aggregate(marked, F.lit(0.0), lambda total, block: total + block["words"] - block["link_words"])
+
+    enough = _LEAST_MARKED_SHARE * prose_words(UNMARKED)
+    return F.when(prose_words(ARTICLE) > enough, ARTICLE).when(prose_words(MAIN) > enough, MAIN).otherwise(UNMARKED)
+
+
+def _is_marked(block: Column, marking: Column | int) -> Column:
+    return block["marking"].bitwiseAND(marking) == marking

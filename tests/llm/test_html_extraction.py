@@ -43,6 +43,10 @@ LAYOUTS = {
         f"<nav>{MENU}</nav><article><p>See <a href=/x>this earlier report</a> too.<p>{ONE}<p hidden>no</article>",
         ["See this earlier report too.", ONE],
     ),
+    "teasers marked as articles": (
+        f"<main><p>{ONE}<p>{TWO}</main><article><h3><a href=/x>Read this next</a></h3><p>A short teaser.</article>",
+        [ONE, TWO],
+    ),
     "only furniture": (f"<nav>{MENU}</nav><footer><p>{OTHER}</footer>", []),
     "only text": (ONE, [ONE]),
 }
@@ -75,7 +79,10 @@ def test_blocks_of_awkward_markup(html, texts):
     assert [block.text for block in text_blocks(html)] == texts
 
 
-@given(st.lists(st.sampled_from([*"<>/!-=\"'&# a[?", "<p>", "</p>", "<a href>", "</a>", "<li>", "<nav>", "</nav>", "script"])))
+FRAGMENTS = [*"<>/!-=\"'&# a[?", "<p>", "</p>", "<a href>", "</a>", "<li>", "<nav>", "</nav>", "script"]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     for block in text_blocks("".join(parts)):
         assert block.text == " ".join(block.text.split()) and 0 <= block.link_words <= block.words
