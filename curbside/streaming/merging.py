@@ -1,16 +1,20 @@
 """The two ways in which a micro-batch meets earlier ones. Replaying a batch changes nothing in either.
 
 The pickup time is part of a trip's identity, so all its copies fall on one day. Tables are partitioned by
-that day and by the batch that first brought a trip. A batch opens only the folders of its own days.
+that day and by the batch that first brought a trip. A batch opens only the folders of its own days, and
+within them skips the rows that were picked up outside its own stretches of time.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from curbside.execution import collect_bounded
+from curbside.functions.calendar import wall_clock
 from curbside.operators.fact import copy_order
 from curbside.sources.table import Partition, Table, partitions_of
 
@@ -18,17 +22,20 @@ from curbside.sources.table import Partition, Table, partitions_of
 DAY_LAYOUT = ("pickup_day", "batch_id")
 DAY_LAYOUT_SCHEMA = "pickup_day date, batch_id bigint"
 
+# Keeps the filter on stored rows short. Narrower gaps are read through, which changes no result.
+_GAPS_SKIPPED = 16
+
 
 def first_sightings(ledger: Table, batch: DataFrame, batch_id: int) -> list[Partition]:
     """Record the trips that no earlier batch has brought, once each, and return the days that the batch touches.
 
     The columns of `batch` include `pickup_datetime`, tell trips apart, and are the same in all copies of a trip.
     """
-    with _stored_once(ledger, batch.distinct(), batch_id) as (trips, days):
-        seen = _earlier_rows(ledger, days, batch_id)
+    with _arrived(ledger, batch.distinct(), batch_id) as arrival:
+        trips, seen = arrival.rows, arrival.earlier_rows(ledger)
         same_trip = [trips[name].eqNullSafe(seen[name]) for name in batch.columns]
         ledger.overwrite_partitions(trips.join(seen, same_trip, "left_anti"))
-    return days
+    return arrival.days
 
 
 def upsert_trips(table: Table, batch: DataFrame, batch_id: int) -> None:
@@ -41,8 +48,8 @@ def upsert_trips(table: Table, batch: DataFrame, batch_id: int) -> None:
     if redo.has_partition(batch_id):
         table.overwrite_partitions(redo.read())
 
-    with _stored_once(table, batch, batch_id) as (arriving, days):
-        stored = _earlier_rows(table, days, batch_id)
+    with _arrived(table, batch, batch_id) as arrival:
+        arriving, stored = arrival.rows, arrival.earlier_rows(table)
         table.overwrite_partitions(arriving.join(stored, "trip_id", "left_anti"))
 
         rivals = stored.select("trip_id", "batch_id", copy_order().alias("stored_order"))
@@ -56,16 +63,36 @@ def upsert_trips(table: Table, batch: DataFrame, batch_id: int) -> None:
                 table.overwrite_partitions(redo.read())
 
 
-def _earlier_rows(table: Table, days: list[Partition], batch_id: int) -> DataFrame:
-    return table.read_existing(days).where(F.col("batch_id") < batch_id)
+@dataclass(frozen=True)
+class _Arrival:
+    """A batch's rows with their partition columns, and the `first` and `last` pickup of each day, in order."""
+
+    rows: DataFrame
+    batch_id: int
+    spans: list[Row]
+
+    @property
+    def days(self) -> list[Partition]:
+        return [{"pickup_day": str(span.pickup_day)} for span in self.spans]
+
+    def earlier_rows(self, table: Table) -> DataFrame:
+        """The rows of earlier batches that could be copies of this one's."""
+        rows, pickup = table.read_existing(self.days).where(F.col("batch_id") < self.batch_id), F.col("pickup_datetime")
+        if self.spans:
+            rows = rows.where(pickup.between(wall_clock(self.spans[0].first), wall_clock(self.spans[-1].last)))
+        widest_gaps = sorted(pairwise(self.spans), key=lambda gap: gap[0].last - gap[1].first)[:_GAPS_SKIPPED]
+        for before, after in widest_gaps:
+            rows = rows.where((pickup <= wall_clock(before.last)) | (pickup >= wall_clock(after.first)))
+        return rows
 
 
 @contextmanager
-def _stored_once(table: Table, batch: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, list[Partition]]]:
-    """The batch with its partition columns, computed once, and its days."""
+def _arrived(table: Table, batch: DataFrame, batch_id: int) -> Iterator[_Arrival]:
+    """Compute a batch once, for the several joins that follow."""
     placed = batch.selectExpr("*", "cast(pickup_datetime AS date) AS pickup_day", f"{batch_id}L AS batch_id")
     with _stored(table, placed) as rows:
-        yield rows, partitions_of(rows, ["pickup_day"])
+        limits = [F.min("pickup_datetime").alias("first"), F.max("pickup_datetime").alias("last")]
+        yield _Arrival(rows, batch_id, sorted(collect_bounded(rows.groupBy("pickup_day").agg(*limits), "days")))
 
 
 @contextmanager
