@@ -5,6 +5,8 @@ through Parquet in the shared checkpoint folder, so a lost executor never repeat
 Null and repeated ids, repeated rows and extra columns pass through; an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from curbside.llm.quality_rules import keep_good_documents
 from curbside.llm.queries import read_table
 from curbside.llm.simhash import SimHash, drop_near_duplicates
 from curbside.llm.tokenization import encode_documents, load_model
+from curbside.session import build_session
 from curbside.sources.scratch import materialize
 
 
@@ -57,6 +60,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents` table."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, last_stage) = STAGES
+    for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last_stage(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
