@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from curbside.llm.frames import keyed_rows, keyed_texts, salted_join
+from curbside.llm.frames import compact, keyed_rows, keyed_texts, salted_join, store
 from curbside.llm.identifiers import KINDS, context_patterns, look_alike_spans, well_formed_spans
 from curbside.llm.workers import map_texts
 from curbside.sources.scratch import materialize
@@ -57,7 +57,7 @@ def redact_personal_data(
 ) -> DataFrame:
     """The documents with each span replaced by its kind, as in `[EMAIL]`. Overlapping spans become one."""
     spans = _spans(keyed_texts(docs, id_col, text_col), settings)
-    found = materialize(spans.where(F.size("spans") > 0).distinct(), "personal-spans")
+    found = store(spans.where(F.size("spans") > 0).distinct(), "personal-spans")
     redacted = F.pandas_udf(_redact_all, "string")(F.make_valid_utf8(F.col("row")[text_col]), "spans")
     rows = keyed_rows(docs, id_col, text_col).join(found, "key", "left")
     return rows.select(F.col("row").withField(text_col, redacted).alias("row")).select("row.*")
@@ -70,12 +70,12 @@ def _spans(texts: DataFrame, settings: Bootstrap) -> DataFrame:
     unknown = mentions.where(F.col("kind").isNull()).select("key", "start", "end", "instance")
     vouched = salted_join(unknown, _trusted_instances(mentions, settings), "instance", spread_by="key")
     span = _span(F.struct("kind", "start", "end"), F.col("confidence"), well_formed=False)
-    discovered = materialize(vouched.groupBy("key").agg(F.collect_set(span).alias("discovered")), "discovered-spans")
+    discovered = store(vouched.groupBy("key").agg(F.collect_set(span).alias("discovered")), "discovered-spans")
 
     seeds = F.filter("mentions", lambda mention: mention["kind"].isNotNull())
     certain = F.transform(seeds, lambda seed: _span(seed, F.lit(1.0), well_formed=True))
     ordered = F.sort_array(F.concat(certain, F.coalesce("discovered", F.array())))
-    return scanned.join(discovered, "key", "left").select("key", ordered["span"].alias("spans"))
+    return compact(scanned.join(discovered, "key", "left")).select("key", ordered["span"].alias("spans"))
 
 
 def _mentions(text: str) -> Iterator[tuple]:
@@ -90,13 +90,13 @@ def _trusted_instances(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
 
     An instance keeps the confidence with which it was found, lest it and its patterns vouch for each other.
     """
-    edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "pattern-graph")
+    edges = store(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "pattern-graph")
     seeds = mentions.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
-    trusted = materialize(_most_confident(seeds), "seed-instances")
+    trusted = store(_most_confident(seeds), "seed-instances")
     for _ in range(settings.iterations):
-        patterns = materialize(_trusted_patterns(edges, trusted, settings), "trusted-patterns")
+        patterns = store(_trusted_patterns(edges, trusted, settings), "trusted-patterns")
         vouched = _most_confident(salted_join(edges, patterns, "pattern", spread_by="instance"))
-        found = materialize(vouched.join(trusted, "instance", "left_anti"), "found-instances")
+        found = store(vouched.join(trusted, "instance", "left_anti"), "found-instances")
         if found.isEmpty():
             break
         trusted = trusted.unionByName(found)
@@ -133,10 +133,12 @@ def _span(mention: Column, confidence: Column, well_formed: bool) -> Column:
 
 
 def _redact_all(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    return pd.Series([text if found is None else _redact(text, found) for text, found in zip(texts, spans, strict=True)])
+    return pd.Series(list(map(_redact, texts, spans)), dtype=object)
 
 
-def _redact(text: str, spans: list[dict]) -> str:
+def _redact(text: str | None, spans: list[dict] | None) -> str | None:
+    if spans is None:
+        return text
     parts, done = [], 0
     for span in spans:
         if span["start"] >= done:

@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, numbered, prose
 
-FRAGMENTS = ["a", "@", ".", "-", " ", "+", "(", ")", "é", "1", "25", "256", "007", "x@y.z", "1.2.3.4", "4111111111111111"]
+FRAGMENTS = [*"a@.- +()é1", "25", "256", "007", "x@y.z", "1.2.3.4", "4111111111111111"]
 
 SEEDS = [f"Please call me on +44 20 7946 0{n:03d} tonight." for n in range(40)]
 FIRST_STEP = [f"Just call me on 7946-1{n:03d} soon. Our fax line 7946-1{n:03d} works." for n in range(8)]
