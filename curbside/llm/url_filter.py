@@ -20,16 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.execution import collect_bounded
-from curbside.llm.frames import bounded_sample, keyed_texts
+from curbside.llm.frames import bounded_sample, compact, keyed_rows, keyed_texts, shuffle_width, store
 from curbside.llm.workers import Batches, map_batches
 from curbside.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
 _MOST_LABELS = 127
-_SAMPLED_KEYS_PER_RANGE = 50
+_RANGES_PER_PARTITION = 5
+_SAMPLED_KEYS_PER_RANGE = 10
 _LONGEST_BOUND = 2_048
-_LAST_CHARACTER = "\U0010ffff"
 
 
 def judge_urls(
@@ -46,19 +46,31 @@ def judge_urls(
     on to `?` or `#`. Both are empty for a null URL or one without `://`. Repeated rows are each reported.
     """
     urls = materialize(_parsed(keyed_texts(pages, id_col, url_col)), "parsed-urls")
-    intervals = materialize(_intervals(rules), "url-rules")
-    probes = materialize(_probes(urls.distinct(), intervals), "url-probes")
-    fitting = _range_join(probes, intervals)
-    best = materialize(fitting.groupBy("key").agg(F.max("rule").alias("best")), "url-verdicts")
-    return urls.join(best, "key", "left").select(
-        F.col("key.id").alias(id_col),
-        "host",
-        "path",
-        F.col("best.name").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+    return compact(urls.join(_deciding_rules(urls, rules), "key", "left")).select(
+        F.col("key.id").alias(id_col), "host", "path", F.col("rule.name").alias("rule"), _verdict(default)
     )
 
 
+def keep_allowed_pages(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, id_col: str = "page_id", url_col: str = "url"
+) -> DataFrame:
+    """The rows that `judge_urls` allows."""
+    deciding = _deciding_rules(_parsed(keyed_texts(pages, id_col, url_col)), rules)
+    judged = keyed_rows(pages, id_col, url_col).join(deciding, "key", "left")
+    return judged.where(_verdict(default) == ALLOW).select("row.*")
+
+
+def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning `rule` of each `key` that has one. It grows with the pages, so it is never broadcast."""
+    intervals = store(_intervals(rules), "url-rules")
+    fitting = _range_join(store(_probes(urls.distinct(), intervals), "url-probes"), intervals)
+    return store(fitting.groupBy("key").agg(F.max("rule").alias("rule")), "url-verdicts").hint("merge")
+
+
+def _verdict(default: str) -> Column:
+    return F.coalesce("rule.verdict", F.lit(default)).alias("verdict")
+
+
 def _parsed(urls: DataFrame) -> DataFrame:
     def part(number: int) -> Column:
         return F.regexp_extract(F.make_valid_utf8(F.coalesce("text", F.lit(""))), "://([^/?#]*)([^?#]*)", number)
@@ -99,26 +111,29 @@ def _probes(urls: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _range_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The innermost `rule` around each probe that has one."""
+    """The innermost `rule` around each probe that has one. A rule is copied to every range that it reaches into."""
     bounds = _range_bounds(probes.select("position").union(intervals.select("position")))
 
     @F.pandas_udf("int")
-    def range_of(positions: pd.Series) -> pd.Series:
-        return positions.map(lambda position: bisect_right(bounds, position))
+    def first_range(prefixes: pd.Series) -> pd.Series:
+        return prefixes.map(lambda prefix: bisect_right(bounds, prefix))
+
+    @F.pandas_udf("int")
+    def last_range(prefixes: pd.Series) -> pd.Series:
+        return prefixes.map(lambda prefix: bisect_right(bounds, prefix, key=lambda bound: bound[: len(prefix)]))
 
-    beyond = F.concat("position", F.lit(_LAST_CHARACTER * (1 + max(map(_last_characters, bounds), default=0))))
-    events = probes.withColumn("range", range_of("position")).unionByName(
-        intervals.select("position", "rule", F.explode(F.sequence(range_of("position"), range_of(beyond))).alias("range")),
-        allowMissingColumns=True,
+    reached = F.explode(F.sequence(first_range("position"), last_range("position")))
+    events = probes.withColumn("range", first_range("position")).unionByName(
+        intervals.select("position", "rule", reached.alias("range")), allowMissingColumns=True
     )
     merged = events.repartition("range").sortWithinPartitions("range", "position")
     return map_batches(merged, _sweep, merged.select("key", "rule").schema)
 
 
 def _range_bounds(positions: DataFrame) -> Sequence[str]:
-    """Positions that cut all of them into about one range per shuffle partition. Any bounds give the same result."""
-    ranges = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = bounded_sample(positions, "position", ranges * _SAMPLED_KEYS_PER_RANGE, positions.count())
+    """Positions that cut all of them into a few even ranges per shuffle partition. Any bounds give the same result."""
+    size = shuffle_width(positions) * _RANGES_PER_PARTITION * _SAMPLED_KEYS_PER_RANGE
+    sample = bounded_sample(positions, "position", size, positions.count())
     keys = sorted(row[0] for row in sample.select(F.substring("position", 1, _LONGEST_BOUND)).collect())
     return keys[_SAMPLED_KEYS_PER_RANGE::_SAMPLED_KEYS_PER_RANGE]
 
@@ -138,10 +153,6 @@ def _sweep(batches: Batches) -> Batches:
         yield pa.record_batch({"key": batch["key"], "rule": found}).filter(found.is_valid())
 
 
-def _last_characters(bound: str) -> int:
-    return bound.count(_LAST_CHARACTER)
-
-
 def _labels(host: Column) -> Column:
     return F.reverse(F.split(host, r"\."))
 

@@ -4,7 +4,7 @@ import random
 
 from curbside.execution import local_frame
 from curbside.llm.queries import URL_RULES
-from curbside.llm.url_filter import ALLOW, BLOCK, judge_urls
+from curbside.llm.url_filter import ALLOW, BLOCK, judge_urls, keep_allowed_pages
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 
@@ -45,7 +45,16 @@ def test_nested_rules_hold_across_range_bounds_and_on_a_busy_host(spark):
 
 
 def test_odd_rules_and_the_default(spark):
-    rules = [("A.net", None, ALLOW), (None, "/", BLOCK), ("b.net", "/", None), ("c.net", "/", ALLOW), ("c.net", "/", BLOCK)]
+    rules = [("A.net", None, ALLOW), (None, "/", BLOCK), ("b.net", "/", None)]
+    rules += [("c.net", "/", ALLOW), ("c.net", "/", BLOCK)]
     result = judged(spark, ["http://x.a.net", "http://b.net/", "http://c.net/"], rules, default="review")
     assert_same_rows(result.select("rule", "verdict"), [("a.net", ALLOW), (None, "review"), ("c.net/", BLOCK)])
     assert judged(spark, ["http://b.net/"], []).first().verdict == ALLOW
+
+
+def test_only_allowed_pages_are_kept_with_all_their_columns(spark):
+    rows = [(1, "http://a.com/de/", "x"), (1, "http://a.com/fr/", "y"), (None, None, "z"), (None, None, "z")]
+    pages = local_frame(spark, rows, "page_id bigint, url string, rule string")
+    rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
+    assert_same_rows(keep_allowed_pages(pages, rules), rows[1:])
+    assert_same_rows(keep_allowed_pages(pages, rules, default=BLOCK), rows[1:2])
