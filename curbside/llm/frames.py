@@ -26,7 +26,9 @@ def keyed_texts(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def keyed_rows(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each row's `key`, and its columns folded into the struct `row`, where their names can clash with nothing."""
-    return rows.select(row_key(id_col, text_col), F.struct("*").alias("row"))
+    keyed = rows.select(row_key(id_col, text_col), F.struct("*").alias("row"))
+    # A stored key has nullable fields. Were a join left to convert this one, it would shuffle the rows anew.
+    return keyed.withColumn("key", F.col("key").cast(keyed.schema["key"].dataType.toNullable()))
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -94,8 +94,9 @@ def test_quoted_benchmark_items_are_found(spark, sample_dir, docs):
 
 
 def test_deduplicated_lines(spark, sample_dir, docs):
-    expected = brute_force.without_repeated_lines([docs[doc_id].text for doc_id in sorted(docs)])
-    assert_same_rows(queries.deduplicated_lines(spark, sample_dir).select("doc_id", "text"), zip(sorted(docs), expected))
+    ids = sorted(docs)
+    expected = brute_force.without_repeated_lines([docs[doc_id].text for doc_id in ids])
+    assert_same_rows(queries.deduplicated_lines(spark, sample_dir).select("doc_id", "text"), zip(ids, expected))
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
@@ -111,7 +112,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     ]
     table = numbered(spark, texts).selectExpr("*", "'en' AS lang", "'web' AS source", "bigint(length(text)) AS n_chars")
     table.write.parquet(str(tmp_path / "documents.parquet"))
-    local_frame(spark, [(1, question)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    benchmark = local_frame(spark, [(1, question)], "item_id bigint, text string")
+    benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
 
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert_same_rows(decode_documents(tokens, load_model()), [(0, texts[0]), (2, prose(5)), (4, one_line)])
@@ -130,3 +132,14 @@ def test_native_operators_run_neither_python_nor_an_all_pairs_join(spark, sample
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") > 1
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_no_stage_shuffles_the_texts_more_than_once(spark, sample_dir, name, stage, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stage(spark, queries.read_table(spark, sample_dir, "documents"), sample_dir).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput .*(?:row|text)#", capsys.readouterr().out)
+    assert len(shuffled) == (name not in ("quality_rules", "tokenization"))
