@@ -10,6 +10,7 @@ the join. Everything on the executors is a native expression.
 
 Words are runs of letters and digits, compared without case. Null and empty texts, in either table,
 overlap nothing. Repeated documents get the same result, and repeated items count once.
+Texts of any length are searched whole, an empty table gives no rows, and other columns may have any name.
 """
 
 from dataclasses import dataclass

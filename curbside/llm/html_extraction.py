@@ -4,6 +4,9 @@ As in Kohlschuetter, Fankhauser and Nejdl (2010), a block is judged by its word
 by those of its two neighbours. The tree also sees what the enclosing markup suggests, where there is any.
 Python only cuts pages into blocks. The features and the trained tree are native expressions on each page's
 array of blocks, so there is no shuffle.
+
+Pages of any length are read whole. A feature equal to a threshold of the tree counts as below it. An empty
+table gives no rows, and columns that are not carried are ignored, whatever their names.
 """
 
 import csv

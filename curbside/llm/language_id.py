@@ -6,6 +6,9 @@ centroid with the greatest cosine, and is rejected if that is much further away
 
 Document frequencies and the usual distances come from all labelled documents. Only the centroids are fitted
 on a bounded sample. Prediction is one pass without a shuffle.
+
+Texts of any length are read whole, and ids, null or not, are only passed on. Repeated rows get the same
+result. An empty table teaches no language and gives no rows. Other columns are ignored, whatever their names.
 """
 
 import sys

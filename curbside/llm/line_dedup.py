@@ -8,6 +8,7 @@ Lines end at `\\n` and are compared without the white space around them. Blank l
 but go when they lie inside a removed one. "First" means the smallest id, null ids last, then the hash of
 the text, then the earliest line. Rows with the same id and text are one document and get the same result.
 A text with fewer lines than a window, and a null or empty one, stays as it is.
+Texts of any length are searched whole, an empty table gives no rows, and other columns may have any name.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -10,6 +10,8 @@ The texts are read once. The graph holds hashes only, so no personal data reache
 scored by joins and aggregates; neither patterns nor identifiers are collected or broadcast.
 
 Null and empty texts have no spans. Repeated rows get the same spans and add nothing to the graph.
+Texts of any length are scanned whole, ids may be null, an empty table gives no rows, and other columns may
+have any name.
 """
 
 from collections.abc import Iterator

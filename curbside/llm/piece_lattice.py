@@ -122,8 +122,9 @@ class PieceEncoder:
         missing = np.flatnonzero(answers >> 1 != pairs)
         if len(missing):
             new, numbers = np.unique(pairs[missing], return_inverse=True)
-            found = [2 * pair + self._stays_apart(*divmod(pair - len(self._ids), len(self._ids))) for pair in new.tolist()]
-            answers[missing] = self._remembered[slots[missing]] = np.array(found)[numbers]
+            new_lefts, new_rights = np.divmod(new, len(self._ids))
+            found = list(map(self._stays_apart, (new_lefts - 1).tolist(), new_rights.tolist()))
+            answers[missing] = self._remembered[slots[missing]] = (2 * new + found)[numbers]
         return answers & 1 == 1
 
     def _stays_apart(self, left: int, right: int) -> bool:

@@ -4,6 +4,9 @@ Overlapping heuristics vote on every document, expectation-maximisation estimate
 resulting posterior probabilities train a logistic regression on hashed words and word endings. The scorer
 sees only the text, so it also recognises junk that resembles what the heuristics caught but slips past
 their thresholds, and it can be applied to other corpora without them.
+
+Texts of any length are scored whole, and ids, null or not, are only passed on. An empty table trains no
+scorer and gives no rows. Other columns are ignored, whatever their names.
 """
 
 from collections.abc import Sequence

@@ -7,6 +7,7 @@ has `base_failed` if it has under 20 words, or if repeats cover more than 30 per
 
 Everything on the executors is a native expression, and no text is shuffled. Null and empty texts have
 counts of zero and fail the base conditions. Repeated rows get the same verdict, and ids play no part.
+Texts of any length are measured whole, an empty table gives no rows, and other columns may have any name.
 """
 
 from collections.abc import Sequence

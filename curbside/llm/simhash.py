@@ -7,6 +7,8 @@ differ by more than the radius, in which case they can hold no link and never me
 Population counts alone would leave a third of all pairs to compare. The tiles are therefore formed within
 shards: of `radius + 1` disjoint bit fields, two linked fingerprints agree on at least one, so sharding by
 each field loses no link. The fields widen with the corpus, which keeps the work per fingerprint level.
+
+Texts of any length are fingerprinted whole, an empty table gives no rows, and other columns may have any name.
 """
 
 import math

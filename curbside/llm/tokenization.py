@@ -2,6 +2,9 @@
 
 Only the vocabulary is broadcast, so its file need not exist on the executors. Each task indexes and
 segments a bounded chunk of texts at a time; see `piece_lattice`.
+
+Texts of any length are encoded whole. An empty table gives no rows, and columns that are not carried are
+ignored, whatever their names.
 """
 
 import os

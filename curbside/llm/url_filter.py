@@ -9,6 +9,8 @@ A rule without a path, `org.example.`, spans all its subdomains at once. A rule
 each URL also probes with its parent domains, at those depths at which such rules exist.
 
 Nothing is broadcast. The ranges follow a sample of the keys, and a busy host is split over many of them.
+URLs of any length are matched whole, ids may be null, an empty table gives no rows, and other columns may
+have any name.
 """
 
 from bisect import bisect_right

@@ -16,6 +16,7 @@ from curbside.llm.quality_classifier import train_quality_classifier
 from curbside.llm.quality_rules import quality_report
 from curbside.llm.simhash import near_duplicate_groups
 from curbside.llm.url_filter import judge_urls
+from curbside.llm.workers import readable
 from curbside.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose
@@ -70,7 +71,10 @@ REPORTS = {
 FILTERS = {
     "quality_rules": (corpus_pipeline.quality_rules, [LONG_TEXT, REPEATED, REPEATED, SHARED_ID, SHARED_ID, None]),
     "line_dedup": (corpus_pipeline.line_dedup, IDS),
-    "near_dedup": (corpus_pipeline.near_dedup, [BROKEN_BYTES, NULL_TEXT, LONG_TEXT, REPEATED, SHARED_ID, SHARED_ID, None]),
+    "near_dedup": (
+        corpus_pipeline.near_dedup,
+        [BROKEN_BYTES, NULL_TEXT, LONG_TEXT, REPEATED, SHARED_ID, SHARED_ID, None],
+    ),
     "decontamination": (corpus_pipeline.decontamination, IDS),
     "redaction": (lambda spark, docs, folder: redact_personal_data(docs), IDS),
 }
@@ -91,16 +95,14 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def outcomes(spark, docs, sample_dir):
     """The schema and rows that each operator gives for the odd table and for an empty one, run side by side."""
-    operators = {name: report for name, (report, _) in REPORTS.items()}
-    operators |= {name: lambda rows, stage=stage: stage(spark, rows, sample_dir) for name, (stage, _) in FILTERS.items()}
     tables = {"odd": docs, "empty": materialize(docs.limit(0), "no-documents")}
 
-    def run(name, table):
-        result = operators[name](tables[table])
-        return result.dtypes, result.withColumns({c: F.make_valid_utf8(c) for c in result.columns if c == "text"}).collect()
+    def run(name, rows):
+        result = REPORTS[name][0](rows) if name in REPORTS else FILTERS[name][0](spark, rows, sample_dir)
+        return result.dtypes, (readable(result) if "text" in result.columns else result).collect()
 
     with ThreadPoolExecutor(4) as pool:
-        yield {(name, table): pool.submit(run, name, table) for name in operators for table in tables}
+        yield {(name, kind): pool.submit(run, name, tables[kind]) for name in REPORTS | FILTERS for kind in tables}
 
 
 @pytest.mark.parametrize("name", REPORTS)

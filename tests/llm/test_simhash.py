@@ -67,8 +67,8 @@ def test_groups_match_brute_force_with_a_third_of_all_rows_copied(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = prose(1), prose(2), prose(3)
-    rows = [(5, first), (2, first), (2, first), (None, first), (2, second), (None, third), (None, third), (9, ""), (8, None)]
-    kept = drop_near_duplicates(documents(spark, rows))
+    rows = [(5, first), (2, first), (2, first), (None, first), (2, second), (None, third), (None, third)]
+    kept = drop_near_duplicates(documents(spark, [*rows, (9, ""), (8, None)]))
     assert_same_rows(kept, [(2, first), (2, second), (None, third), (8, None)])
 
 
