@@ -1,13 +1,13 @@
 """Live demand totals, in which each trip counts once however late or often it arrives."""
 
 from abc import abstractmethod
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbside.analytics.demand import weekly_totals
+from curbside.execution import concurrently
 from curbside.functions.calendar import DAYS_PER_WEEK, hour_start
 from curbside.functions.files import file_key
 from curbside.functions.numeric import amount_per
@@ -15,7 +15,7 @@ from curbside.operators.dimensions import dim_zone, join_zones
 from curbside.operators.fact import RIDE_IDENTITY
 from curbside.sources.table import Table, partitions_of
 from curbside.streaming.base import TripStream
-from curbside.streaming.merging import DAY_LAYOUT, DAY_LAYOUT_SCHEMA, first_sightings
+from curbside.streaming.merging import DAY_LAYOUT, DAY_LAYOUT_SCHEMA, unseen_trips
 
 _LEDGER_SCHEMA = f"""
     pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, pu_location_id bigint,
@@ -30,9 +30,6 @@ class RunningTotals(TripStream):
     increments, so a batch neither reads nor rewrites anything of other days.
     """
 
-    # On how many consecutive days, from its pickup on, a trip counts.
-    days_per_window = 1
-
     @property
     @abstractmethod
     def totals(self) -> Table:
@@ -53,20 +50,18 @@ class RunningTotals(TripStream):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         name, zones = self.totals.name, dim_zone(self.dataset.zone_lookup())
         ledger = Table(self.folder, f"{name}_trips", _LEDGER_SCHEMA, DAY_LAYOUT, rebalance=True)
-        pickup_days = first_sightings(ledger, batch, batch_id)
-        new_trips = ledger.read_existing(pickup_days).where(F.col("batch_id") == batch_id)
-        added = self._increments(new_trips.withColumnRenamed("pu_location_id", "location_id"), zones)
-
-        schema = f"{added.schema.toNullable().toDDL()}, batch_id bigint"
-        increments = Table(self.folder, f"{name}_increments", schema, ["window_day", "batch_id"], rebalance=True)
-        increments.overwrite_partitions(added.withColumn("batch_id", F.lit(batch_id)))
-
-        touched = [
-            {"window_day": str(date.fromisoformat(day["pickup_day"]) + timedelta(days=later))}
-            for day in pickup_days
-            for later in range(self.days_per_window)
-        ]
-        self.totals.overwrite_partitions(self._add_up(increments.read_existing(touched), zones))
+        with unseen_trips(ledger, batch, batch_id) as new_trips:
+            added = self._increments(new_trips.withColumnRenamed("pu_location_id", "location_id"), zones)
+            schema = f"{added.schema.toNullable().toDDL()}, batch_id bigint"
+            increments = Table(self.folder, f"{name}_increments", schema, ["window_day", "batch_id"], rebalance=True)
+            earlier = increments.read_existing(partitions_of(added, ["window_day"])).where(F.col("batch_id") < batch_id)
+            totals = self._add_up(added.unionByName(earlier.drop("batch_id")), zones)
+            concurrently(
+                self.dataset.spark,
+                lambda: ledger.overwrite_partitions(new_trips),
+                lambda: increments.overwrite_partitions(added.withColumn("batch_id", F.lit(batch_id))),
+                lambda: self.totals.overwrite_partitions(totals),
+            )
 
 
 class HourlyDemand(RunningTotals):
@@ -96,8 +91,6 @@ class HourlyDemand(RunningTotals):
 class WeeklyBoroughDemand(RunningTotals):
     """Trips per pickup borough in sliding windows of seven days, one ending on each `last_date`."""
 
-    days_per_window = DAYS_PER_WEEK
-
     @property
     def totals(self) -> Table:
         schema = "borough string, last_date date, trip_count bigint, avg_daily_trips double, window_day date"

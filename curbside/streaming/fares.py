@@ -4,7 +4,6 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from curbside.operators.quality import valid_trips
 from curbside.sources.dataset import Dataset
 from curbside.sources.table import Table
 from curbside.streaming.base import StreamSettings, TripStream
-from curbside.streaming.merging import DAY_LAYOUT, DAY_LAYOUT_SCHEMA, first_sightings, upsert_trips
+from curbside.streaming.merging import DAY_LAYOUT, DAY_LAYOUT_SCHEMA, unseen_trips, upsert_trips
 
 
 class FareMonitor(TripStream):
@@ -83,7 +82,12 @@ class FareAlerts(FareMonitor):
         table = self._table(fleet)
         unusual = outliers(with_fare_per_mile(self._arrivals([fleet])), {fleet.name: spread})
         alerts = unusual.withColumn("trip_id", trip_id()).select(*table.data_columns)
-        return alerts.writeStream.foreachBatch(partial(first_sightings, table))
+
+        def raise_new_alerts(batch: DataFrame, batch_id: int) -> None:
+            with unseen_trips(table, batch, batch_id) as new_alerts:
+                table.overwrite_partitions(new_alerts)
+
+        return alerts.writeStream.foreachBatch(raise_new_alerts)
 
     def _spread(self, fleet: Fleet) -> Spread | None:
         def measure() -> str | None:

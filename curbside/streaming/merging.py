@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from curbside.execution import collect_bounded
 from curbside.functions.calendar import wall_clock
 from curbside.operators.fact import copy_order
-from curbside.sources.table import Partition, Table, partitions_of
+from curbside.sources.table import Table, partitions_of
 
-# The partition columns of the tables that `first_sightings` and `upsert_trips` maintain.
+# The partition columns of the tables on which `unseen_trips` and `upsert_trips` work.
 DAY_LAYOUT = ("pickup_day", "batch_id")
 DAY_LAYOUT_SCHEMA = "pickup_day date, batch_id bigint"
 
@@ -26,16 +26,17 @@ DAY_LAYOUT_SCHEMA = "pickup_day date, batch_id bigint"
 _GAPS_SKIPPED = 16
 
 
-def first_sightings(ledger: Table, batch: DataFrame, batch_id: int) -> list[Partition]:
-    """Record the trips that no earlier batch has brought, once each, and return the days that the batch touches.
+@contextmanager
+def unseen_trips(ledger: Table, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+    """The trips that no earlier batch has recorded in the ledger, once each and ready to be written to it.
 
     The columns of `batch` include `pickup_datetime`, tell trips apart, and are the same in all copies of a trip.
     """
     with _arrived(ledger, batch.distinct(), batch_id) as arrival:
         trips, seen = arrival.rows, arrival.earlier_rows(ledger)
         same_trip = [trips[name].eqNullSafe(seen[name]) for name in batch.columns]
-        ledger.overwrite_partitions(trips.join(seen, same_trip, "left_anti"))
-    return arrival.days
+        with _stored(ledger, trips.join(seen, same_trip, "left_anti")) as unseen:
+            yield unseen
 
 
 def upsert_trips(table: Table, batch: DataFrame, batch_id: int) -> None:
@@ -71,13 +72,10 @@ class _Arrival:
     batch_id: int
     spans: list[Row]
 
-    @property
-    def days(self) -> list[Partition]:
-        return [{"pickup_day": str(span.pickup_day)} for span in self.spans]
-
     def earlier_rows(self, table: Table) -> DataFrame:
         """The rows of earlier batches that could be copies of this one's."""
-        rows, pickup = table.read_existing(self.days).where(F.col("batch_id") < self.batch_id), F.col("pickup_datetime")
+        days = [{"pickup_day": str(span.pickup_day)} for span in self.spans]
+        rows, pickup = table.read_existing(days).where(F.col("batch_id") < self.batch_id), F.col("pickup_datetime")
         if self.spans:
             rows = rows.where(pickup.between(wall_clock(self.spans[0].first), wall_clock(self.spans[-1].last)))
         widest_gaps = sorted(pairwise(self.spans), key=lambda gap: gap[0].last - gap[1].first)[:_GAPS_SKIPPED]
