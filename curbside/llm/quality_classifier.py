@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.arrays import WORD, words_of
+from curbside.llm.arrays import WORD, bind, words_of
 from curbside.llm.frames import bounded_sample
 from curbside.llm.quality_rules import RULES
 from curbside.llm.text_measures import measure
@@ -60,7 +60,7 @@ def train_quality_classifier(
     labellers: Sequence[Labeller] = LABELLERS,
     max_training_docs: int = 20_000,
     n_features: int = 1 << 16,
-    penalty: float = 1e-5,
+    penalty: float = 2e-3,
     text_col: str = "text",
 ) -> QualityClassifier:
     """Estimate the labellers' accuracies on all documents, and fit the scorer on at most `max_training_docs`.
@@ -84,14 +84,22 @@ def train_quality_classifier(
         "features", F.posexplode(F.array(1 - F.col("good"), "good")).alias("label", "weight")
     )
     tasks = 1 + min(total, max_training_docs) // _TRAINING_ROWS_PER_TASK
-    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=60)
+    # The lasso half of the penalty keeps the scorer from learning its examples by their rare words.
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, elasticNetParam=0.5, maxIter=50)
     return QualityClassifier(label_model, regression.fit(materialize(examples, "quality-examples").coalesce(tasks)))
 
 
 def _with_features(texts: DataFrame, n_features: int) -> DataFrame:
-    """Add `features`: the counts of hashed words and of their last two characters, scaled to unit length."""
-    endings = F.transform("words", lambda word: F.concat(F.lit(" "), F.substring(word, -2, 2)))
-    terms = texts.withColumn("words", words_of(F.col("text"))).withColumn("terms", F.concat("words", endings))
+    """Add `features`: the hashed counts of words, their last two characters and echoes, scaled to unit length."""
+
+    def terms_of(words: Column) -> Column:
+        def shape(word: Column, at: Column) -> Column:
+            ending = F.when(word == F.get(words, at - 1), "echo").otherwise(F.substring(word, -2, 2))
+            return F.concat(F.lit(" "), ending)
+
+        return F.concat(words, F.transform(words, shape))
+
+    terms = texts.withColumn("terms", bind(words_of(F.col("text")), terms_of))
     counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features).transform(terms)
     return Normalizer(inputCol="counts", outputCol="features").transform(counted)
 

@@ -33,11 +33,11 @@ RULES = (
     Labeller("letters", bad="n_non_letters > 0.2 * word_chars", good="n_non_letters < 0.08 * word_chars"),
     Labeller("capitals", bad="n_capitals > 0.3 * word_chars", good="n_capitals < 0.1 * word_chars"),
     Labeller("punctuation", bad="n_stray_marks > 0.1 * n_words", good="n_stray_marks < 0.02 * n_words"),
-    Labeller("stop_words", bad="n_stop_words < 0.06 * n_words", good="n_stop_words > 0.15 * n_words"),
+    Labeller("stop_words", bad="n_stop_words < floor(0.06 * n_words)", good="n_stop_words > 0.15 * n_words"),
     Labeller("vocabulary", bad="n_distinct_words < pow(n_words, 0.7)", good="n_distinct_words > pow(n_words, 0.8)"),
     Labeller("echoes", bad="n_echo_words > 0.2 * n_words", good="n_echo_words < 0.05 * n_words"),
     Labeller("repeated_lines", bad="n_dup_lines > 0.3 * n_lines", good="n_dup_lines < 0.1 * n_lines"),
-    Labeller("repeated_words", bad="n_repeat_words > 0.2 * n_words", good="n_repeat_words < 0.05 * n_words"),
+    Labeller("repeated_words", bad="n_repeat_words > 0.3 * n_words", good="n_repeat_words < 0.05 * n_words"),
 )
 
 

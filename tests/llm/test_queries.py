@@ -4,6 +4,7 @@ import hashlib
 import html
 import re
 import zlib
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from curbside.execution import local_frame
 from curbside.llm import queries
+from curbside.llm.quality_classifier import train_quality_classifier
 from curbside.llm.tokenization import decode_documents, load_model
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm import brute_force
@@ -70,6 +72,15 @@ def test_quality_scores_agree_with_labels_they_never_saw(spark, sample_dir, is_g
     assert sum(rows[doc_id].kept == good for doc_id, good in is_good.items()) >= 0.97 * len(is_good)
 
 
+def test_a_scorer_fitted_on_a_part_of_a_corpus_judges_the_rest(spark, sample_dir):
+    larger = str(Path(sample_dir).with_name("sf0.01"))
+    corpus, labels = queries.read_table(spark, larger, "documents"), queries.read_table(spark, larger, "labels")
+    classifier = train_quality_classifier(corpus.join(labels, "doc_id", "left_anti"))
+    judged = classifier.score(corpus).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    kept_share = dict(judged.collect())
+    assert kept_share[0] <= 0.05 and kept_share[1] >= 0.99
+
+
 def test_quality_verdicts_agree_with_labels_they_never_saw(spark, sample_dir, is_good):
     rows = by_id(queries.quality_verdicts(spark, sample_dir))
     assert all(rows[doc_id].kept == (good and not rows[doc_id].base_failed) for doc_id, good in is_good.items())
