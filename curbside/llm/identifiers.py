@@ -57,6 +57,13 @@ def look_alike_spans(text: str, known: list[Span]) -> Iterator[Span]:
             yield Span(None, start, end)
 
 
+def refuted_kind(found: str) -> str | None:
+    """The kind whose form a string has but whose check it fails, such as a card number's check digit."""
+    if _IP.fullmatch(found) and not _is_ip(found):
+        return "ip"
+    return "card" if _CARD.fullmatch(found) and not _is_card(found) else None
+
+
 def context_patterns(text: str, span: Span) -> list[str]:
     """The lexical patterns around a span: two words before, a word on each side, and one word with its layout."""
     before = _LETTERS.findall(text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start].lower())

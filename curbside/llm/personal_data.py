@@ -5,6 +5,8 @@ identifier-like string give lexical patterns, and patterns and strings form a bi
 iteration a pattern is trusted if most of its distinct strings are known to be of one kind, and then vouches
 for its other strings. So "call me on" is learned from international numbers and finds local ones, whose
 other contexts are scored next. Confidence shrinks with every step away from the seeds, which limits drift.
+A string that fails a kind's own check, like an order number among card numbers, is a counter-example: it weighs
+against its patterns, and no context makes it that kind.
 
 The texts are read once. The graph holds hashes only, so no personal data reaches scratch storage, and it is
 scored by joins and aggregates; neither patterns nor identifiers are collected or broadcast.
@@ -23,11 +25,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from curbside.llm.frames import compact, keyed_rows, keyed_texts, salted_join, store
-from curbside.llm.identifiers import KINDS, context_patterns, look_alike_spans, well_formed_spans
+from curbside.llm.identifiers import KINDS, context_patterns, look_alike_spans, refuted_kind, well_formed_spans
 from curbside.llm.workers import map_texts
 from curbside.sources.scratch import materialize
 
-_MENTIONS = "mentions array<struct<kind: string, start: int, end: int, instance: binary, patterns: array<binary>>>"
+_MENTIONS = """mentions array<struct<
+    kind: string, start: int, end: int, instance: binary, refuted: string, patterns: array<binary>>>"""
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,8 @@ def _mentions(text: str) -> Iterator[tuple]:
     seeds = well_formed_spans(text)
     for span in (*seeds, *look_alike_spans(text, seeds)):
         patterns = [xxh3_128_digest(pattern.encode()) for pattern in context_patterns(text, span)]
-        yield *span, xxh3_128_digest(text[span.start : span.end].encode()), patterns
+        found = text[span.start : span.end]
+        yield *span, xxh3_128_digest(found.encode()), refuted_kind(found), patterns
 
 
 def _trusted_instances(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
@@ -92,12 +96,14 @@ def _trusted_instances(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
 
     An instance keeps the confidence with which it was found, lest it and its patterns vouch for each other.
     """
-    edges = store(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), "pattern-graph")
+    contexts = mentions.select("instance", "refuted", F.explode("patterns").alias("pattern"))
+    edges = store(contexts.distinct(), "pattern-graph")
     seeds = mentions.where(F.col("kind").isNotNull()).withColumn("confidence", F.lit(1.0))
     trusted = store(_most_confident(seeds), "seed-instances")
     for _ in range(settings.iterations):
         patterns = store(_trusted_patterns(edges, trusted, settings), "trusted-patterns")
-        vouched = _most_confident(salted_join(edges, patterns, "pattern", spread_by="instance"))
+        claims = salted_join(edges, patterns, "pattern", spread_by="instance")
+        vouched = _most_confident(claims.where(~F.col("kind").eqNullSafe(F.col("refuted"))))
         found = store(vouched.join(trusted, "instance", "left_anti"), "found-instances")
         if found.isEmpty():
             break

@@ -58,6 +58,20 @@ def test_a_context_with_mostly_other_strings_or_one_copied_seed_is_not_trusted(s
     assert all(span.well_formed for row in rows for span in row.spans)
 
 
+def test_no_context_makes_a_string_the_kind_whose_check_it_fails(spark):
+    cards = [number for n in range(200) if well_formed_spans(number := f"4000000000000{n:03d}")]
+    seeds = [f"Paid by {card} today" for card in cards] + [f"Seen from 10.0.0.{n} again" for n in range(20)] + SEEDS
+    probes = {
+        "Paid by 4111111111111112 today": [],
+        "Seen from 10.0.0.256 again": [],
+        "Paid by 4111-XXXX-XXXX-1111 today": ["card"],
+        "Seen from 2001:db8::17 again": ["ip"],
+        "Please call me on 0044 20 7946 0001 tonight.": ["phone"],
+    }
+    rows = by_id(find_personal_data(numbered(spark, [*probes, *seeds])))
+    assert {text: [span.kind for span in rows[at].spans] for at, text in enumerate(probes)} == probes
+
+
 def test_redaction_counts_code_points_and_joins_overlaps(spark):
     texts = ["😀 kim@mail.example, 4111 1111 1111 1111.", "root@10.0.0.1 logged in", "nothing here", "", None]
     expected = ["😀 [EMAIL], [CARD].", "[EMAIL] logged in", "nothing here", "", None]
