@@ -1,38 +1,29 @@
-"""Cutting one page into a flat list of text blocks, in time linear in its length, however broken it is."""
+"""Cutting one page into a flat list of text blocks, in time linear in its length, however broken it is.
+
+Each element that looks like furniture opens a numbered *region*. Sites also give such names to what merely wraps
+their article, as in `sidebar-left`, or leave a menu unclosed. A region that holds the page's title and most of
+its prose is therefore not marked as furniture.
+"""
 
 import re
 from collections import Counter
-from dataclasses import dataclass, replace
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
-# The bits of a marking: within what a page marks as its main part, and within an article element.
-UNMARKED, MAIN, ARTICLE = 0, 1, 2
+from curbside.llm.html_hints import ARTICLE, FURNITURE, HEADINGS, INVISIBLE, UNMARKED, element_hints
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I)
     for tag in "script style title textarea noscript iframe noembed noframes".split()
 }
-_INVISIBLE = set("template svg object canvas video audio select button".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = set("nav header footer aside form menu dialog".split())
 _ENDED_BY_SIBLING = set("li dt dd td th tr".split())
-_BLOCKS = _HEADINGS | _FURNITURE | _ENDED_BY_SIBLING | set(
+_BLOCKS = HEADINGS | FURNITURE | _ENDED_BY_SIBLING | set(
     """html body main article section div p pre blockquote center address hr ul ol dl table caption
     figure figcaption details summary fieldset hgroup""".split()
 )
 
-# Words in a class, id or role by which sites mark what surrounds an article, and the article itself.
-_FURNITURE_WORDS = set(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead banner topbar footer
-    contentinfo copyright sidebar side complementary widget related recommended share social cookie cookies
-    consent gdpr notice alert dialog modal popup newsletter subscribe signup login search ad ads advert adverts
-    advertisement adsbygoogle sponsor sponsored promo comment comments reply replies discussion""".split()
-)
-_MAIN_WORDS = set("main content post entry story article".split())
-_DESCRIBING_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
-
 # A comment, tag or declaration. One that is never closed runs to the end, as in a browser.
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -40,11 +31,18 @@ _MARKUP = re.compile(
       | <[!?/][^>]*+>?""",
     re.I | re.S | re.X,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
 
+# Subheadings under which readers' comments or other stories follow an article.
+_APPENDIX_TITLE = re.compile(
+    r"(\d+ )?((reader )?comments?|replies|responses|kommentare?|commentaires?|comentarios?|leave a (reply|comment)"
+    r"|related (articles|posts|stories))( ?\(\d+\))?:?",
+    re.I,
+)
+
+_OPEN_PAGE = 0
+_LEAST_STORY_WORDS = 20
+
 
 class Block(NamedTuple):
     """`furniture` and `marking` say what the enclosing markup suggests; they decide nothing yet."""
@@ -57,15 +55,20 @@ class Block(NamedTuple):
     marking: int
 
 
-@dataclass(frozen=True)
-class _Scope:
+class _Heading(NamedTuple):
+    tag: str
+    depth: int
+
+
+class _Scope(NamedTuple):
     """What holds inside an open element."""
 
     tag: str = ""
     hidden: bool = False
     link: bool = False
-    heading: bool = False
-    furniture: bool = False
+    heading: _Heading | None = None
+    region: int = _OPEN_PAGE
+    margin: bool = False
     byline: bool = False
     marking: int = UNMARKED
 
@@ -83,19 +86,23 @@ def text_blocks(html: str | None) -> list[Block]:
         elif tag:
             page.open(tag, markup["attributes"])
     page.add_text(html[at:])
-    page.end_block()
-    return page.blocks
+    return page.finish()
 
 
 class _Page:
-    """The open elements and the blocks so far."""
+    """The open elements, the blocks so far with their regions, and what each region holds."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
+        self._blocks: list[tuple[Block, int]] = []
         self._scopes = [_Scope()]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_words = 0
+        self._regions = count(_OPEN_PAGE + 1)
+        self._prose: Counter[int] = Counter()
+        self._titled: set[int] = set()
+        self._titled_articles: set[int] = set()
+        self._appendix: _Heading | None = None
 
     def add_text(self, source: str) -> None:
         if source and not self._scopes[-1].hidden:
@@ -111,60 +118,80 @@ class _Page:
             self.close(tag)
         if tag == "br":
             self.add_text(" ")
-        if tag in _VOID or (tag in _INVISIBLE and attributes.endswith("/")):
+        if tag in _VOID or (tag in INVISIBLE and attributes.endswith("/")):
             return
-        scope = _scope_inside(self._scopes[-1], tag, "" if self._open["pre"] or self._open["code"] else attributes)
-        if scope.furniture != self._scopes[-1].furniture:
-            self.end_block()
+        scope = self._scope_inside(tag, "" if self._open["pre"] or self._open["code"] else attributes)
+        if scope.region != self._scopes[-1].region:
+            self._end_block()
         self._scopes.append(scope)
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         """End the innermost such element and all inside it. A stray inline end tag never ends a block."""
         if tag in _BLOCKS:
-            self.end_block()
-        while self._open[tag] and (tag in _BLOCKS or tag in _INVISIBLE or self._scopes[-1].tag not in _BLOCKS):
-            if self._scopes[-1].furniture != self._scopes[-2].furniture:
-                self.end_block()
+            self._end_block()
+        while self._open[tag] and (tag in _BLOCKS or tag in INVISIBLE or self._scopes[-1].tag not in _BLOCKS):
+            if self._scopes[-1].region != self._scopes[-2].region:
+                self._end_block()
             closed = self._scopes.pop().tag
             self._open[closed] -= 1
             if closed == tag:
                 break
-
-    def end_block(self) -> None:
+        if self._appendix and len(self._scopes) < self._appendix.depth:
+            self._appendix = None
+
+    def finish(self) -> list[Block]:
+        self._end_block()
+        unmarked = (_OPEN_PAGE, self._story_region())
+        return [block if region in unmarked else block._replace(furniture=True) for block, region in self._blocks]
+
+    def _scope_inside(self, tag: str, attributes: str) -> _Scope:
+        outer, hints = self._scopes[-1], element_hints(tag, attributes)
+        # The header of an article holds its headline; that of a site does not.
+        byline = hints.header and bool(hints.story or outer.marking & ARTICLE or self._open["main"])
+        # An article element after the page's own story is a comment on it, or a teaser of another.
+        sequel = tag == "article" and outer.region in self._titled_articles
+        furniture = hints.furniture or sequel or (hints.header and not byline)
+        inherited_heading = None if tag in _BLOCKS else outer.heading
+        return _Scope(
+            tag=tag,
+            hidden=outer.hidden or hints.hidden,
+            link=outer.link or (tag == "a" and "href" in attributes.lower()),
+            heading=_Heading(tag, len(self._scopes)) if tag in HEADINGS else inherited_heading,
+            region=_OPEN_PAGE if hints.main else next(self._regions) if furniture else outer.region,
+            margin=(outer.margin or (hints.margin and not byline)) and not hints.main and tag != "article",
+            byline=(outer.byline or byline) and not hints.main and tag != "article",
+            marking=outer.marking | hints.marking,
+        )
+
+    def _end_block(self) -> None:
         if words := "".join(self._parts).split():
-            scope = self._scopes[-1]
-            furniture = scope.furniture or (scope.byline and not scope.heading)
-            link_words = min(self._link_words, len(words))
-            self.blocks.append(Block(" ".join(words), len(words), link_words, scope.heading, furniture, scope.marking))
+            scope, text, link_words = self._scopes[-1], " ".join(words), min(self._link_words, len(words))
+            if scope.heading:
+                self._note_heading(scope, text)
+            aside = bool(self._appendix or (scope.byline and not scope.heading))
+            if not scope.heading and not aside:
+                self._prose[scope.region] += len(words) - link_words
+            block = Block(text, len(words), link_words, bool(scope.heading), aside, scope.marking)
+            self._blocks.append((block, scope.region))
         self._parts, self._link_words = [], 0
 
-
-def _scope_inside(outer: _Scope, tag: str, source: str) -> _Scope:
-    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-    hints = set() if tag in ("html", "body") or tag in _HEADINGS else _hint_words(attributes)
-    is_main = tag == "main" or attributes.get("role") == "main"
-    marking = ARTICLE if tag == "article" else MAIN if is_main or hints & _MAIN_WORDS else UNMARKED
-    # The header of an article holds its headline; that of a site does not.
-    byline = tag == "header" and bool(outer.marking & ARTICLE)
-    furniture = not byline and (tag in _FURNITURE or bool(hints & _FURNITURE_WORDS))
-    hidden = tag in _INVISIBLE or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    return replace(
-        outer,
-        tag=tag,
-        hidden=outer.hidden or hidden,
-        link=outer.link or (tag == "a" and "href" in attributes),
-        heading=tag in _HEADINGS or (outer.heading and tag not in _BLOCKS),
-        furniture=(outer.furniture or furniture) and not is_main,
-        byline=outer.byline or byline,
-        marking=outer.marking | marking,
-    )
-
-
-def _hint_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    naming = (name for name in names if not name.startswith(_DESCRIBING_PREFIXES))
-    return {word.lower() for name in naming for word in _NAME_WORD.findall(name)}
+    def _note_heading(self, scope: _Scope, text: str) -> None:
+        """An appendix lasts until the element around its heading ends, or a heading of no lower rank follows."""
+        is_title = scope.heading.tag == "h1"
+        if not self._appendix or scope.heading.tag <= self._appendix.tag:
+            self._appendix = scope.heading if not is_title and _APPENDIX_TITLE.fullmatch(text) else None
+        if is_title and not scope.margin:
+            self._titled.add(scope.region)
+            if scope.marking & ARTICLE and not self._link_words:
+                self._titled_articles.add(scope.region)
+
+    def _story_region(self) -> int:
+        """The titled region with the most prose, unless the open page has a titled article or half as much prose."""
+        best = max(sorted(self._titled), key=self._prose.__getitem__, default=_OPEN_PAGE)
+        is_story = best in self._titled_articles or self._prose[best] >= _LEAST_STORY_WORDS
+        is_needed = _OPEN_PAGE not in self._titled_articles and self._prose[best] > 2 * self._prose[_OPEN_PAGE]
+        return best if is_story and is_needed else _OPEN_PAGE
 
 
 def _shorten_number(reference: re.Match) -> str:

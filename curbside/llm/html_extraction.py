@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.errors import CurbsideError
-from curbside.execution import collect_bounded, local_frame
+from curbside.execution import collect_bounded, local_frame, union_all
 from curbside.llm.arrays import bind
-from curbside.llm.html_blocks import ARTICLE, MAIN, UNMARKED, text_blocks
+from curbside.llm.html_blocks import text_blocks
+from curbside.llm.html_hints import ARTICLE, MAIN, UNMARKED
 from curbside.llm.workers import map_texts
 from curbside.sources.scratch import materialize, scratch_folder
 
@@ -68,7 +69,11 @@ def extract_main_text(
 
 
 def labelled_blocks(spark: SparkSession) -> DataFrame:
-    """The built-in training table: the blocks of some typical page layouts, described and labelled by hand."""
+    """The built-in training table: the blocks of some typical page layouts, described and labelled by hand.
+
+    So few pages would let the tree learn accidents of their order and length. Each therefore appears twice more:
+    wholly inside furniture, where nothing is content, and as an article of only its blocks without links.
+    """
     records = csv.DictReader(files(__package__).joinpath("labelled_blocks.csv").read_text("utf-8").splitlines())
     rows = [
         (
@@ -83,7 +88,15 @@ def labelled_blocks(spark: SparkSession) -> DataFrame:
         )
         for position, block in enumerate(records)
     ]
-    return local_frame(spark, rows, LABELLED_SCHEMA)
+    written = local_frame(spark, rows, LABELLED_SCHEMA)
+
+    def variant(blocks: DataFrame, name: str, **values: bool | int) -> DataFrame:
+        renamed = blocks.withColumn("page", F.concat("page", F.lit(f" as {name}")))
+        return renamed.withColumns({column: F.lit(value) for column, value in values.items()})
+
+    boxed = variant(written, "furniture", furniture=True, content=False)
+    plain = variant(written.where("link_words = 0"), "an article", furniture=False, marking=ARTICLE, content=True)
+    return union_all([written, boxed, plain])
 
 
 def train_block_tree(labelled: DataFrame, max_depth: int = 8) -> BlockTree:
@@ -110,10 +123,13 @@ def _each_block(blocks: Column, use: Callable[[Column, list[Column]], Column]) -
     """`use` applied to each block of a page and its features."""
 
     def describe(block: Column, at: Column, best_marking: Column) -> Column:
-        # 1 in the page's most specifically marked part, -1 outside it, and 0 if the page marks none.
-        placement = F.when(best_marking == UNMARKED, 0).when(_is_marked(block, best_marking), 1).otherwise(-1)
+        before, after = F.get(blocks, at - 1), F.get(blocks, at + 1)
+        introduces = block["heading"] & ~after["heading"] & ~after["furniture"]
+        inside = _is_marked(block, best_marking) | (introduces & _is_marked(after, best_marking))
+        # 1 in the page's most specifically marked part or heading it, -1 outside it, and 0 if the page marks none.
+        placement = F.when(best_marking == UNMARKED, 0).when(inside, 1).otherwise(-1)
         features = [block["furniture"], placement, block["heading"]]
-        for one in (block, F.get(blocks, at - 1), F.get(blocks, at + 1)):
+        for one in (block, before, after):
             features += [one["words"], F.try_divide(one["link_words"], one["words"])]
         return use(block, [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])
 

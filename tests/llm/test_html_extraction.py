@@ -1,5 +1,7 @@
 """Main text from made-up pages in layouts that the training table does not list."""
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,6 +11,7 @@ from curbside.errors import CurbsideError
 from curbside.execution import local_frame
 from curbside.llm.html_blocks import text_blocks
 from curbside.llm.html_extraction import extract_main_text, labelled_blocks, train_block_tree
+from tests.compare import assert_same_rows
 from tests.llm.corpus import prose
 
 ONE, TWO, THREE, OTHER = (prose(seed, 45, 45) for seed in range(4))
@@ -49,6 +52,46 @@ LAYOUTS = {
     ),
     "only furniture": (f"<nav>{MENU}</nav><footer><p>{OTHER}</footer>", []),
     "only text": (ONE, [ONE]),
+    "only comments": (f"<header><h1>Site</h1><p>{ONE}</header><div id=comments><article><p>{OTHER}</article>", []),
+    "a section on comments": (
+        f"<article><h1>Comments</h1><p>{ONE}<h2>Comments in code</h2><p class=commentary>{TWO}</article>",
+        ["Comments", ONE, "Comments in code", TWO],
+    ),
+    "related stories in mid-text": (
+        f"<article><p>{ONE}<h2>Related stories</h2><h3>Other</h3><p>{OTHER}<h2>Next part</h2><p>{TWO}</article>",
+        [ONE, "Next part", TWO],
+    ),
+    "a short story beside a titled box": (
+        f"<article><h1>Title</h1><p>Yes.</article><div class=widget><h1>About</h1><p>{OTHER}</div>",
+        ["Title", "Yes."],
+    ),
+}
+
+TITLE, BODY = "<h1>The whole title</h1>", f"<p>{ONE}</p><p>A short one.</p><h2>Part two</h2><p>{TWO}</p>"
+STORY, NAV, NOISE = TITLE + BODY, f"<nav>{MENU}</nav>", f"<p>{OTHER}</p>"
+
+SURROUNDINGS = {
+    "a form around the page": f"<form>{NAV}<div>{STORY}</div><footer>{NOISE}</footer></form>",
+    "a wrapper named for its sidebar": f"<div class=sidebar-left><article>{STORY}</article><aside>{NOISE}</div>",
+    "an article named for its comments": f'{NAV}<article class="post comments-open">{STORY}</article>',
+    "an article named for its header": f'{NAV}<article class="post big-header">{STORY}</article>',
+    "a story in a widget": f"<div class=widget><div class=post-body>{STORY}</div></div><div class=widget>{NOISE}</div>",
+    "an unclosed menu": f"<nav>{MENU}<article>{STORY}</article><footer>{NOISE}",
+    "an unclosed advert": f"<div class=ad>Buy now<article>{STORY}</article>",
+    "comments as inner articles": f"<article>{STORY}<section><article>{NOISE}</article></section></article>",
+    "comments under a heading": f"<div>{MENU}</div><div>{STORY}</div><div><h3>2 Comments</h3>{NOISE * 2}</div>",
+    "names run together": f"<div id=cookiebar>{NOISE}</div><div>{STORY}</div><ol class=commentlist><li>{NOISE}</ol>",
+    "a header by class": f"{NAV}<article><div class=entry-header>{TITLE}<p>By someone</div>{BODY}</article>",
+    "a header in the main part": f"{NAV}<main><header>{TITLE}</header>{BODY}</main>",
+    "a title that links to itself": f"{NAV}<article><h1><a href=/self>The whole title</a></h1>{BODY}</article>",
+    "a title above the article": f"{NAV}<main>{TITLE}<article>{BODY}</article></main>",
+    "hidden in other ways": f'<article>{STORY}<div aria-hidden="true">{NOISE}</div><p style="DISPLAY:NONE">no',
+    "a labelled advert": f'<article>{STORY}<div aria-label="Advertisement">{NOISE}</div></article>',
+    "a teaser after the story": f"<article>{STORY}</article><article><h3><a href=/x>More</a></h3>{NOISE}</article>",
+    "links after the story": f"<article>{STORY}<li><a href=/1>Read this other story</a><li><a href=/2>And this one</a>",
+}
+LAYOUTS |= {
+    name: (html, ["The whole title", ONE, "A short one.", "Part two", TWO]) for name, html in SURROUNDINGS.items()
 }
 
 
@@ -63,6 +106,21 @@ def test_the_article_and_nothing_else_is_extracted(extracted, layout):
     assert extracted[layout] == "\n\n".join(LAYOUTS[layout][1])
 
 
+def test_a_marked_article_is_found_whatever_the_lengths_of_its_blocks_and_their_neighbours(spark):
+    rng = random.Random(3)
+    pages, expected = [], []
+    for page_id in range(300):
+        parts, texts = [], []
+        for _ in range(rng.randint(1, 8)):
+            tag, text = rng.choice(["p", "p", "h2"]), " ".join(["word"] * rng.choice([1, 2, 3, 5, 9, 14, 30, 200]))
+            noise = rng.choice(["{}", "<a href=/x>{}</a>", "<h3>{}</h3>"]).format("noise " * rng.choice([1, 4, 60]))
+            parts += [rng.choice(["", f"<aside>{noise}</aside>"]), f"<{tag}>{text}</{tag}>"]
+            texts.append(text)
+        pages.append((page_id, f"{rng.choice(['', NAV, MENU])}<article>{''.join(parts)}</article>{MENU}"))
+        expected.append((page_id, "\n\n".join(texts)))
+    assert_same_rows(extract_main_text(local_frame(spark, pages, "page_id int, html string")), expected)
+
+
 @pytest.mark.parametrize(
     ("html", "texts"),
     [
