@@ -8,8 +8,9 @@ Seeds of the corpus are tested where they arise, against a Bloom filter of the b
 has a fixed greatest size and is all that is broadcast; a larger benchmark merely lets more seeds through to
 the join. Everything on the executors is a native expression.
 
-Words are runs of letters and digits, compared without case. Null and empty texts, in either table,
-overlap nothing. Repeated documents get the same result, and repeated items count once.
+Words are runs of letters and digits, compared without case, ligatures and invisible joiners such as the soft
+hyphen. Each Chinese character is a word of its own, as no spaces divide them. Null and empty texts, in either
+table, overlap nothing. Repeated documents get the same result, and repeated items count once.
 Texts of any length are searched whole, an empty table gives no rows, and other columns may have any name.
 """
 
@@ -24,7 +25,12 @@ from curbside.llm.bloom import DEFAULT_SLOTS, BloomFilter
 from curbside.llm.frames import compact, keyed_rows, keyed_texts, salted_join, store
 from curbside.sources.scratch import materialize
 
-TOKEN = r"[a-z\p{L}\p{M}\p{N}]+"
+_IDEOGRAPHS = r"㐀-鿿"
+TOKEN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_IDEOGRAPHS}]]]+|[{_IDEOGRAPHS}]"
+
+# What typesetting leaves in words: the soft hyphen, characters of zero width, and the Latin ligatures.
+_INVISIBLE = r"[­​-‍⁠﻿]"
+_LIGATURES = {"ﬀ": "ff", "ﬁ": "fi", "ﬂ": "fl", "ﬃ": "ffi", "ﬄ": "ffl"}
 
 
 @dataclass(frozen=True)
@@ -119,7 +125,7 @@ def _stored_overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds)
 
 def _seed_rows(texts: DataFrame, owner: str, seeds: SpacedSeeds) -> DataFrame:
     """A row for each `position` and mask, with its `seed` and the hashed words around it, null beyond the text."""
-    hashed = F.transform(words_of(F.lower("text"), TOKEN), lambda word: F.hash(word))
+    hashed = F.transform(words_of(_plain(F.col("text")), TOKEN), lambda word: F.hash(word))
     nothing = F.lit(None).cast("int")
     padded = F.concat(F.array_repeat(nothing, seeds.reach), hashed, F.array_repeat(nothing, seeds.window))
     words, position = F.col("words"), F.col("position")
@@ -142,6 +148,13 @@ def _seed_rows(texts: DataFrame, owner: str, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
+def _plain(text: Column) -> Column:
+    plain = F.regexp_replace(F.lower(text), _INVISIBLE, "")
+    for ligature, letters in _LIGATURES.items():
+        plain = F.replace(plain, F.lit(ligature), F.lit(letters))
+    return plain
+
+
 def _overlap_around_hit(seeds: SpacedSeeds) -> Column:
     """An array with the range of words that the matching windows around a hit cover; null if there are none."""
     length = F.col("length")

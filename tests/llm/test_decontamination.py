@@ -44,6 +44,20 @@ def test_a_leak_is_found_where_no_seven_words_are_left_in_a_row(spark):
     assert_same_rows(drop_contaminated(numbered(spark, texts), benchmark), [(1, texts[1]), (2, texts[2])])
 
 
+def test_typesetting_and_scripts_without_spaces_hide_no_leak(spark):
+    latin = "Which official first filed the flawed traffic figures in the final fiscal brief"
+    chinese = "这是一个用于测试的虚构问题请选出唯一正确的答案"
+    leaks = [
+        latin.replace("ffi", "ﬃ").replace("fi", "ﬁ").replace("fl", "ﬂ"),
+        latin.replace("i", "i­").replace("e", "​e"),
+        f"前文{chinese}后文",
+        chinese.replace("虚", "假"),
+    ]
+    clean = [prose(1), chinese[::-1], chinese[:9]]
+    kept = drop_contaminated(numbered(spark, clean + leaks), benchmark_of(spark, [latin, chinese]))
+    assert_same_rows(kept, enumerate(clean))
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(numbered(spark, [prose(1)]), benchmark_of(spark, [])).count() == 1
 
