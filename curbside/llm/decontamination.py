@@ -25,11 +25,11 @@ from curbside.llm.bloom import DEFAULT_SLOTS, BloomFilter
 from curbside.llm.frames import compact, keyed_rows, keyed_texts, salted_join, store
 from curbside.sources.scratch import materialize
 
-_IDEOGRAPHS = r"㐀-鿿"
+_IDEOGRAPHS = r"\u3400-\u9FFF"
 TOKEN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_IDEOGRAPHS}]]]+|[{_IDEOGRAPHS}]"
 
 # What typesetting leaves in words: the soft hyphen, characters of zero width, and the Latin ligatures.
-_INVISIBLE = r"[­​-‍⁠﻿]"
+_INVISIBLE = r"[\u00AD\u200B-\u200D\u2060\uFEFF]"
 _LIGATURES = {"ﬀ": "ff", "ﬁ": "fi", "ﬂ": "fl", "ﬃ": "ffi", "ﬄ": "ffl"}
 
 

@@ -49,7 +49,7 @@ def test_typesetting_and_scripts_without_spaces_hide_no_leak(spark):
     chinese = "这是一个用于测试的虚构问题请选出唯一正确的答案"
     leaks = [
         latin.replace("ffi", "ﬃ").replace("fi", "ﬁ").replace("fl", "ﬂ"),
-        latin.replace("i", "i­").replace("e", "​e"),
+        latin.replace("i", "i\u00AD").replace("e", "\u200Be"),
         f"前文{chinese}后文",
         chinese.replace("虚", "假"),
     ]
