@@ -19,6 +19,7 @@ from curbside.operators.quality import DEFAULT_RULES, QualityRules, staging_view
 from curbside.operators.scopes import REPORTING_YEAR, Period
 from curbside.operators.staging import RAW_SCHEMA
 from curbside.plans.progress import ProgressLog
+from curbside.session import size_tasks_for_trips
 from curbside.sources.filesystem import Location
 from curbside.sources.scratch import scratch_folder
 from curbside.sources.table import Table
@@ -80,6 +81,7 @@ class Warehouse:
         rules: QualityRules = DEFAULT_RULES,
         calendar: Period = REPORTING_YEAR,
     ) -> None:
+        size_tasks_for_trips(spark)
         self.spark = spark
         self.rules = rules
         self.calendar = calendar

@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library functions work in any session."""
+"""The Spark session of the command line, and the task sizes with which trips are read in any session."""
 
 from collections.abc import Mapping
 
@@ -14,16 +14,21 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Tuning for trip data, which gives way to whatever the cluster or spark-submit has set.
-TUNING_DEFAULTS = {
-    # Split the partitions of a hot join key even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# What keeps a task's memory from growing with the tables. Spark has no option for these on a single read or write.
+TASK_SIZE_DEFAULTS = {
     # A trip takes about 20 bytes on disk and ten times that in a sort. Smaller splits keep tasks
     # from spilling, and even half a megabyte is worth a task while cores are idle.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     # A task meets only a few files' partitions, so it can write them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
+# Tuning for trip data, which gives way to whatever the cluster or spark-submit has set.
+TUNING_DEFAULTS = {
+    # Split the partitions of a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **TASK_SIZE_DEFAULTS,
     "spark.sql.ui.explainMode": "simple",
 }
 
@@ -32,7 +37,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Cluster size, shuffle width and memory are left to spark-submit."""
     builder = SparkSession.builder.appName("curbside").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in TUNING_DEFAULTS.items():
+    _set_defaults(spark, TUNING_DEFAULTS)
+    return spark
+
+
+def size_tasks_for_trips(spark: SparkSession) -> None:
+    """Bound the trips that one task sorts, for the rest of the session. Values that were set explicitly stay."""
+    _set_defaults(spark, TASK_SIZE_DEFAULTS)
+
+
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.execution import union_all
 from curbside.fleets import FLEETS, Fleet
 from curbside.operators.staging import raw_trips
+from curbside.session import size_tasks_for_trips
 from curbside.sources.filesystem import Location
 
 FILE_COLUMNS_TYPE = "array<struct<col_name: string, col_type: string>>"
@@ -24,6 +25,9 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        size_tasks_for_trips(self.spark)
+
     def location(self, table: str) -> Location:
         return Location(self.spark, self.folder) / f"{table}.parquet"
 
