@@ -98,6 +98,15 @@ def fact_trips(valid: DataFrame) -> DataFrame:
     return _with_derived_columns(keyed).select(*FACT_COLUMNS, "source_file", "pickup_month", "file_key")
 
 
+def by_pickup_time(raw: DataFrame) -> DataFrame:
+    """Deal raw rows to tasks in even stretches of pickup time, for a fact that is to be stored.
+
+    All copies of a trip then meet in one task, and a task meets few months and files. So this one shuffle
+    serves both `fact_trips` and the partitioned write, and the long ids are never shuffled.
+    """
+    return raw.repartitionByRange("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id")
+
+
 def copy_order(details: Sequence[str] = _DETAILS) -> Column:
     """A struct that is least for the winning copy of a trip.
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.execution import collect_bounded, local_frame
@@ -19,11 +19,14 @@ from curbside.plans.loading import store_raw
 from curbside.plans.publishing import catch_up
 from curbside.plans.warehouse import Warehouse, read_files
 from curbside.sources.dataset import Dataset
-from curbside.sources.scratch import materialize
+from curbside.sources.scratch import COMPRESSION, materialize
 from curbside.sources.table import partitions_of
 
 log = logging.getLogger(__name__)
 
+# What matches a stored trip with its current version. The fact's partitions lead, so that ranges follow them.
+_MERGE_KEYS = ("pickup_month", "file_key", "pickup_date", "trip_id")
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -75,29 +78,30 @@ def merge_files(warehouse: Warehouse, file_keys: Collection[int]) -> DataFrame:
     fact = warehouse.fact
     sync_schema(warehouse)
     current = fact_trips(valid_trips(warehouse.raw_rows(file_keys), warehouse.rules))
-    changes = materialize(_differences(read_files(fact, file_keys), current, last_run(fact) + 1), "fact-changes")
+    compared = _compared(read_files(fact, file_keys), current, last_run(fact) + 1)
+    trips = materialize(compared, "fact-changes", COMPRESSION)
+    changes = trips.where("action IS NOT NULL")
 
     days = partitions_of(changes, [*fact.partition_by, "pickup_date"])
     with warehouse.progress.update() as progress:
         progress.stale_dates.update(day["pickup_date"] for day in days)
 
     touched = {tuple(day[column] for column in fact.partition_by) for day in days}
-    stored = [partition for partition in fact.partitions() if tuple(partition.values()) in touched]
-    unchanged = fact.read_partitions(stored).join(changes.select("trip_id"), "trip_id", "left_anti")
-    written = changes.where("new IS NOT NULL").select("new.*", *fact.partition_by)
-    fact.replace_where(unchanged.unionByName(written), lambda partition: tuple(partition.values()) in touched)
+    is_touched = F.concat_ws("/", *fact.partition_by).isin(["/".join(partition) for partition in touched])
+    written = trips.where(is_touched & F.isnotnull("new")).select(*_MERGE_KEYS, "load_run", "new.*")
+    fact.replace_where(written, lambda partition: tuple(partition.values()) in touched)
 
     with warehouse.progress.update() as progress:
         progress.mark_in_fact(set(file_keys), skipped_trips={})
         progress.files_awaiting_merge.difference_update(file_keys)
     return changes.selectExpr(
         "trip_id",
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action",
-        "coalesce(new.taxi_type, old.taxi_type) AS taxi_type",
+        "action",
+        "taxi_type",
         "pickup_date",
-        "old.tip_amount AS old_tip_amount",
+        "old_tip_amount",
         "new.tip_amount AS new_tip_amount",
-        "old.total_amount AS old_total_amount",
+        "old_total_amount",
         "new.total_amount AS new_total_amount",
     )
 
@@ -113,9 +117,27 @@ def _edition_rows(dataset: Dataset, fleet: Fleet, editions: Sequence[Edition]) -
     return raw_trips(rows.join(files, "reissue_id"), fleet)
 
 
-def _differences(stored: DataFrame, current: DataFrame, load_run: int) -> DataFrame:
-    """The `old` and `new` row of each trip that differs, and its partition. New trips join `load_run`."""
-    keys = ["trip_id", "pickup_date", "pickup_month", "file_key"]
-    old = stored.select(*keys, "load_run", F.struct(*FACT_COLUMNS).alias("old"))
-    new = current.select(*keys, F.struct(*FACT_COLUMNS).alias("new"))
-    return old.join(new, keys, "full").where("NOT old <=> new").fillna(load_run, ["load_run"])
+def _compared(stored: DataFrame, current: DataFrame, load_run: int) -> DataFrame:
+    """Each trip's partition, its `new` values and the `action` that leads to them, if any. New trips join `load_run`.
+
+    The two versions meet in ranges of the keys. Unlike a join, this leaves the trips of a partition together,
+    so they can be written back without another shuffle.
+    """
+    values = F.struct(*(name for name in FACT_COLUMNS if name not in _MERGE_KEYS))
+    versions = stored.select(*_MERGE_KEYS, "load_run", values.alias("old")).unionByName(
+        current.select(*_MERGE_KEYS, values.alias("new")), allowMissingColumns=True
+    )
+    trip = Window.partitionBy(*_MERGE_KEYS)
+    paired = versions.repartitionByRange(*_MERGE_KEYS).withColumns(
+        {"new": F.first("new", ignorenulls=True).over(trip), "stored_rows": F.count("old").over(trip)}
+    )
+    return paired.where("old IS NOT NULL OR stored_rows = 0").selectExpr(
+        *_MERGE_KEYS,
+        f"coalesce(load_run, {load_run}) AS load_run",
+        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' "
+        "WHEN NOT old <=> new THEN 'update' END AS action",
+        "coalesce(new.taxi_type, old.taxi_type) AS taxi_type",
+        "old.tip_amount AS old_tip_amount",
+        "old.total_amount AS old_total_amount",
+        "new",
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from curbside.execution import collect_bounded, concurrently
 from curbside.functions.calendar import wall_clock
 from curbside.functions.files import file_key
-from curbside.operators.fact import FACT_TYPES, RIDE_IDENTITY, fact_trips
+from curbside.operators.fact import FACT_TYPES, RIDE_IDENTITY, by_pickup_time, fact_trips
 from curbside.operators.quality import valid_trips
 from curbside.plans.warehouse import Warehouse, read_files
 from curbside.sources.table import Table
@@ -53,12 +53,17 @@ class FactRun:
         return sum(self.skipped_by_file.values())
 
 
+def trips_to_store(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """The clean trips in `raw`, placed so that writing them gives few files without another shuffle."""
+    return fact_trips(valid_trips(by_pickup_time(raw), warehouse.rules))
+
+
 def rebuild_fact(warehouse: Warehouse, raw: DataFrame) -> FactRun:
     """The full refresh: replace the fact by all clean trips in `raw`, with no cutoff."""
     with warehouse.progress.update() as progress:
         progress.mark_stale_from()
         progress.skipped_trips.clear()
-    warehouse.fact.overwrite(fact_trips(valid_trips(raw, warehouse.rules)).withColumn("load_run", F.lit(1)))
+    warehouse.fact.overwrite(trips_to_store(warehouse, raw).withColumn("load_run", F.lit(1)))
     return FactRun(load_run=1)
 
 
@@ -80,7 +85,7 @@ def extend_fact(warehouse: Warehouse, raw: DataFrame, file_keys: Collection[int]
     stored = read_files(fact, file_keys)
     _, skipped = concurrently(
         warehouse.spark,
-        lambda: fact.add_partition(load_run, fact_trips(valid.where(is_new))),
+        lambda: fact.add_partition(load_run, trips_to_store(warehouse, raw.where(is_new))),
         lambda: unstored_trips(valid.where(~is_new), stored) if cutoff else {},
     )
     run = FactRun(load_run, cutoff, skipped, drift)

@@ -91,9 +91,7 @@ class Warehouse:
             fleet: Table(folder / "raw", f"{fleet.name}_trips", RAW_TABLE_SCHEMA, ["file_key"])
             for fleet in FLEETS
         }
-        self.fact = Table(
-            folder, "fact_trips", _FACT_TABLE_SCHEMA, ["load_run", "pickup_month", "file_key"], rebalance=True
-        )
+        self.fact = Table(folder, "fact_trips", _FACT_TABLE_SCHEMA, ["load_run", "pickup_month", "file_key"])
         self.rejected = Table(folder, "rejected_trips", REJECTED_SCHEMA, ["file_key"])
         self.quality_counts = Table(folder, "quality_counts", _QUALITY_COUNTS_SCHEMA, ["file_key"])
         self.zones = Table(folder, "dim_zone", _ZONE_SCHEMA)

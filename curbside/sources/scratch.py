@@ -11,6 +11,9 @@ from curbside.errors import CurbsideError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Ids in hex digits are most of a stored trip. This codec halves them, while Spark's default leaves them as they are.
+COMPRESSION = "zstd"
+
 _setup_lock = threading.Lock()
 
 
@@ -35,7 +38,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table, for several later uses.
 
     Unlike a cache, the table survives the loss of executors; unlike `checkpoint`, it is columnar,
@@ -43,5 +46,5 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
