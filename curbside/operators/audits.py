@@ -10,6 +10,7 @@ from curbside.functions.calendar import minutes_between, month_start, wall_clock
 from curbside.functions.files import file_month
 from curbside.functions.numeric import MONEY_TOTAL, decimal_ratio, money_total, percentage
 from curbside.operators.catalog import FILE_IDENTITY
+from curbside.operators.checks import repeated_values
 from curbside.operators.fact import RIDE_IDENTITY, fact_trips
 from curbside.operators.scopes import REPORTING_YEAR, Period
 
@@ -94,10 +95,18 @@ def reconciliation(flagged: DataFrame, fact: DataFrame) -> DataFrame:
 def mart_coverage(fact: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
     """Per fleet and pickup month, four counts that are equal if no trip was lost or doubled."""
     keys = ["taxi_type", month_start("pickup_date").alias("month")]
-    coverage = fact.groupBy(*keys).agg(
-        F.count("*").alias("fact_rows"),
-        F.count_distinct("trip_id").alias("distinct_trips"),
-        money_total("total_amount").alias("revenue"),
+    # Taking the surplus copies off the ids counts the distinct ones without shuffling them all.
+    repeats = repeated_values(fact.select(*keys, "trip_id"), "trip_id", by=["taxi_type", "month"])
+    surplus = repeats.selectExpr("taxi_type", "month", "0L AS rows", "1 - row_count AS ids", "NULL AS total_amount")
+    trips = fact.select(*keys, F.lit(1).alias("rows"), F.isnotnull("trip_id").cast("int").alias("ids"), "total_amount")
+    coverage = (
+        trips.unionByName(surplus)
+        .groupBy("taxi_type", "month")
+        .agg(
+            F.sum("rows").alias("fact_rows"),
+            F.sum("ids").alias("distinct_trips"),
+            money_total("total_amount").alias("revenue"),
+        )
     )
     for name, mart in (("daily_mart_trips", daily), ("hourly_mart_trips", hourly)):
         trips = mart.groupBy(*keys).agg(F.sum("trip_count").alias(name))

@@ -6,8 +6,10 @@ from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from curbside.execution import union_all
+from curbside.sources.scratch import materialize
 
 
 def null_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,10 +19,16 @@ def null_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(any_null).select(F.explode(lacking).alias("column_name"), "*")
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values of a column that occur more than once, with their `row_count`."""
-    counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
-    return counts.where("row_count > 1")
+def repeated_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """The non-null values of a column that occur more than once in a group of `by`, with their `row_count`.
+
+    Texts are first counted by their 8-byte hashes, in a job that runs at once. Only those whose hash
+    repeats are then shuffled and compared in full, so the answer is exact.
+    """
+    values = rows.where(F.isnotnull(column)).select(*by, column)
+    if isinstance(values.schema[-1].dataType, StringType):
+        values = _sharing_a_hash(values)
+    return values.groupBy(*by, column).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
 def unaccepted_values(
@@ -125,6 +133,12 @@ def count_failures(checks: Sequence[Check], relations: Mapping[str, DataFrame])
     return union_all(results).withColumn("passed", F.col("failures") == 0)
 
 
+def _sharing_a_hash(rows: DataFrame) -> DataFrame:
+    hashed = rows.withColumn("_hash", F.xxhash64("*"))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").drop("count"), "repeated-hashes")
+    return rows.limit(0) if repeated.isEmpty() else hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+
+
 def _outside(column: str, values: Sequence[Any]) -> Column:
     return F.when(~F.col(column).isin(*values), F.col(column))
 
