@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from curbside.execution import collect_bounded
 from curbside.sources.filesystem import Location
+from curbside.sources.scratch import COMPRESSION
 
 # A partition's values as its folder names spell them, such as {"pickup_month": "2025-03-01"}.
 Partition = Mapping[str, str]
@@ -20,7 +21,7 @@ class Table:
     `schema` includes the partition columns, which are numbers or dates. With `rebalance`, rows are
     regrouped before a write so that a partition gets a few well-sized files rather than one from every
     task, while a large partition is still split over many tasks. Rows that come straight from
-    their source files need no such shuffle.
+    their source files, or in stretches of time, need no such shuffle.
     """
 
     folder: Location
@@ -123,7 +124,7 @@ class Table:
         rows = rows.select(*self.data_columns, *partition_by)
         if self.rebalance:
             rows = rows.hint("rebalance", *partition_by)
-        return rows.write.partitionBy(*partition_by)
+        return rows.write.option("compression", COMPRESSION).partitionBy(*partition_by)
 
     def _empty(self, partition: Partition) -> None:
         values = ", ".join(f"{name} = '{value}'" for name, value in partition.items())

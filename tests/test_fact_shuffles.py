@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -43,3 +44,11 @@ def test_a_build_shuffles_once_and_merged_trips_are_written_as_they_lie(warehous
     assert [(change.action, change.new_tip_amount) for change in changes.collect()] == [("update", 9)]
     assert warehouse.fact.read().count() == 2
     assert fact_shuffles == [["rangepartitioning"], []]
+
+
+def test_stored_ids_take_less_room_than_their_digits(spark, warehouse, tmp_path):
+    trips = [trip(vendorid=number) for number in range(2_000)]
+    rebuild_fact(warehouse, Dataset(spark, write_dataset(tmp_path, trips)).raw())
+    ids = [pq.read_metadata(file).row_group(0).column(0) for file in tmp_path.glob("warehouse/fact_trips/**/*.parquet")]
+    assert sum(column.num_values for column in ids) == len(trips)
+    assert sum(column.total_compressed_size for column in ids) < 24 * len(trips)
