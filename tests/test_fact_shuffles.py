@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from curbside.fleets import YELLOW
 from curbside.plans.corrections import apply_reissues, merge_files, replaced_files
-from curbside.plans.fact_table import rebuild_fact
+from curbside.plans.fact_table import extend_fact, rebuild_fact
 from curbside.plans.loading import load_raw
 from curbside.sources.dataset import Dataset
 from curbside.sources.landing import TableLanding
@@ -52,3 +52,10 @@ def test_stored_ids_take_less_room_than_their_digits(spark, warehouse, tmp_path)
     ids = [pq.read_metadata(file).row_group(0).column(0) for file in tmp_path.glob("warehouse/fact_trips/**/*.parquet")]
     assert sum(column.num_values for column in ids) == len(trips)
     assert sum(column.total_compressed_size for column in ids) < 24 * len(trips)
+
+
+def test_an_incremental_run_shuffles_its_trips_once(warehouse, dataset, fact_shuffles):
+    extend_fact(warehouse, dataset.raw().where("pickup_datetime < '2025-03-06'"))
+    extend_fact(warehouse, dataset.raw())
+    assert sorted(row.load_run for row in warehouse.fact.read().collect()) == [1, 2]
+    assert fact_shuffles == [["rangepartitioning"]] * 2
