@@ -11,6 +11,7 @@ OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 SORTING_QUERIES = [
     "stream_quality_gate",
+    "stream_raw_ingest",
 ]
 
 
