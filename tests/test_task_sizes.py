@@ -12,6 +12,7 @@ OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 SORTING_QUERIES = [
     "stream_quality_gate",
     "stream_raw_ingest",
+    "load_raw_trips",
 ]
 
 
