@@ -13,6 +13,7 @@ SORTING_QUERIES = [
     "stream_quality_gate",
     "stream_raw_ingest",
     "load_raw_trips",
+    "reload_reissued_files",
 ]
 
 
