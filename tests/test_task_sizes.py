@@ -14,6 +14,7 @@ SORTING_QUERIES = [
     "stream_raw_ingest",
     "load_raw_trips",
     "reload_reissued_files",
+    "cbd_share_trend",
 ]
 
 
