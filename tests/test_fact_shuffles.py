@@ -1,6 +1,7 @@
 """What storing the fact shuffles and writes."""
 
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from curbside.fleets import YELLOW
 from curbside.plans.corrections import apply_reissues, merge_files, replaced_files
-from curbside.plans.fact_table import extend_fact, rebuild_fact
+from curbside.plans.fact_table import extend_fact, rebuild_fact, sync_schema, trips_to_store
 from curbside.plans.loading import load_raw
 from curbside.sources.dataset import Dataset
 from curbside.sources.landing import TableLanding
@@ -59,3 +60,11 @@ def test_an_incremental_run_shuffles_its_trips_once(warehouse, dataset, fact_shu
     extend_fact(warehouse, dataset.raw())
     assert sorted(row.load_run for row in warehouse.fact.read().collect()) == [1, 2]
     assert fact_shuffles == [["rangepartitioning"]] * 2
+
+
+def test_a_change_of_columns_rewrites_the_fact_without_a_shuffle(warehouse, dataset, fact_shuffles):
+    older = trips_to_store(warehouse, dataset.raw()).selectExpr("*", "1 AS load_run")
+    replace(warehouse.fact, schema=older.schema.toNullable().toDDL()).overwrite(older)
+    assert sync_schema(warehouse).removed == ("source_file",)
+    assert warehouse.fact.read().count() == 2
+    assert fact_shuffles == [["rangepartitioning"], []]
