@@ -15,6 +15,7 @@ SORTING_QUERIES = [
     "load_raw_trips",
     "reload_reissued_files",
     "cbd_share_trend",
+    "encode_features",
 ]
 
 
