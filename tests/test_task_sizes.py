@@ -16,6 +16,7 @@ SORTING_QUERIES = [
     "reload_reissued_files",
     "cbd_share_trend",
     "encode_features",
+    "zero_tip_classifier",
 ]
 
 
