@@ -17,6 +17,7 @@ SORTING_QUERIES = [
     "cbd_share_trend",
     "encode_features",
     "zero_tip_classifier",
+    "fare_model_backtest",
 ]
 
 
