@@ -18,6 +18,7 @@ SORTING_QUERIES = [
     "encode_features",
     "zero_tip_classifier",
     "fare_model_backtest",
+    "trip_features",
 ]
 
 
