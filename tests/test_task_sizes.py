@@ -19,6 +19,7 @@ SORTING_QUERIES = [
     "zero_tip_classifier",
     "fare_model_backtest",
     "trip_features",
+    "fare_training_set",
 ]
 
 
