@@ -20,6 +20,7 @@ SORTING_QUERIES = [
     "fare_model_backtest",
     "trip_features",
     "fare_training_set",
+    "stream_fact_upsert",
 ]
 
 
