@@ -21,6 +21,7 @@ SORTING_QUERIES = [
     "trip_features",
     "fare_training_set",
     "stream_fact_upsert",
+    "tip_training_set",
 ]
 
 
