@@ -1,22 +1,17 @@
 """Running Python on the executors, over chunks of text of a bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from curbside.sources.filesystem import Location
-from curbside.sources.scratch import scratch_folder
+from curbside.shipping import ship_library
 
 CHUNK_BYTES = 4 << 20
 
@@ -25,7 +20,7 @@ Batches = Iterator[pa.RecordBatch]
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` for functions of this library, which need not be installed on the executors."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
@@ -58,17 +53,3 @@ def text_chunks(batches: Batches) -> Batches:
         _, firsts = np.unique(np.cumsum(sizes) // CHUNK_BYTES, return_index=True)
         for start, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(start, end - start)
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    package = Path(__file__).resolve().parent.parent
-    if not package.is_dir():
-        return  # It was imported from an archive, which `--py-files` has already handed out.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = Location(spark, f"{scratch_folder(spark, 'library')}.zip")
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.qualified_uri)
