@@ -46,5 +46,6 @@ def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path, compression=compression)
+    writer = rows.write.option("compression", compression) if compression else rows.write
+    writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
