@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbside.operators.fact import FACT_COLUMNS, FACT_SCHEMA, fact_trips
+from curbside.operators.fact import FACT_COLUMNS, FACT_SCHEMA, by_pickup_time, fact_trips
 from curbside.sources.table import Table
 from curbside.streaming.base import TripStream
 from curbside.streaming.merging import DAY_LAYOUT, DAY_LAYOUT_SCHEMA, upsert_trips
@@ -20,4 +20,4 @@ class FactUpsert(TripStream):
         return {"fact": self._valid().writeStream.foreachBatch(self._merge)}
 
     def _merge(self, valid: DataFrame, batch_id: int) -> None:
-        upsert_trips(self.fact, fact_trips(valid).select(*FACT_COLUMNS), batch_id)
+        upsert_trips(self.fact, fact_trips(by_pickup_time(valid)).select(*FACT_COLUMNS), batch_id)

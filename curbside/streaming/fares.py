@@ -19,7 +19,7 @@ from curbside.models.features import modelled_fares, with_features
 from curbside.models.linear import LinearModel, fit_linear
 from curbside.models.tasks import FARE, SPLIT_DATE
 from curbside.operators.dimensions import dim_zone
-from curbside.operators.fact import FACT_SCHEMA, fact_trips, trip_id
+from curbside.operators.fact import FACT_SCHEMA, by_pickup_time, fact_trips, trip_id
 from curbside.operators.quality import valid_trips
 from curbside.sources.dataset import Dataset
 from curbside.sources.table import Table
@@ -123,7 +123,7 @@ class FareScoring(FareMonitor):
         prediction = LinearModel.from_json(stored).prediction()
 
         def score(valid: DataFrame, batch_id: int) -> None:
-            trips = self._modelled(fact_trips(valid)).withColumn("predicted_fare", prediction)
+            trips = self._modelled(fact_trips(by_pickup_time(valid))).withColumn("predicted_fare", prediction)
             upsert_trips(self.scored, trips.select(*self.scored.data_columns), batch_id)
 
         return {"scores": self._arrivals().writeStream.foreachBatch(score)}

@@ -8,6 +8,7 @@ within them skips the rows that were picked up outside its own stretches of time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from curbside.execution import collect_bounded
 from curbside.functions.calendar import wall_clock
 from curbside.operators.fact import copy_order
+from curbside.sources.scratch import COMPRESSION
 from curbside.sources.table import Table, partitions_of
 
 # The partition columns of the tables on which `unseen_trips` and `upsert_trips` work.
@@ -43,6 +45,7 @@ def upsert_trips(table: Table, batch: DataFrame, batch_id: int) -> None:
     """Merge rows with distinct `trip_id`s into a table of trips, where the best copy wins whenever it arrives.
 
     New trips are appended. An earlier batch's share of a day is rewritten only if one of its trips is beaten.
+    Trips of days with nothing stored are written as they lie, so `batch` should come in stretches of pickup time.
     """
     schema = f"{table.schema}, merged_by bigint"
     redo = replace(table, name=f"{table.name}_last_merge", schema=schema, partition_by=["merged_by"], rebalance=False)
@@ -50,8 +53,10 @@ def upsert_trips(table: Table, batch: DataFrame, batch_id: int) -> None:
         table.overwrite_partitions(redo.read())
 
     with _arrived(table, batch, batch_id) as arrival:
-        arriving, stored = arrival.rows, arrival.earlier_rows(table)
-        table.overwrite_partitions(arriving.join(stored, "trip_id", "left_anti"))
+        on_stored_day = F.col("pickup_day").isin(arrival.stored_days(table))
+        arriving, stored = arrival.rows.where(on_stored_day), arrival.earlier_rows(table)
+        unseen = arriving.join(stored, "trip_id", "left_anti").hint("rebalance", *DAY_LAYOUT)
+        replace(table, rebalance=False).overwrite_partitions(arrival.rows.where(~on_stored_day).unionByName(unseen))
 
         rivals = stored.select("trip_id", "batch_id", copy_order().alias("stored_order"))
         better = arriving.drop("batch_id").join(rivals, "trip_id").where(copy_order() < F.col("stored_order"))
@@ -72,6 +77,11 @@ class _Arrival:
     batch_id: int
     spans: list[Row]
 
+    def stored_days(self, table: Table) -> list[date]:
+        """The days of this batch for which the table has a folder."""
+        folders = {partition["pickup_day"] for partition in table.partitions(depth=1)}
+        return [span.pickup_day for span in self.spans if str(span.pickup_day) in folders]
+
     def earlier_rows(self, table: Table) -> DataFrame:
         """The rows of earlier batches that could be copies of this one's."""
         days = [{"pickup_day": str(span.pickup_day)} for span in self.spans]
@@ -97,5 +107,5 @@ def _arrived(table: Table, batch: DataFrame, batch_id: int) -> Iterator[_Arrival
 def _stored(beside: Table, rows: DataFrame) -> Iterator[DataFrame]:
     """Rows in a draft that lasts as long as the block, so that a long-running job leaves no scratch tables."""
     with beside.folder.draft() as draft:
-        rows.write.parquet(draft.uri)
+        rows.write.option("compression", COMPRESSION).parquet(draft.uri)
         yield beside.spark.read.schema(rows.schema).parquet(draft.pattern)

@@ -13,7 +13,8 @@ from curbside.plans.fact_table import extend_fact, rebuild_fact, sync_schema, tr
 from curbside.plans.loading import load_raw
 from curbside.sources.dataset import Dataset
 from curbside.sources.landing import TableLanding
-from tests.builders import reissue, trip, write_dataset
+from curbside.streaming.fact import FactUpsert
+from tests.builders import add_trips, reissue, trip, write_dataset
 
 
 @pytest.fixture
@@ -68,3 +69,17 @@ def test_a_change_of_columns_rewrites_the_fact_without_a_shuffle(warehouse, data
     assert sync_schema(warehouse).removed == ("source_file",)
     assert warehouse.fact.read().count() == 2
     assert fact_shuffles == [["rangepartitioning"], []]
+
+
+def test_a_stream_shuffles_the_trips_of_new_days_once(dataset, tmp_path, fact_shuffles):
+    job = FactUpsert(dataset, str(tmp_path / "output")).run()
+    assert job.fact.read().count() == 2
+    assert [kind for write in fact_shuffles for kind in write] == ["rangepartitioning"]
+
+
+def test_one_batch_both_merges_into_stored_days_and_adds_new_ones(dataset, tmp_path):
+    job = FactUpsert(dataset, str(tmp_path / "output")).run()
+    copies = [trip("2025-03-05 08:00", tip_amount=1.0), trip("2025-03-06 08:00", tip_amount=9.0)]
+    add_trips(tmp_path, [*copies, trip("2025-03-06 09:00"), trip("2025-03-07 08:00")])
+    stored = sorted((row.pickup_day.day, row.pickup_hour, row.tip_amount) for row in job.run().fact.read().collect())
+    assert stored == [(5, 8, 2), (6, 8, 9), (6, 9, 2), (7, 8, 2)]
